@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from relayscore.operators.layout import spread
 from relayscore.operators.records import label_derive
 
 # Feature lists: the stream scorer uses all four numeric fields, the table model three.
@@ -87,18 +88,6 @@ def fit_classifier(
     return classifier(inputs, features, "label", invalid, **params).fit(labelled)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a training frame at least one partition per core of the cluster.
-
-    Every optimiser step runs one task per partition, so a training table that
-    sits in one small file would fit on a single core. Frames that already have
-    enough partitions are left as they are, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
 
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
     """Persist every stage; an existing path is an error unless ``overwrite``."""

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from relayscore.operators.layout import spread
 from relayscore.schema import DEFAULT_TOPIC, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 
 # monotonically_increasing_id() keeps the row's index within its task in the low 33 bits.
@@ -71,17 +72,20 @@ def read_topic(
     """The topic as a bounded table, from the earliest offsets to the ends seen at start.
 
     ``starting`` (inclusive) and ``ending`` (exclusive) map partitions to offsets;
-    partitions not named keep the earliest and the end.
+    partitions not named keep the earliest and the end. Kafka splits its
+    partitions into one task per core; a folder stored as fewer files than
+    cores is spread over them.
     """
     if topic.is_kafka:
         reader = spark.read.format("kafka").options(**_kafka_options(topic))
         reader = reader.option("startingOffsets", "earliest").option("endingOffsets", "latest")
+        reader = reader.option("minPartitions", str(spark.sparkContext.defaultParallelism))
         df = reader.load().select(*ENVELOPE_COLUMNS)
     else:
         reader = spark.read.schema(ENVELOPE_SCHEMA)
         if topic.files:
             reader = reader.option("pathGlobFilter", topic.files)
-        df = reader.parquet(topic.path).select(*ENVELOPE_COLUMNS)
+        df = spread(reader.parquet(topic.path).select(*ENVELOPE_COLUMNS))
     return offset_range(df, starting, ending)
 
 
@@ -109,6 +113,7 @@ def stream_topic(
     """
     if topic.is_kafka:
         reader = spark.readStream.format("kafka").options(**_kafka_options(topic)).option("startingOffsets", starting)
+        reader = reader.option("minPartitions", str(spark.sparkContext.defaultParallelism))
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return reader.load().select(*ENVELOPE_COLUMNS)
