@@ -1,11 +1,15 @@
 """Message payloads: UTF-8 bytes in, text out.
 
-All functions are JVM-side column expressions, so they stay inside whole-stage
-code generation and apply unchanged to batch and streaming frames.
+All functions but ``spelling_key`` are JVM-side column expressions, so they
+stay inside whole-stage code generation; all apply unchanged to batch and
+streaming frames.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,6 +61,19 @@ def has_non_ascii(payload: Column | str) -> Column:
     return decode_latin1(payload).rlike("[\\x{80}-\\x{FF}]")
 
 
+def spelling_key(text: Column | str) -> Column:
+    """A key that equal names share whatever their case, outer spaces or accent composition.
+
+    Spark has no Unicode normalisation function, so this one step is an
+    Arrow-batched pandas UDF: NFC composition, case folding and trimming.
+    """
+    return F.pandas_udf(_spelling_keys, "string")(_col(text))
+
+
+def _spelling_keys(names: pd.Series) -> pd.Series:
+    return names.map(lambda s: unicodedata.normalize("NFC", s).casefold().strip(), na_action="ignore")
+
+
 def format_message(payload: Column | str, prefix: str = CLIENT_PREFIX, strict: bool = False) -> Column:
     """The prefix followed by the decoded payload, as the console clients print it.
 

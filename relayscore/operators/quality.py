@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from relayscore.functions import csv as csvf
 from relayscore.functions import json as jsonf
-from relayscore.functions.payloads import decode_latin1, decode_utf8, has_non_ascii, is_valid_utf8
+from relayscore.functions.payloads import decode_utf8, has_non_ascii, is_valid_utf8, spelling_key
 from relayscore.schema import RECORD_FIELDS, RECORD_SCHEMA
 from relayscore.sources.csv_files import data_lines, header_lines
 
@@ -25,6 +25,38 @@ def invalid_utf8_messages(log: DataFrame) -> DataFrame:
     return bad.select("partition", "offset", F.length("value").cast("int").alias("n_bytes"))
 
 
+def replayed_payloads(log: DataFrame) -> DataFrame:
+    """Payloads that occur more than once, and how their copies arose.
+
+    Per distinct non-null payload: the number of messages carrying it, the
+    number of partitions they sit in, how many copies directly follow the same
+    payload at the previous offset of their partition (retried sends), and the
+    first and last create times. Copies that are not retries come from whole
+    files being replayed. The previous payload is found with an equi-join on
+    (partition, offset + 1), which spreads over all tasks, rather than a window
+    over topic partitions, which would hold a whole partition in one task.
+    """
+    msgs = log.where(F.col("value").isNotNull()).select("partition", "offset", "timestamp", "value")
+    previous = msgs.select("partition", (F.col("offset") + 1).alias("offset"), F.col("value").alias("_previous"))
+    tagged = msgs.join(previous, ["partition", "offset"], "left")
+    report = tagged.groupBy("value").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.size(F.collect_set("partition")).cast("int").alias("n_partitions"),
+        F.count(F.when(F.col("_previous") == F.col("value"), 1)).alias("n_retried"),
+        F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp"),
+    )
+    return report.where(F.col("n_messages") > 1).select(
+        F.col("value").alias("payload"),
+        F.length("value").cast("int").alias("n_bytes"),
+        "n_messages",
+        "n_partitions",
+        "n_retried",
+        "first_timestamp",
+        "last_timestamp",
+    )
+
+
 def flag_corrupt(log: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
     """The record rule's fields plus ``corrupt``: malformed text or a mistyped value."""
     text = decode_utf8("value")
@@ -82,6 +114,24 @@ def schema_drift_keys(log: DataFrame, known: Sequence[str] = RECORD_FIELDS, sche
     return extra.groupBy("key_name").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
+def spelling_variants(records: DataFrame, column: str = "Make") -> DataFrame:
+    """Names written in more than one way: case, outer spaces or accent composition.
+
+    One row per spelling key with more than one spelling: the spellings, how
+    many there are, and the number of records carrying the key. A grouped
+    aggregate combined map-side, so a name held by a large share of records
+    costs no more than the others; the set of spellings per key stays small.
+    """
+    keyed = records.where(F.col(column).isNotNull()).select(F.col(column).alias("spelling"), spelling_key(column).alias("name_key"))
+    grouped = keyed.groupBy("name_key").agg(
+        F.array_sort(F.collect_set("spelling")).alias("spellings"),
+        F.count(F.lit(1)).alias("n_records"),
+    )
+    return grouped.where(F.size("spellings") > 1).select(
+        "name_key", F.size("spellings").cast("int").alias("n_spellings"), "spellings", "n_records"
+    )
+
+
 def csv_encoding_report(lines: DataFrame) -> DataFrame:
     """Per file: line count, whether any byte is non-ASCII, and whether it is all valid UTF-8."""
     report = lines.groupBy("file_name").agg(
@@ -128,7 +178,3 @@ def split_csv_lines(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> t
     good = decoded.where(~F.col("_bad")).select(csvf.parse_line("text", schema).alias("_r")).select("_r.*")
     bad = decoded.where(F.col("_bad")).select("file_name", "line_no", "text")
     return good, bad
-
-
-def latin1_text(line: str) -> F.Column:
-    return decode_latin1(line)

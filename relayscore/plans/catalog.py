@@ -128,6 +128,16 @@ def schema_drift_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.schema_drift_keys(_log(spark, folder))
 
 
+def replayed_payload_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated payloads with their copy counts, partitions and retried sends."""
+    return quality.replayed_payloads(_log(spark, folder))
+
+
+def make_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Makes that arrive on the topic spelled in more than one way."""
+    return quality.spelling_variants(records.parsed_records(_log(spark, folder)), "Make")
+
+
 # ---- CSV ---------------------------------------------------------------------
 
 

@@ -94,6 +94,22 @@ def publish_table(table: DataFrame, topic: Topic) -> None:
     publish(json_messages(table, frame_to_json(table)), topic)
 
 
+def replay_periodically(spark: SparkSession, table: DataFrame, topic: Topic, checkpoint: str, interval: str = "20 seconds") -> StreamingQuery:
+    """Publish the whole table once per trigger, like a producer that resends a file in passes.
+
+    A rate source emits one row per micro-batch; each batch publishes one full
+    pass, so n triggers give n copies of every row. The checkpoint keeps the
+    pass count across restarts. Spark measures the interval from the start of
+    one trigger to the next, not from the end of a pass.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+    def send(batch: DataFrame, epoch_id: int) -> None:
+        publish_table(table, topic)
+
+    return sinks.for_each_batch(ticks, send, checkpoint, trigger=interval)
+
+
 def topic_records(spark: SparkSession, topic: Topic, schema: T.StructType, strict_floats: bool = False) -> DataFrame:
     """Read the topic from its first offset and parse every value against ``schema``."""
     record = parse_record(decode_utf8("value"), schema, strict_floats=strict_floats)

@@ -155,3 +155,38 @@ def test_row_to_json_round_trips_through_record_rule(spark, folder):
 def test_payload_encode_is_utf8_of_make(spark, sf001):
     for r in catalog.payload_encode(spark, sf001).collect():
         assert (None if r["Make"] is None else r["Make"].encode("utf-8")) == (None if r["payload"] is None else bytes(r["payload"]))
+
+
+def test_replayed_payload_report(spark, sf001):
+    rows = pq.read_table(f"{sf001}/car_topic_log.parquet", columns=["partition", "offset", "value"]).to_pylist()
+    by_pos = {(r["partition"], r["offset"]): r["value"] for r in rows}
+    want = {}
+    for r in rows:
+        v = r["value"]
+        if v is None:
+            continue
+        entry = want.setdefault(bytes(v), [0, set(), 0])
+        entry[0] += 1
+        entry[1].add(r["partition"])
+        prev = by_pos.get((r["partition"], r["offset"] - 1))
+        if prev is not None and bytes(prev) == bytes(v):
+            entry[2] += 1
+    want = {k: (n, len(p), retried) for k, (n, p, retried) in want.items() if n > 1}
+    got = {bytes(r["payload"]): (r["n_messages"], r["n_partitions"], r["n_retried"]) for r in catalog.replayed_payload_report(spark, sf001).collect()}
+    assert got == want
+
+
+def test_make_spelling_variants(spark, sf001):
+    import unicodedata
+
+    groups = {}
+    for r in _log_rows(sf001):
+        make = ref.parse_message(r["value"])[2]
+        if isinstance(make, str):
+            key = unicodedata.normalize("NFC", make).casefold().strip()
+            g = groups.setdefault(key, [set(), 0])
+            g[0].add(make)
+            g[1] += 1
+    want = {k: (sorted(s), n) for k, (s, n) in groups.items() if len(s) > 1}
+    got = {r["name_key"]: (r["spellings"], r["n_records"]) for r in catalog.make_spelling_variants(spark, sf001).collect()}
+    assert got == want

@@ -160,3 +160,24 @@ def test_checkpoint_folder_comes_from_session(spark):
 
     root = checkpoint_root(spark)
     assert run_folder(spark, "x").startswith(root) and os.path.basename(run_folder(spark, "x")) != os.path.basename(run_folder(spark, "x"))
+
+
+def test_periodic_replay_adds_one_pass_per_trigger(spark, scratch):
+    import time
+
+    # Made-up rows for the test.
+    table = spark.createDataFrame([(2020, 1, "A", "B", 5, 1.5), (2020, 1, "A", "B", 5, 1.5), (2021, 2, None, "C", 60, None)],
+                                  "Year int, Month int, Make string, Model string, Quantity int, Pct float")
+    topic = Topic.folder(f"{scratch}/topic")
+    query = jobs.replay_periodically(spark, table, topic, f"{scratch}/ck", interval="1 second")
+    deadline = time.time() + 120
+    while time.time() < deadline:
+        progress = query.lastProgress
+        if progress and progress["batchId"] >= 1 and read_topic(spark, topic).count() >= 6:
+            break
+        time.sleep(0.5)
+    query.stop()
+    passes = read_topic(spark, topic).count() // table.count()
+    assert passes >= 2
+    back = Counter(ref.norm(tuple(r)) for r in jobs.topic_records(spark, topic, catalog.RECORD_SCHEMA).collect())
+    assert back == Counter({k: v * passes for k, v in Counter(ref.norm(tuple(r)) for r in table.collect()).items()})
