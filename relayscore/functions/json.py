@@ -60,34 +60,76 @@ def parse_as_text(text: Column | str, schema: T.StructType = RECORD_SCHEMA) -> C
     return F.from_json(_col(text), _text_schema(schema), {"columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
-def parse_record(text: Column | str, schema: T.StructType = RECORD_SCHEMA, strict_floats: bool = True) -> Column:
-    """The record rule: a struct of ``schema``'s fields parsed from JSON text.
+def parse_typed(text: Column | str, schema: T.StructType = RECORD_SCHEMA) -> Column:
+    """Spark's own reading of the text against ``schema``."""
+    return F.from_json(_col(text), schema, _TS_FORMATS)
+
 
-    With ``strict_floats`` a JSON string in a float or double field gives null,
-    as for any other mistyped value. Without it Spark's reading of the strings
-    "NaN" and "Infinity" is kept, which is what a writer that quotes non-finite
-    numbers (Spark's own ``to_json``) needs for a round trip.
+def record_from(typed: Column, shadow: Column, schema: T.StructType = RECORD_SCHEMA) -> Column:
+    """The record rule from the typed and the all-text parse of the same text.
+
+    A JSON string in a float or double field gives null, as for any other
+    mistyped value: bare NaN/Infinity tokens come back quoted from the text
+    parse and overflowing numbers start with a digit, while strings do neither.
     """
-    text = _col(text)
-    typed = F.from_json(text, schema, _TS_FORMATS)
-    float_fields = [f.name for f in schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))]
-    if not strict_floats or not float_fields:
-        return typed
-    shadow = parse_as_text(text, schema)
     fields = []
     for f in schema.fields:
         value = typed[f.name]
-        if f.name in float_fields:
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
             raw = shadow[f.name]
             non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-            # Bare NaN/Infinity tokens come back quoted from the text parse and
-            # overflowing numbers start with a digit; a string does neither.
             from_number = raw.startswith('"') | raw.rlike("^[-+]?[0-9.]")
             value = F.when(non_finite & ~from_number, F.lit(None).cast(f.dataType)).otherwise(value)
         fields.append(value.alias(f.name))
     return F.when(typed.isNull(), F.lit(None).cast(schema)).otherwise(F.struct(*fields))
 
 
+def parse_record(text: Column | str, schema: T.StructType = RECORD_SCHEMA, strict_floats: bool = True) -> Column:
+    """The record rule: a struct of ``schema``'s fields parsed from JSON text.
+
+    With ``strict_floats`` a JSON string in a float or double field gives null.
+    Without it Spark's reading of the strings "NaN" and "Infinity" is kept,
+    which is what a writer that quotes non-finite numbers (Spark's own
+    ``to_json``) needs for a round trip. The all-text parse is only evaluated
+    for rows whose float field came out NaN or infinite.
+    """
+    text = _col(text)
+    typed = parse_typed(text, schema)
+    if not strict_floats or not any(isinstance(f.dataType, (T.FloatType, T.DoubleType)) for f in schema.fields):
+        return typed
+    return record_from(typed, parse_as_text(text, schema), schema)
+
+
+def with_parses(df: DataFrame, text: Column, schema: T.StructType = RECORD_SCHEMA, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` plus ``_text``, ``_shadow`` (all-text parse) and ``_record`` (record rule).
+
+    Each parse runs once per row: the parses are columns of their own
+    projection, which Spark does not inline into expressions that use them
+    several times.
+    """
+    base = df.select(*[F.col(k) for k in keep], text.alias("_text"))
+    parsed = base.select(
+        *[F.col(k) for k in keep], "_text", parse_as_text("_text", schema).alias("_shadow"), parse_typed("_text", schema).alias("_typed")
+    )
+    return parsed.select(*[F.col(k) for k in keep], "_text", "_shadow", record_from(F.col("_typed"), F.col("_shadow"), schema).alias("_record"))
+
+
+def malformed_from(text: Column, shadow: Column) -> Column:
+    """True when non-empty text did not begin with one complete JSON object."""
+    return (F.length(text) > 0) & (shadow.isNull() | shadow[CORRUPT_FIELD].isNotNull())
+
+
+def lost_from(record: Column, shadow: Column, names: Sequence[str]) -> Column:
+    """Names of fields present with a non-null value that the record rule read as null."""
+    flags = [F.when(shadow[n].isNotNull() & record[n].isNull(), F.lit(n)) for n in names]
+    return F.filter(F.array(*flags), lambda x: x.isNotNull())
+
+
+def checked_fields(schema: T.StructType) -> list[str]:
+    """Fields whose values can be of the wrong kind; strings accept any JSON value."""
+    return [f.name for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+
+
 def record_columns(record: Column, schema: T.StructType = RECORD_SCHEMA) -> list[Column]:
     """The struct's fields as top-level columns, in order."""
     return [record[f.name].alias(f.name) for f in schema.fields]
@@ -97,41 +139,26 @@ def is_malformed(text: Column | str, schema: T.StructType = RECORD_SCHEMA) -> Co
     """True when non-empty text does not begin with one complete JSON object
     (junk, truncated text, an array, a bare literal, only white space)."""
     text = _col(text)
-    shadow = parse_as_text(text, schema)
-    return (F.length(text) > 0) & (shadow.isNull() | shadow[CORRUPT_FIELD].isNotNull())
+    return malformed_from(text, parse_as_text(text, schema))
 
 
 def begins_with_object(text: Column | str, schema: T.StructType = RECORD_SCHEMA) -> Column:
     """True when the text begins with one complete JSON object."""
-    text = _col(text)
-    shadow = parse_as_text(text, schema)
+    shadow = parse_as_text(_col(text), schema)
     return shadow.isNotNull() & shadow[CORRUPT_FIELD].isNull()
 
 
-def lost_fields(
-    text: Column | str,
-    schema: T.StructType = RECORD_SCHEMA,
-    fields: Sequence[str] | None = None,
-) -> Column:
-    """Names of the fields that are present with a non-null value yet parse to null."""
+def is_corrupt(text: Column | str, schema: T.StructType = RECORD_SCHEMA) -> Column:
+    """True for malformed text, or when a non-string field holds a value of the wrong kind."""
     text = _col(text)
     shadow = parse_as_text(text, schema)
-    parsed = parse_record(text, schema)
-    names = fields if fields is not None else [f.name for f in schema.fields]
-    flags = [F.when(shadow[n].isNotNull() & parsed[n].isNull(), F.lit(n)) for n in names]
-    return F.filter(F.array(*flags), lambda x: x.isNotNull())
+    record = record_from(parse_typed(text, schema), shadow, schema)
+    return corrupt_from(text, shadow, record, schema)
 
 
-# Fields whose values can be of the wrong kind; strings accept any JSON value.
-def _checked_fields(schema: T.StructType) -> list[str]:
-    return [f.name for f in schema.fields if not isinstance(f.dataType, T.StringType)]
-
-
-def is_corrupt(text: Column | str, schema: T.StructType = RECORD_SCHEMA) -> Column:
-    """True for malformed text, or when a non-string field holds a value of the wrong kind."""
-    text = _col(text)
-    mistyped = F.size(lost_fields(text, schema, _checked_fields(schema))) > 0
-    return F.coalesce(is_malformed(text, schema) | mistyped, F.lit(False))
+def corrupt_from(text: Column, shadow: Column, record: Column, schema: T.StructType = RECORD_SCHEMA) -> Column:
+    mistyped = F.size(lost_from(record, shadow, checked_fields(schema))) > 0
+    return F.coalesce(malformed_from(text, shadow) | mistyped, F.lit(False))
 
 
 def top_level_keys(text: Column | str) -> Column:

@@ -59,47 +59,73 @@ def replayed_payloads(log: DataFrame) -> DataFrame:
 
 def flag_corrupt(log: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
     """The record rule's fields plus ``corrupt``: malformed text or a mistyped value."""
-    text = decode_utf8("value")
-    record = jsonf.parse_record(text, schema)
-    return log.select("partition", "offset", *jsonf.record_columns(record, schema), jsonf.is_corrupt(text, schema).alias("corrupt"))
+    parsed = jsonf.with_parses(log, decode_utf8("value"), schema, keep=("partition", "offset"))
+    corrupt = jsonf.corrupt_from(F.col("_text"), F.col("_shadow"), F.col("_record"), schema)
+    return parsed.select("partition", "offset", *jsonf.record_columns(F.col("_record"), schema), corrupt.alias("corrupt"))
+
 
+def tag_messages(log: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+    """Every message with ``reason`` (null for a good message) and its record fields.
 
-def message_reason(schema: T.StructType = RECORD_SCHEMA):
-    """Why a message cannot be read cleanly (null when it can), first reason first."""
-    value = F.col("value")
-    text = decode_utf8(value)
-    mistyped = F.size(jsonf.lost_fields(text, schema, [f.name for f in schema.fields if not isinstance(f.dataType, T.StringType)])) > 0
-    return (
+    A message is bad with the first reason that applies: null, empty,
+    invalid_utf8, malformed (not one JSON object), mistyped (a field value of
+    the wrong kind). Good messages carry their record; bad ones their value.
+    """
+    parsed = jsonf.with_parses(log, decode_utf8("value"), schema, keep=("partition", "offset", "value"))
+    value, text, shadow, record = F.col("value"), F.col("_text"), F.col("_shadow"), F.col("_record")
+    mistyped = F.size(jsonf.lost_from(record, shadow, jsonf.checked_fields(schema))) > 0
+    reason = (
         F.when(value.isNull(), "null")
         .when(F.length(value) == 0, "empty")
         .when(~is_valid_utf8(value), "invalid_utf8")
-        .when(jsonf.is_malformed(text, schema), "malformed")
+        .when(jsonf.malformed_from(text, shadow), "malformed")
         .when(mistyped, "mistyped")
     )
+    tagged = parsed.withColumn("reason", reason)
+    good = F.col("reason").isNull()
+    fields = [F.when(good, record[f.name]).alias(f.name) for f in schema.fields]
+    return tagged.select(
+        "partition",
+        "offset",
+        "reason",
+        F.when(~good, value).alias("value"),
+        *fields,
+        F.when(good, "good").otherwise("quarantine").alias("quality"),
+    )
+
+
+def write_split_messages(log: DataFrame, path: str, schema: T.StructType = RECORD_SCHEMA) -> tuple[str, str]:
+    """Write good messages as typed rows and bad ones with a reason, in one pass.
 
+    Both land in one table partitioned by ``quality``, so every message is
+    read, decoded and parsed once. Returns the folders of the typed records and
+    of the quarantine.
+    """
+    tag_messages(log, schema).write.mode("overwrite").partitionBy("quality").parquet(path)
+    return f"{path}/quality=good", f"{path}/quality=quarantine"
+
+
+def read_quarantine(spark, folder: str) -> DataFrame:
+    """The quarantine written by ``write_split_messages``."""
+    return spark.read.parquet(folder).select("partition", "offset", "reason", "value")
 
-def split_messages(log: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> tuple[DataFrame, DataFrame]:
-    """(typed records of the good messages, quarantine of the bad ones with a reason)."""
-    tagged = log.withColumn("reason", message_reason(schema))
-    good = tagged.where(F.col("reason").isNull())
-    record = jsonf.parse_record(decode_utf8("value"), schema)
-    typed = good.select("partition", "offset", *jsonf.record_columns(record, schema))
-    bad = tagged.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
-    return typed, bad
+
+def read_clean_records(spark, folder: str, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+    """The typed records written by ``write_split_messages``."""
+    return spark.read.parquet(folder).select("partition", "offset", *[f.name for f in schema.fields])
 
 
 def mistyped_field_audit(log: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
     """Per field: messages with the key holding a value, and those whose value parses to null."""
-    text = decode_utf8("value")
-    considered = log.select(text.alias("text")).where(jsonf.begins_with_object("text", schema))
-    shadow = jsonf.parse_as_text("text", schema)
-    parsed = jsonf.parse_record("text", schema)
+    parsed = jsonf.with_parses(log, decode_utf8("value"), schema)
+    shadow, record = F.col("_shadow"), F.col("_record")
+    considered = parsed.where(shadow.isNotNull() & shadow[jsonf.CORRUPT_FIELD].isNull())
     names = [f.name for f in schema.fields]
     aggs = []
     for n in names:
         present = shadow[n].isNotNull()
         aggs.append(F.count(F.when(present, 1)).alias(f"p_{n}"))
-        aggs.append(F.count(F.when(present & parsed[n].isNull(), 1)).alias(f"l_{n}"))
+        aggs.append(F.count(F.when(present & record[n].isNull(), 1)).alias(f"l_{n}"))
     totals = considered.agg(*aggs)
     stacked = ", ".join(f"'{n}', p_{n}, l_{n}" for n in names)
     return totals.selectExpr(f"stack({len(names)}, {stacked}) AS (field, n_present, n_lost)")

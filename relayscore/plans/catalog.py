@@ -112,10 +112,8 @@ def invalid_utf8_messages(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Write good messages as typed rows and bad ones with a reason; return the quarantine."""
     out = run_folder(spark, "quarantine_bad_messages")
-    good, bad = quality.split_messages(_log(spark, folder))
-    good.write.mode("overwrite").parquet(f"{out}/records")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    _, quarantine = quality.write_split_messages(_log(spark, folder), f"{out}/messages")
+    return quality.read_quarantine(spark, quarantine)
 
 
 def mistyped_field_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -190,3 +190,17 @@ def test_make_spelling_variants(spark, sf001):
     want = {k: (sorted(s), n) for k, (s, n) in groups.items() if len(s) > 1}
     got = {r["name_key"]: (r["spellings"], r["n_records"]) for r in catalog.make_spelling_variants(spark, sf001).collect()}
     assert got == want
+
+
+def test_clean_records_are_the_good_messages(spark, sf001, scratch):
+    from relayscore.operators import quality
+
+    good, bad = quality.write_split_messages(catalog._log(spark, sf001), f"{scratch}/messages")
+    records = {(r["partition"], r["offset"]): ref.norm(tuple(r)[2:]) for r in quality.read_clean_records(spark, good).collect()}
+    quarantined = {(r["partition"], r["offset"]) for r in quality.read_quarantine(spark, bad).collect()}
+    rows = _log_rows(sf001)
+    assert len(records) + len(quarantined) == len(rows)
+    for r in rows:
+        key = (r["partition"], r["offset"])
+        if key in records:
+            assert records[key] == ref.norm(ref.parse_message(r["value"]))
