@@ -7,8 +7,6 @@ streaming frames.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,11 +65,14 @@ def spelling_key(text: Column | str) -> Column:
     Spark has no Unicode normalisation function, so this one step is an
     Arrow-batched pandas UDF: NFC composition, case folding and trimming.
     """
-    return F.pandas_udf(_spelling_keys, "string")(_col(text))
 
+    # Defined here so that it travels to the Python workers by value.
+    def keys(names: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return names.map(lambda s: unicodedata.normalize("NFC", s).casefold().strip(), na_action="ignore")
 
-def _spelling_keys(names: pd.Series) -> pd.Series:
-    return names.map(lambda s: unicodedata.normalize("NFC", s).casefold().strip(), na_action="ignore")
+    return F.pandas_udf(keys, "string")(_col(text))
 
 
 def format_message(payload: Column | str, prefix: str = CLIENT_PREFIX, strict: bool = False) -> Column:

@@ -144,14 +144,16 @@ def spelling_variants(records: DataFrame, column: str = "Make") -> DataFrame:
     """Names written in more than one way: case, outer spaces or accent composition.
 
     One row per spelling key with more than one spelling: the spellings, how
-    many there are, and the number of records carrying the key. A grouped
-    aggregate combined map-side, so a name held by a large share of records
-    costs no more than the others; the set of spellings per key stays small.
+    many there are, and the number of records carrying the key. Records are
+    first counted per distinct spelling (combined map-side, so a name held by a
+    large share of records costs no more than the others); only the distinct
+    spellings go through the normalising step.
     """
-    keyed = records.where(F.col(column).isNotNull()).select(F.col(column).alias("spelling"), spelling_key(column).alias("name_key"))
+    spellings = records.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("spelling")).agg(F.count(F.lit(1)).alias("_n"))
+    keyed = spellings.withColumn("name_key", spelling_key("spelling"))
     grouped = keyed.groupBy("name_key").agg(
-        F.array_sort(F.collect_set("spelling")).alias("spellings"),
-        F.count(F.lit(1)).alias("n_records"),
+        F.array_sort(F.collect_list("spelling")).alias("spellings"),
+        F.sum("_n").alias("n_records"),
     )
     return grouped.where(F.size("spellings") > 1).select(
         "name_key", F.size("spellings").cast("int").alias("n_spellings"), "spellings", "n_records"
@@ -192,15 +194,40 @@ def _bad_line(text: str, schema: T.StructType) -> F.Column:
     return bad
 
 
-def split_csv_lines(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> tuple[DataFrame, DataFrame]:
-    """(typed rows of clean data lines, quarantine of the bad ones).
+def tag_csv_lines(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+    """Every data line with ``quality`` (good or quarantine), its typed fields and, when bad, its text.
 
     A line is bad with a field count other than the schema's, or a non-empty
     integer field that is not an optional minus and digits, or a non-empty
     decimal field that is not digits with at most one point. Bad lines keep
     their position and text decoded as UTF-8.
     """
-    decoded = data_lines(lines, "UTF-8").withColumn("_bad", _bad_line("text", schema))
-    good = decoded.where(~F.col("_bad")).select(csvf.parse_line("text", schema).alias("_r")).select("_r.*")
-    bad = decoded.where(F.col("_bad")).select("file_name", "line_no", "text")
-    return good, bad
+    decoded = data_lines(lines, "UTF-8").select("file_name", "line_no", "text", _bad_line("text", schema).alias("_bad"))
+    record = csvf.parse_line("text", schema)
+    good = ~F.col("_bad")
+    return decoded.select(
+        "file_name",
+        "line_no",
+        F.when(~good, F.col("text")).alias("text"),
+        *[F.when(good, record[f.name]).alias(f.name) for f in schema.fields],
+        F.when(good, "good").otherwise("quarantine").alias("quality"),
+    )
+
+
+def write_split_csv_lines(lines: DataFrame, path: str, schema: T.StructType = RECORD_SCHEMA) -> tuple[str, str]:
+    """Write clean lines as typed rows and bad lines to a quarantine, in one pass.
+
+    Returns the folders of the typed rows and of the quarantine.
+    """
+    tag_csv_lines(lines, schema).write.mode("overwrite").partitionBy("quality").parquet(path)
+    return f"{path}/quality=good", f"{path}/quality=quarantine"
+
+
+def read_csv_quarantine(spark, folder: str) -> DataFrame:
+    """The bad lines written by ``write_split_csv_lines``."""
+    return spark.read.parquet(folder).select("file_name", "line_no", "text")
+
+
+def read_csv_clean(spark, folder: str, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+    """The typed rows written by ``write_split_csv_lines``."""
+    return spark.read.parquet(folder).select(*[f.name for f in schema.fields])

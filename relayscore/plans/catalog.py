@@ -175,10 +175,8 @@ def csv_to_parquet_landing(spark: SparkSession, folder: str) -> DataFrame:
 def csv_bad_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write clean CSV lines as typed rows and bad lines to a quarantine; return the quarantine."""
     out = run_folder(spark, "csv_quarantine")
-    good, bad = quality.split_csv_lines(_lines(spark, folder))
-    good.write.mode("overwrite").parquet(f"{out}/records")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    _, quarantine = quality.write_split_csv_lines(_lines(spark, folder), f"{out}/lines")
+    return quality.read_csv_quarantine(spark, quarantine)
 
 
 # ---- record transforms -------------------------------------------------------

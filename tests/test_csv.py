@@ -117,3 +117,12 @@ def test_publish_csv_to_topic_members_and_types(spark, sf001):
         obj = json.loads(bytes(r["value"]).decode("utf-8"))
         got[json.dumps(obj)] += 1
     assert got == want
+
+
+def test_clean_csv_rows_are_the_good_lines(spark, sf001, scratch):
+    from relayscore.operators import quality
+
+    good, _ = quality.write_split_csv_lines(catalog._lines(spark, sf001), f"{scratch}/lines")
+    got = Counter(ref.norm(tuple(r)) for r in quality.read_csv_clean(spark, good).collect())
+    want = Counter(ref.norm(ref.csv_record(text)) for _, text in _data_lines(sf001, "utf-8") if not ref.csv_line_is_bad(text))
+    assert got == want
