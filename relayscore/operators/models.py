@@ -85,9 +85,25 @@ def fit_classifier(
     if label_source in inputs:
         warnings.warn(f"{label_source} is both the label and a feature", stacklevel=2)
     labelled = spread(label_derive(df, label_source).select(*inputs, "label"))
+    if "maxBlockSizeInMB" not in params:
+        top = labelled.agg(F.max("label")).first()[0]
+        params["maxBlockSizeInMB"] = block_size_mb(int(top or 1) + 1, len(inputs))
     return classifier(inputs, features, "label", invalid, **params).fit(labelled)
 
 
+def block_size_mb(n_classes: int, n_features: int) -> float:
+    """Rows per optimiser block sized so one block's margins stay near 8 MB.
+
+    Each step multiplies a block of rows by the coefficient matrix, giving
+    rows x classes margins. With thousands of classes MLlib's default 1 MB of
+    input rows makes that product hundreds of megabytes per task; smaller
+    blocks keep it in cache and change only the order of summation. Few
+    classes keep the default.
+    """
+    rows = max(64, (8 << 20) // (8 * max(n_classes, 2)))
+    return min(1.0, max(0.001, rows * (n_features + 2) * 8 / (1 << 20)))
+
+
 
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
     """Persist every stage; an existing path is an error unless ``overwrite``."""

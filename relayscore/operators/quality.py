@@ -101,7 +101,7 @@ def write_split_messages(log: DataFrame, path: str, schema: T.StructType = RECOR
     read, decoded and parsed once. Returns the folders of the typed records and
     of the quarantine.
     """
-    tag_messages(log, schema).write.mode("overwrite").partitionBy("quality").parquet(path)
+    tag_messages(log, schema).write.partitionBy("quality").parquet(path)
     return f"{path}/quality=good", f"{path}/quality=quarantine"
 
 
@@ -219,7 +219,7 @@ def write_split_csv_lines(lines: DataFrame, path: str, schema: T.StructType = RE
 
     Returns the folders of the typed rows and of the quarantine.
     """
-    tag_csv_lines(lines, schema).write.mode("overwrite").partitionBy("quality").parquet(path)
+    tag_csv_lines(lines, schema).write.partitionBy("quality").parquet(path)
     return f"{path}/quality=good", f"{path}/quality=quarantine"
 
 

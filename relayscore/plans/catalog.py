@@ -211,7 +211,7 @@ def table_replay(spark: SparkSession, folder: str, passes: int = 3) -> DataFrame
 def result_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write every parsed record, untruncated, to a folder and read it back."""
     out = run_folder(spark, "result_export")
-    records.parsed_records(_log(spark, folder)).write.mode("overwrite").parquet(out)
+    records.parsed_records(_log(spark, folder)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -308,16 +308,18 @@ def stream_sink_append(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed records shown per micro-batch in append mode; returns every emitted row."""
     out = run_folder(spark, "stream_sink_append")
     stream = records.parsed_records(topics.stream_topic(spark, topic_log(folder)))
-    sinks.run_until_stopped(sinks.console_append(stream, f"{out}/emitted", f"{out}/checkpoint"))
-    return sinks.read_epochs(spark, f"{out}/emitted", list(RECORD_FIELDS))
+    for query in sinks.console_append(stream, f"{out}/emitted", f"{out}/checkpoint"):
+        sinks.run_until_stopped(query)
+    return spark.read.parquet(f"{out}/emitted")
 
 
 def stream_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """The running number of messages a stream has delivered."""
     out = run_folder(spark, "stream_row_count")
+    name = "message_count_" + out.rsplit("-", 1)[-1]
     stream = topics.stream_topic(spark, topic_log(folder))
-    sinks.run_to_end(sinks.running_count(stream, f"{out}/count", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/count")
+    sinks.run_to_end(sinks.running_count(stream, name, f"{out}/checkpoint"))
+    return spark.table(name)
 
 
 def _filtered_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -480,5 +482,5 @@ def score_topic_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """The flagship's model, filter and columns over the whole backlog in one bounded run."""
     out = run_folder(spark, "score_backlog")
     model = jobs.train_stream_model(_training_records(spark, folder))
-    jobs.score_filtered(model, _log(spark, folder)).write.mode("overwrite").parquet(out)
+    jobs.score_filtered(model, _log(spark, folder)).write.parquet(out)
     return spark.read.parquet(out)

@@ -77,7 +77,7 @@ def train_save_score_table(
     model = models.fit_classifier(table, models.TABLE_FEATURES, "Quantity")
     models.save_model(model, model_path, overwrite)
     scored = models.score(model, label_derive(table)).select(*SCORED_COLUMNS)
-    scored.write.mode("overwrite").parquet(export_path)
+    scored.write.parquet(export_path)
     exported = spark.read.parquet(export_path)
     n_scored = exported.select(F.count(F.lit(1))).scalar()
     return model, exported.withColumn("n_scored", n_scored)
@@ -150,5 +150,5 @@ def score_csv_with_saved_model(spark: SparkSession, lines: DataFrame, model_path
     """Score CSV records with the model saved at ``model_path`` and write every scored row."""
     model = models.load_model(model_path)
     rows = csv_records(lines).where(F.col("Year").isNotNull() & F.col("Month").isNotNull() & F.col("Quantity").isNotNull())
-    models.score(model, rows).select(*RECORD_FIELDS, "prediction").write.mode("overwrite").parquet(output)
+    models.score(model, rows).select(*RECORD_FIELDS, "prediction").write.parquet(output)
     return spark.read.parquet(output)

@@ -109,7 +109,9 @@ def stream_topic(
 
     ``starting`` is "earliest" or "latest" (only messages that arrive after the
     subscription). ``max_per_trigger`` bounds a micro-batch: offsets for Kafka,
-    files for a folder.
+    files for a folder. Kafka splits topic partitions into one task per core;
+    a folder with fewer files than cores is spread over them per micro-batch,
+    which a folder of many files does not need.
     """
     if topic.is_kafka:
         reader = spark.readStream.format("kafka").options(**_kafka_options(topic)).option("startingOffsets", starting)
@@ -123,12 +125,32 @@ def stream_topic(
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     df = reader.parquet(topic.path).select(*ENVELOPE_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    if _file_count(spark, topic) < cores:
+        df = df.repartition(cores)
     if starting == "latest":
         ends = {r["partition"]: r["latest"] for r in end_offsets(read_topic(spark, topic)).collect()}
         df = offset_range(df, starting=ends)
     return df
 
 
+def _file_count(spark: SparkSession, topic: Topic) -> int:
+    """Files in a folder topic now; a folder that does not exist yet has none."""
+    try:
+        return len(read_topic_files(spark, topic))
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return 0
+        raise
+
+
+def read_topic_files(spark: SparkSession, topic: Topic) -> list[str]:
+    reader = spark.read.schema(ENVELOPE_SCHEMA)
+    if topic.files:
+        reader = reader.option("pathGlobFilter", topic.files)
+    return reader.parquet(topic.path).inputFiles()
+
+
 def end_offsets(log: DataFrame) -> DataFrame:
     """Per partition: the smallest offset, one past the largest, and the message count."""
     return log.groupBy("partition").agg(

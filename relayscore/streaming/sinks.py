@@ -4,16 +4,16 @@ Every query keeps its read position in a checkpoint. Bounded runs use
 ``trigger(availableNow=True)``: they read what is there, commit and stop by
 themselves, and the next run on the same checkpoint continues from there.
 
-Sinks written through ``foreachBatch`` put each micro-batch in its own folder
-(``epoch=N``) and overwrite it, so a batch that is replayed after a crash
-replaces its earlier output instead of adding to it.
+File sinks are exactly-once. Sinks written through ``foreachBatch`` (topic
+write-back) are at-least-once: a batch replayed after a crash may be written
+again, while a clean stop and restart writes nothing twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from relayscore.functions.json import frame_to_json
@@ -37,10 +37,6 @@ def append_to_folder(
     return _trigger(writer, trigger).start(path)
 
 
-def _epoch_path(path: str, epoch_id: int) -> str:
-    return f"{path}/epoch={epoch_id}"
-
-
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: str | None = None, output_mode: str = "append"
 ) -> StreamingQuery:
@@ -49,26 +45,26 @@ def for_each_batch(
     return _trigger(writer, trigger).start()
 
 
-def console_append(stream: DataFrame, record: str, checkpoint: str, rows: int = 20, truncate: bool = True, trigger: str | None = None) -> StreamingQuery:
-    """Show each micro-batch's new rows, as the console sink does, and keep them.
+def console_append(
+    stream: DataFrame, record: str, checkpoint: str, rows: int = 20, truncate: bool = True, trigger: str | None = None
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Show each micro-batch's new rows on the console, and keep every emitted row.
 
-    The preview shows at most ``rows`` rows with long cells shortened; every
-    emitted row is also written to ``record`` so the output can be read back.
+    Two queries read the same stream: Spark's console sink prints at most
+    ``rows`` rows per batch with long cells shortened (a preview on the driver),
+    and a file sink appends every row to ``record`` exactly once. Each keeps its
+    own checkpoint under ``checkpoint``.
     """
-
-    def emit(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        print(f"Batch: {epoch_id}")
-        batch.show(rows, truncate=truncate)
-        batch.write.mode("overwrite").parquet(_epoch_path(record, epoch_id))
-        batch.unpersist()
-
-    return for_each_batch(stream, emit, checkpoint, trigger)
-
-
-def read_epochs(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Rows written by a ``foreachBatch`` sink, without the epoch column."""
-    return spark.read.parquet(path).select(*columns)
+    console = (
+        stream.writeStream.format("console")
+        .outputMode("append")
+        .option("numRows", str(rows))
+        .option("truncate", str(truncate).lower())
+        .option("checkpointLocation", f"{checkpoint}/console")
+    )
+    shown = _trigger(console, trigger).start()
+    kept = append_to_folder(stream, record, f"{checkpoint}/record", trigger=trigger)
+    return shown, kept
 
 
 def write_back(stream: DataFrame, topic: Topic, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
@@ -96,20 +92,18 @@ def write_back(stream: DataFrame, topic: Topic, checkpoint: str, trigger: str |
     return for_each_batch(messages, send, checkpoint, trigger)
 
 
-def running_count(stream: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Keep the number of rows delivered so far in ``path`` (one row, ``n``).
+def running_count(stream: DataFrame, name: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep the number of rows delivered so far as the in-memory table ``name`` (one row, ``n``).
 
-    A streaming aggregate holds the count in the state store; each micro-batch
-    replaces the folder's content with the new total.
+    A streaming aggregate holds the count in the state store under the
+    checkpoint, so it continues across restarts; the memory sink in complete
+    mode holds only the current total, one row.
     """
     from pyspark.sql import functions as F
 
     counts = stream.groupBy().agg(F.count(F.lit(1)).alias("n"))
-
-    def store(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return for_each_batch(counts, store, checkpoint, trigger, output_mode="complete")
+    writer = counts.writeStream.format("memory").queryName(name).outputMode("complete").option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:

@@ -122,11 +122,11 @@ def test_running_count_covers_all_messages(spark, sf0001, scratch):
     topic = Topic.folder(f"{scratch}/topic")
     first, second = _split_log(spark, sf0001, topic.path, 2)
     first.write.mode("append").parquet(topic.path)
-    sinks.run_to_end(sinks.running_count(stream_topic(spark, topic), f"{scratch}/n", f"{scratch}/ck"))
-    n1 = spark.read.parquet(f"{scratch}/n").first()["n"]
+    sinks.run_to_end(sinks.running_count(stream_topic(spark, topic), "count_first", f"{scratch}/ck"))
+    n1 = spark.table("count_first").first()["n"]
     second.write.mode("append").parquet(topic.path)
-    sinks.run_to_end(sinks.running_count(stream_topic(spark, topic), f"{scratch}/n", f"{scratch}/ck"))
-    n2 = spark.read.parquet(f"{scratch}/n").first()["n"]
+    sinks.run_to_end(sinks.running_count(stream_topic(spark, topic), "count_second", f"{scratch}/ck"))
+    n2 = spark.table("count_second").first()["n"]
     assert n1 == first.count() and n2 == n1 + second.count()
 
 
