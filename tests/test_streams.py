@@ -181,3 +181,13 @@ def test_periodic_replay_adds_one_pass_per_trigger(spark, scratch):
     assert passes >= 2
     back = Counter(ref.norm(tuple(r)) for r in jobs.topic_records(spark, topic, catalog.RECORD_SCHEMA).collect())
     assert back == Counter({k: v * passes for k, v in Counter(ref.norm(tuple(r)) for r in table.collect()).items()})
+
+
+def test_console_append_keeps_every_emitted_row(spark, sf0001):
+    got = Counter(ref.norm(tuple(r)) for r in catalog.stream_sink_append(spark, sf0001).collect())
+    want = Counter(ref.norm(tuple(r)[2:]) for r in catalog.json_parse(spark, sf0001).collect())
+    assert got == want
+
+
+def test_stream_row_count_counts_every_message(spark, sf0001):
+    assert catalog.stream_row_count(spark, sf0001).collect()[0]["n"] == catalog._log(spark, sf0001).count()
