@@ -158,3 +158,14 @@ def test_parsing_inverts_serialising(spark, rows):
     assert sorted(map(repr, (ref.norm(tuple(r)) for r in back.collect()))) == sorted(map(repr, (ref.norm(r) for r in rows)))
     assert back.schema == T.StructType(RECORD_SCHEMA.fields)
     assert df.select(F.count(F.lit(1))).first()[0] == len(rows)
+
+
+def test_csv_files_reader_matches_line_parser(spark, lines, scratch):
+    # Two made-up files written by the test: each is read with its own header line.
+    body = b"\n".join(CSV_LINES) + b"\n"
+    for name in ("a.csv", "b.csv"):
+        with open(f"{scratch}/{name}", "wb") as handle:
+            handle.write(body)
+    from_files = sorted(repr(ref.norm(tuple(r))) for r in csv_files.read_csv_files(spark, scratch).collect())
+    from_lines = sorted(repr(ref.norm(tuple(r))) for r in csv_files.csv_records(lines).collect()) * 2
+    assert from_files == sorted(from_lines)
