@@ -169,3 +169,14 @@ def test_csv_files_reader_matches_line_parser(spark, lines, scratch):
     from_files = sorted(repr(ref.norm(tuple(r))) for r in csv_files.read_csv_files(spark, scratch).collect())
     from_lines = sorted(repr(ref.norm(tuple(r))) for r in csv_files.csv_records(lines).collect()) * 2
     assert from_files == sorted(from_lines)
+
+
+def test_command_line_lists_and_runs_queries(spark, data_root, scratch, capsys):
+    from relayscore.__main__ import main, named_queries
+
+    names = named_queries()
+    assert "table" not in names and "json_parse" in names and "train_score_filtered_stream" in names
+    assert main(["--list"]) == 0
+    assert "topic_end_offsets:" in capsys.readouterr().out
+    assert main(["topic_end_offsets", f"{data_root}/sf0.001", f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() == 3
