@@ -139,8 +139,12 @@ def features_column(model: PipelineModel) -> str:
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Append features, margins, class probabilities and the predicted class."""
-    return model.transform(df)
+    """Append features, margins, class probabilities and the predicted class.
+
+    Scoring costs one margin per class per row, so a batch frame with fewer
+    partitions than cores is spread first; streams are scored as they come.
+    """
+    return model.transform(df if df.isStreaming else spread(df))
 
 
 def predicted_probability(probability: str = "probability", prediction: str = "prediction") -> Column:
@@ -150,7 +154,7 @@ def predicted_probability(probability: str = "probability", prediction: str = "p
 
 def scored_arrays(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Scores with features, margins and probabilities as plain arrays of doubles."""
-    scored = model.transform(df)
+    scored = score(model, df)
     return scored.select(
         *[F.col(c) for c in keep],
         vector_to_array(features_column(model)).alias("features"),

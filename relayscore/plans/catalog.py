@@ -93,9 +93,7 @@ def message_format(spark: SparkSession, folder: str) -> DataFrame:
 
 def print_topic_messages(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
     """Every non-null message from the earliest offset as a printed line, in offset order per partition."""
-    log = _log(spark, folder).where(F.col("value").isNotNull())
-    lines = log.select("partition", "offset", payloads.format_message("value", strict=strict).alias("line"))
-    return lines.sortWithinPartitions("partition", "offset")
+    return jobs.print_topic(spark, topic_log(folder), f"{run_folder(spark, 'print_topic')}/lines", strict)
 
 
 def struct_flatten(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from relayscore.functions.json import frame_to_json, json_documents, parse_record, record_columns
-from relayscore.functions.payloads import decode_utf8
+from relayscore.functions.payloads import decode_utf8, format_message
 from relayscore.operators import models
 from relayscore.operators.records import DEFAULT_PREDICATE, filter_predicate, label_derive, parsed_records, table_replay
 from relayscore.schema import DEFAULT_GROUP_ID, RECORD_FIELDS, RECORD_SCHEMA
@@ -146,6 +146,24 @@ def collect_topic_for_group(
     return spark.read.parquet(table)
 
 
+def print_topic(spark: SparkSession, topic: Topic, output: str, strict: bool = True, preview: int = 20) -> DataFrame:
+    """Print every non-null message from the earliest offset as the console clients do.
+
+    Every line (the clients' prefix and the decoded payload) is written to
+    ``output`` by the executors, in offset order within each topic partition,
+    and the first ``preview`` lines are shown on the console; no line passes
+    through the driver otherwise. With ``strict`` the job fails on a payload
+    that is not valid UTF-8, before anything is written.
+    """
+    log = read_topic(spark, topic).where(F.col("value").isNotNull())
+    lines = log.select("partition", "offset", format_message("value", strict=strict).alias("line"))
+    # A range sort on (partition, offset) splits a large topic partition over many tasks.
+    lines.orderBy("partition", "offset").write.parquet(output)
+    printed = spark.read.parquet(output)
+    printed.show(preview, truncate=False)
+    return printed
+
+
 def score_csv_with_saved_model(spark: SparkSession, lines: DataFrame, model_path: str, output: str) -> DataFrame:
     """Score CSV records with the model saved at ``model_path`` and write every scored row."""
     model = models.load_model(model_path)
