@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayscore.schema import COMMIT_SCHEMA, DEFAULT_TOPIC
-from relayscore.sources.topics import end_offsets
+from relayscore.sources.topics import end_offsets, offset_range
 
 
 def read_commits(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -55,12 +55,12 @@ def group_positions(commits: DataFrame, group_id: str, topic: str = DEFAULT_TOPI
 def unread_messages(log: DataFrame, commits: DataFrame, group_id: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Messages at or after the group's position; partitions without one start at offset 0.
 
-    The position table has one row per topic partition, a bound fixed by the
-    topic, so it is broadcast and the log is filtered without a shuffle.
+    The group has at most one position per topic partition, a bound fixed by
+    the topic, so the positions are read first and become per-partition offset
+    bounds that the scan of the log pushes down: only unread row groups are read.
     """
-    positions = F.broadcast(group_positions(commits, group_id, topic))
-    joined = log.join(positions, "partition", "left")
-    return joined.where(F.col("offset") >= F.coalesce(F.col("position"), F.lit(0))).select(*log.columns)
+    positions = {r["partition"]: r["position"] for r in group_positions(commits, group_id, topic).collect()}
+    return offset_range(log, starting=positions)
 
 
 def consumer_lag(log: DataFrame, commits: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -58,11 +58,6 @@ def _kafka_options(topic: Topic) -> dict[str, str]:
     return {"kafka.bootstrap.servers": topic.servers, "subscribe": topic.name, **topic.options}
 
 
-def _offset_map(offsets: Mapping[int, int]) -> Column:
-    pairs = [x for p, o in sorted(offsets.items()) for x in (F.lit(int(p)), F.lit(int(o)).cast("bigint"))]
-    return F.create_map(*pairs) if pairs else F.create_map().cast("map<int,bigint>")
-
-
 def read_topic(
     spark: SparkSession,
     topic: Topic,
@@ -90,15 +85,26 @@ def read_topic(
 
 
 def offset_range(df: DataFrame, starting: Mapping[int, int] | None = None, ending: Mapping[int, int] | None = None) -> DataFrame:
-    """Messages with start <= offset < end in their partition."""
+    """Messages with start <= offset < end in their partition.
+
+    The bounds become plain comparisons on ``partition`` and ``offset``, which
+    the Parquet scan pushes down to skip row groups outside the range.
+    """
     if starting:
-        df = df.where(F.col("offset") >= F.coalesce(F.element_at(_offset_map(starting), F.col("partition")), F.lit(0)))
+        df = df.where(_bounded(starting, lambda o: F.col("offset") >= F.lit(int(o))))
     if ending:
-        end = F.element_at(_offset_map(ending), F.col("partition"))
-        df = df.where(end.isNull() | (F.col("offset") < end))
+        df = df.where(_bounded(ending, lambda o: F.col("offset") < F.lit(int(o))))
     return df
 
 
+def _bounded(offsets: Mapping[int, int], test) -> Column:
+    named = [int(p) for p in offsets]
+    cond = ~F.col("partition").isin(named)
+    for p, o in offsets.items():
+        cond = cond | ((F.col("partition") == F.lit(int(p))) & test(o))
+    return cond
+
+
 def stream_topic(
     spark: SparkSession,
     topic: Topic,
