@@ -180,3 +180,14 @@ def test_command_line_lists_and_runs_queries(spark, data_root, scratch, capsys):
     assert "topic_end_offsets:" in capsys.readouterr().out
     assert main(["topic_end_offsets", f"{data_root}/sf0.001", f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() == 3
+
+
+def test_column_helpers_agree_with_frame_reports(spark, log):
+    text = payloads.decode_utf8("value")
+    rows = log.select("offset", jsonf.is_malformed(text).alias("m"), jsonf.is_corrupt(text).alias("c")).collect()
+    for r in rows:
+        v = PAYLOADS[r["offset"]]
+        t = ref.decode(v)
+        ok, obj = ref.first_json(t) if t else (True, {})
+        assert bool(r["m"]) == bool(t and not (ok and isinstance(obj, dict))), v
+        assert r["c"] == ref.is_corrupt(v), v
