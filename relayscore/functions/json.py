@@ -72,16 +72,14 @@ def record_from(typed: Column, shadow: Column, schema: T.StructType = RECORD_SCH
     mistyped value: bare NaN/Infinity tokens come back quoted from the text
     parse and overflowing numbers start with a digit, while strings do neither.
     """
-    fields = []
+    record = typed
     for f in schema.fields:
-        value = typed[f.name]
         if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-            raw = shadow[f.name]
+            value, raw = typed[f.name], shadow[f.name]
             non_finite = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
             from_number = raw.startswith('"') | raw.rlike("^[-+]?[0-9.]")
-            value = F.when(non_finite & ~from_number, F.lit(None).cast(f.dataType)).otherwise(value)
-        fields.append(value.alias(f.name))
-    return F.when(typed.isNull(), F.lit(None).cast(schema)).otherwise(F.struct(*fields))
+            record = record.withField(f.name, F.when(non_finite & ~from_number, F.lit(None).cast(f.dataType)).otherwise(value))
+    return record
 
 
 def parse_record(text: Column | str, schema: T.StructType = RECORD_SCHEMA, strict_floats: bool = True) -> Column:
@@ -100,6 +98,23 @@ def parse_record(text: Column | str, schema: T.StructType = RECORD_SCHEMA, stric
     return record_from(typed, parse_as_text(text, schema), schema)
 
 
+def parse_frame(
+    df: DataFrame, text: Column, schema: T.StructType = RECORD_SCHEMA, keep: Sequence[str] = (), strict_floats: bool = True
+) -> DataFrame:
+    """``keep`` plus ``schema``'s fields, read from ``text`` by the record rule.
+
+    The typed parse is a column of its own projection, so it runs once per row
+    however many fields are taken from it; the all-text parse runs only for
+    rows whose float field came out NaN or infinite.
+    """
+    kept = [F.col(k) for k in keep]
+    base = df.select(*kept, text.alias("_text"))
+    typed = base.select(*kept, "_text", parse_typed("_text", schema).alias("_typed"))
+    floats = any(isinstance(f.dataType, (T.FloatType, T.DoubleType)) for f in schema.fields)
+    record = record_from(F.col("_typed"), parse_as_text("_text", schema), schema) if strict_floats and floats else F.col("_typed")
+    return typed.select(*kept, *record_columns(record, schema))
+
+
 def with_parses(df: DataFrame, text: Column, schema: T.StructType = RECORD_SCHEMA, keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` plus ``_text``, ``_shadow`` (all-text parse) and ``_record`` (record rule).
 
@@ -191,5 +206,5 @@ def json_documents(
     exploded = df.where(text.isNotNull() & (F.length(text) > 0)).select(
         *[F.col(k) for k in keep], F.posexplode(elements).alias(item, "_element")
     )
-    record = parse_record(F.col("_element"), schema)
-    return exploded.select(*[F.col(k) for k in keep], F.col(item).cast("int").alias(item), *record_columns(record, schema))
+    exploded = exploded.withColumn(item, F.col(item).cast("int"))
+    return parse_frame(exploded, F.col("_element"), schema, keep=[*keep, item])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from relayscore.functions.json import parse_record, record_columns
+from relayscore.functions.json import parse_frame
 from relayscore.functions.payloads import decode_utf8
 from relayscore.schema import RECORD_SCHEMA
 
@@ -17,8 +17,7 @@ DEFAULT_PREDICATE = "Quantity > 50"
 
 def parsed_records(log: DataFrame, schema: T.StructType = RECORD_SCHEMA, keep: Iterable[str] = ()) -> DataFrame:
     """One record per message by the record rule; the payload is decoded leniently."""
-    record = parse_record(decode_utf8("value"), schema)
-    return log.select(*[F.col(k) for k in keep], *record_columns(record, schema))
+    return parse_frame(log, decode_utf8("value"), schema, keep=list(keep))
 
 
 def struct_flatten(df: DataFrame, column: str) -> DataFrame:

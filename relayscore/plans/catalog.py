@@ -98,8 +98,10 @@ def print_topic_messages(spark: SparkSession, folder: str, strict: bool = True)
 
 def struct_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """The parsed struct's fields promoted to columns, every other column dropped."""
-    log = _log(spark, folder).withColumn("data", jsonf.parse_record(payloads.decode_utf8("value")))
-    return records.struct_flatten(log, "data")
+    log = _log(spark, folder)
+    parsed = records.parsed_records(log, keep=log.columns)
+    data = F.when(F.col("value").isNull(), F.lit(None).cast(RECORD_SCHEMA)).otherwise(F.struct(*RECORD_FIELDS))
+    return records.struct_flatten(parsed.select(*log.columns, data.alias("data")), "data")
 
 
 def invalid_utf8_messages(spark: SparkSession, folder: str) -> DataFrame:

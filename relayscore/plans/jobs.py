@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from relayscore.functions.json import frame_to_json, json_documents, parse_record, record_columns
+from relayscore.functions.json import frame_to_json, json_documents, parse_frame
 from relayscore.functions.payloads import decode_utf8, format_message
 from relayscore.operators import models
 from relayscore.operators.records import DEFAULT_PREDICATE, filter_predicate, label_derive, parsed_records, table_replay
@@ -112,8 +112,7 @@ def replay_periodically(spark: SparkSession, table: DataFrame, topic: Topic, che
 
 def topic_records(spark: SparkSession, topic: Topic, schema: T.StructType, strict_floats: bool = False) -> DataFrame:
     """Read the topic from its first offset and parse every value against ``schema``."""
-    record = parse_record(decode_utf8("value"), schema, strict_floats=strict_floats)
-    return read_topic(spark, topic).select(*record_columns(record, schema))
+    return parse_frame(read_topic(spark, topic), decode_utf8("value"), schema, strict_floats=strict_floats)
 
 
 def collect_topic(spark: SparkSession, topic: Topic, table: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
