@@ -178,19 +178,15 @@ def csv_header_report(lines: DataFrame, expected: Sequence[str] = RECORD_FIELDS)
     return headers.select("file_name", "header", F.size(names).cast("int").alias("n_fields"), match.alias("matches"))
 
 
-def _bad_line(text: str, schema: T.StructType) -> F.Column:
-    width = len(schema.fields)
-    fields = csvf.split_line(text, width)
-    problems = [csvf.field_count(text) != width]
+def _bad_fields(fields: F.Column, n_fields: F.Column, schema: T.StructType) -> F.Column:
+    """True for a wrong field count or a non-empty number field that is not plain."""
+    bad = n_fields != len(schema.fields)
     for i, f in enumerate(schema.fields):
         v = fields[f"c{i}"]
         if isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-            problems.append(v.isNotNull() & ~v.rlike(csvf.INTEGER_TEXT))
+            bad = bad | F.coalesce(v.isNotNull() & ~v.rlike(csvf.INTEGER_TEXT), F.lit(False))
         elif isinstance(f.dataType, (T.FloatType, T.DoubleType, T.DecimalType)):
-            problems.append(v.isNotNull() & ~v.rlike(csvf.DECIMAL_TEXT))
-    bad = problems[0]
-    for p in problems[1:]:
-        bad = bad | F.coalesce(p, F.lit(False))
+            bad = bad | F.coalesce(v.isNotNull() & ~v.rlike(csvf.DECIMAL_TEXT), F.lit(False))
     return bad
 
 
@@ -202,14 +198,17 @@ def tag_csv_lines(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> Dat
     decimal field that is not digits with at most one point. Bad lines keep
     their position and text decoded as UTF-8.
     """
-    decoded = data_lines(lines, "UTF-8").select("file_name", "line_no", "text", _bad_line("text", schema).alias("_bad"))
-    record = csvf.parse_line("text", schema)
+    width = len(schema.fields)
+    split = data_lines(lines, "UTF-8").select(
+        "file_name", "line_no", "text", csvf.split_line("text", width).alias("_f"), csvf.field_count("text").alias("_n")
+    )
+    tagged = split.withColumn("_bad", _bad_fields(F.col("_f"), F.col("_n"), schema))
     good = ~F.col("_bad")
-    return decoded.select(
+    return tagged.select(
         "file_name",
         "line_no",
         F.when(~good, F.col("text")).alias("text"),
-        *[F.when(good, record[f.name]).alias(f.name) for f in schema.fields],
+        *[F.when(good, csvf.plain_value(F.col(f"_f.c{i}"), f)).alias(f.name) for i, f in enumerate(schema.fields)],
         F.when(good, "good").otherwise("quarantine").alias("quality"),
     )
 
