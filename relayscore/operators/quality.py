@@ -119,11 +119,14 @@ def mistyped_field_audit(log: DataFrame, schema: T.StructType = RECORD_SCHEMA) -
     """Per field: messages with the key holding a value, and those whose value parses to null."""
     parsed = jsonf.with_parses(log, decode_utf8("value"), schema)
     shadow, record = F.col("_shadow"), F.col("_record")
-    considered = parsed.where(shadow.isNotNull() & shadow[jsonf.CORRUPT_FIELD].isNull())
+    # Only messages that begin with one JSON object count; the test is part of
+    # each aggregate, not a filter that Spark would push below the parses.
+    is_object = shadow.isNotNull() & shadow[jsonf.CORRUPT_FIELD].isNull()
+    considered = parsed
     names = [f.name for f in schema.fields]
     aggs = []
     for n in names:
-        present = shadow[n].isNotNull()
+        present = is_object & shadow[n].isNotNull()
         aggs.append(F.count(F.when(present, 1)).alias(f"p_{n}"))
         aggs.append(F.count(F.when(present & record[n].isNull(), 1)).alias(f"l_{n}"))
     totals = considered.agg(*aggs)
@@ -133,9 +136,11 @@ def mistyped_field_audit(log: DataFrame, schema: T.StructType = RECORD_SCHEMA) -
 
 def schema_drift_keys(log: DataFrame, known: Sequence[str] = RECORD_FIELDS, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
     """Top-level keys outside the record schema, with the number of messages carrying each."""
-    text = decode_utf8("value")
-    considered = log.select(text.alias("text")).where(jsonf.begins_with_object("text", schema))
-    keys = considered.select(F.explode(jsonf.top_level_keys("text")).alias("key_name"))
+    # The object test sits inside the generator rather than in a filter, so
+    # Spark cannot push it (and the parses it needs) below the projection.
+    shadowed = log.select(decode_utf8("value").alias("text")).select("text", jsonf.parse_as_text("text", schema).alias("_shadow"))
+    is_object = F.col("_shadow").isNotNull() & F.col(f"_shadow.{jsonf.CORRUPT_FIELD}").isNull()
+    keys = shadowed.select(F.explode(F.when(is_object, jsonf.top_level_keys("text"))).alias("key_name"))
     extra = keys.where(~F.col("key_name").isin(list(known)))
     return extra.groupBy("key_name").agg(F.count(F.lit(1)).alias("n_messages"))
 
