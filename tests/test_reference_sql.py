@@ -38,9 +38,10 @@ def _duck(folder, sql):
     return names, [tuple(_value(x) for x in r) for r in cur.fetchall()]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_query_equals_reference_sql(spark, data_root, name):
-    folder = os.path.join(data_root, "sf0.01")
+def test_query_equals_reference_sql(spark, data_root, name, scale):
+    folder = os.path.join(data_root, scale)
     names, want = _duck(folder, reference_sql()[name])
     df = getattr(catalog, name)(spark, folder)
     assert df.columns == names
