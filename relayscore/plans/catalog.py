@@ -210,9 +210,7 @@ def table_replay(spark: SparkSession, folder: str, passes: int = 3) -> DataFrame
 
 def result_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write every parsed record, untruncated, to a folder and read it back."""
-    out = run_folder(spark, "result_export")
-    records.parsed_records(_log(spark, folder)).write.parquet(out)
-    return spark.read.parquet(out)
+    return jobs.export_result(spark, records.parsed_records(_log(spark, folder)), run_folder(spark, "result_export"))
 
 
 # ---- topics ------------------------------------------------------------------

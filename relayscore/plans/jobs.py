@@ -145,6 +145,19 @@ def collect_topic_for_group(
     return spark.read.parquet(table)
 
 
+def export_result(spark: SparkSession, result: DataFrame, path: str, fmt: str = "parquet", preview: int = 0) -> DataFrame:
+    """Write every row of ``result``, untruncated, to a new folder and return it read back.
+
+    The executors write their own rows; nothing is gathered on the driver. A
+    positive ``preview`` also shows that many rows, cells unshortened.
+    """
+    result.write.format(fmt).save(path)
+    written = spark.read.format(fmt).schema(result.schema).load(path) if fmt != "parquet" else spark.read.parquet(path)
+    if preview > 0:
+        written.show(preview, truncate=False)
+    return written
+
+
 def print_topic(spark: SparkSession, topic: Topic, output: str, strict: bool = True, preview: int = 20) -> DataFrame:
     """Print every non-null message from the earliest offset as the console clients do.
 

@@ -191,3 +191,14 @@ def test_column_helpers_agree_with_frame_reports(spark, log):
         ok, obj = ref.first_json(t) if t else (True, {})
         assert bool(r["m"]) == bool(t and not (ok and isinstance(obj, dict))), v
         assert r["c"] == ref.is_corrupt(v), v
+
+
+def test_export_keeps_long_text_whole(spark, scratch):
+    from relayscore.plans import jobs
+
+    # Made-up rows: long text with spaces and non-ASCII letters must come back unchanged.
+    long_text = ("Ünïcödé  spaced  " * 2000).strip()
+    df = spark.createDataFrame([(1, long_text), (2, " padded "), (2, " padded ")], "k int, t string")
+    for fmt in ("parquet", "json"):
+        back = jobs.export_result(spark, df, f"{scratch}/{fmt}", fmt, preview=2)
+        assert sorted((r["k"], r["t"]) for r in back.collect()) == sorted((r["k"], r["t"]) for r in df.collect())
