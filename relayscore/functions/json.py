@@ -181,12 +181,6 @@ def top_level_keys(text: Column | str) -> Column:
     return F.array_distinct(F.map_keys(F.from_json(_col(text), "map<string,string>")))
 
 
-def is_json_array(text: Column | str) -> Column:
-    """True when the text is one JSON array."""
-    text = _col(text)
-    return text.rlike("^\\s*\\[") & F.from_json(text, "array<string>").isNotNull()
-
-
 def json_documents(
     df: DataFrame,
     text: Column | str,
@@ -200,11 +194,49 @@ def json_documents(
     numbered from 0 in ``item``, each element read by the record rule (an
     element that is not an object gives nulls). Any other text gives one row,
     item 0, read by the record rule.
+
+    Arrays of objects are read element by element with typed and all-text
+    parses of the whole array, exactly as single objects are. An array that
+    mixes objects with other values is read as element texts instead; there a
+    string element that holds object text is read as that object, and a bare
+    NaN inside an object element comes back as the string "NaN".
     """
     text = _col(text)
-    elements = F.when(is_json_array(text), F.from_json(text, "array<string>")).otherwise(F.array(text))
-    exploded = df.where(text.isNotNull() & (F.length(text) > 0)).select(
-        *[F.col(k) for k in keep], F.posexplode(elements).alias(item, "_element")
+    kept = [F.col(k) for k in keep]
+    plain = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    base = df.where(text.isNotNull() & (F.length(text) > 0)).select(*kept, text.alias("_text"))
+    bracket = F.col("_text").rlike("^\\s*\\[")
+    arrays = base.select(
+        *kept,
+        "_text",
+        F.when(bracket, F.from_json("_text", T.ArrayType(schema), _TS_FORMATS)).alias("_typed_arr"),
+        F.when(bracket, F.from_json("_text", T.ArrayType(plain))).alias("_shadow_arr"),
+    )
+    mixed = arrays.select(
+        *kept,
+        "_text",
+        "_typed_arr",
+        "_shadow_arr",
+        F.when(bracket & F.col("_typed_arr").isNull(), F.from_json("_text", "array<string>")).alias("_text_arr"),
+    )
+    single = mixed.select(
+        *kept,
+        "_text",
+        "_typed_arr",
+        "_shadow_arr",
+        "_text_arr",
+        F.when(F.col("_typed_arr").isNull() & F.col("_text_arr").isNull(), parse_typed("_text", schema)).alias("_typed"),
+    )
+    records = (
+        F.when(
+            F.col("_typed_arr").isNotNull(),
+            F.transform(F.arrays_zip("_typed_arr", "_shadow_arr"), lambda z: record_from(z["_typed_arr"], z["_shadow_arr"], schema)),
+        )
+        .when(
+            F.col("_text_arr").isNotNull(),
+            F.transform("_text_arr", lambda e: record_from(parse_typed(e, schema), parse_as_text(e, schema), schema)),
+        )
+        .otherwise(F.array(record_from(F.col("_typed"), parse_as_text("_text", schema), schema)))
     )
-    exploded = exploded.withColumn(item, F.col(item).cast("int"))
-    return parse_frame(exploded, F.col("_element"), schema, keep=[*keep, item])
+    exploded = single.select(*kept, F.posexplode(records).alias(item, "_record"))
+    return exploded.select(*kept, F.col(item).cast("int").alias(item), *record_columns(F.col("_record"), schema))

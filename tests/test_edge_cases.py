@@ -40,6 +40,8 @@ PAYLOADS = [
     b'{"Make":"a\\u00e9\\/b","x":1}',
     b'{"Year":true}',
     b"{}",
+    b'[{"Pct":NaN,"Year":2017.0},{"Pct":"NaN","Year":5}]',
+    b'  [{"Make":"x"}] trailing',
 ]
 
 
