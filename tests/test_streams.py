@@ -191,3 +191,15 @@ def test_console_append_keeps_every_emitted_row(spark, sf0001):
 
 def test_stream_row_count_counts_every_message(spark, sf0001):
     assert catalog.stream_row_count(spark, sf0001).collect()[0]["n"] == catalog._log(spark, sf0001).count()
+
+
+def test_offset_range_with_explicit_bounds(spark, sf0001):
+    starting, ending = {0: 100, 2: 5000}, {1: 50}
+    got = {(r["partition"], r["offset"]) for r in catalog.topic_offset_range_scan(spark, sf0001, starting, ending).collect()}
+    rows = pq.read_table(f"{sf0001}/car_topic_log.parquet", columns=["partition", "offset"]).to_pylist()
+    want = {
+        (r["partition"], r["offset"])
+        for r in rows
+        if r["offset"] >= starting.get(r["partition"], 0) and r["offset"] < ending.get(r["partition"], 1 << 62)
+    }
+    assert got == want and any(p == 2 for p, _ in {(r["partition"], 0) for r in rows}) and not any(p == 2 for p, _ in got)
