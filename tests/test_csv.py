@@ -126,3 +126,24 @@ def test_clean_csv_rows_are_the_good_lines(spark, sf001, scratch):
     got = Counter(ref.norm(tuple(r)) for r in quality.read_csv_clean(spark, good).collect())
     want = Counter(ref.norm(ref.csv_record(text)) for _, text in _data_lines(sf001, "utf-8") if not ref.csv_line_is_bad(text))
     assert got == want
+
+
+def test_csv_scan_inferred_names_types_and_rows(spark, sf001):
+    df = catalog.csv_scan_inferred(spark, sf001)
+    lines = _lines(sf001)
+    first = min(r["file_name"] for r in lines)
+    header = next(r for r in lines if r["file_name"] == first and r["line_no"] == 1)
+    names = [re.sub(r'^"(.*)"$', r"\1", p) for p in ref.line_text(header["line"], "latin-1").split(",")]
+    assert df.columns[:2] == ["file_name", "line_no"] and df.columns[2:] == names
+    data = list(_data_lines(sf001, "latin-1"))
+    assert df.count() == len(data)
+    kinds = dict(df.dtypes)
+    for i, name in enumerate(names):
+        values = [(ref.csv_fields(t) + [None] * len(names))[i] for _, t in data]
+        kind = _infer(values)
+        if kind == "int":
+            assert kinds[name] in ("int", "bigint")
+        elif kind == "double":
+            assert kinds[name] == "double"
+        else:
+            assert kinds[name] == "string"
