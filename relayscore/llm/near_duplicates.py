@@ -10,21 +10,22 @@ the full sets confirm the rest.
 Documents with equal sets are one vertex from the start, so exact copies cost
 nothing. In a bucket of many documents, each is compared with one pivot first.
 Most buckets are then one component. In the others, every document outside the
-largest component is compared with all members of the other components, block by
-block on the registers alone. So no link between components is skipped, and no
-bucket is ever expanded into all its pairs.
+largest component visits the bucket's blocks and counts the shingles that it
+shares with their members; only links to other components leave the task. So no
+link between components is skipped, and no bucket is expanded into its pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relayscore.llm.components import connected_components
-from relayscore.llm.frames import Rows, map_rows, mixed, tasks, word_hashes, written
+from relayscore.llm.frames import Rows, map_rows, mixed, scratch, tasks, word_hashes, written
 
 SHINGLE = 5
 REGISTERS, BAND = 128, 4
@@ -70,6 +71,12 @@ def estimate(a: np.ndarray, b: np.ndarray, n_a, n_b) -> np.ndarray:
     return ((a == b).mean(axis=-1) - by_accident) / (1 - by_accident)
 
 
+def _full_sets(batches: Rows) -> Rows:
+    for batch in batches:
+        sets = [(doc_id, shingles(text)) for doc_id, text in batch]
+        yield [(doc_id, found.view(np.int64), (found >> np.uint64(32)).astype("<u4").tobytes()) for doc_id, found in sets]
+
+
 def _sign(batches: Rows) -> Rows:
     for batch in batches:
         rows = []
@@ -93,28 +100,46 @@ def _likely(least: float):
     return run
 
 
-def _across(least: float):
-    """Pairs from different components of a bucket's block; its members come first, then the visitors."""
+class _Block:
+    """The shingles of a bucket's block in one sorted list, to count what a document shares with each member."""
+
+    def __init__(self, members: list[tuple]):
+        ids, components, sizes, sets = zip(*members)
+        self.ids, self.components, self.sizes = np.array(ids), np.array(components), np.array(sizes)
+        every = np.frombuffer(b"".join(sets), "<u4")
+        order = every.argsort(kind="stable")
+        self.shingles, self.owners = every[order], np.repeat(np.arange(len(ids)), self.sizes)[order]
+
+    def shared(self, shingles: np.ndarray) -> np.ndarray:
+        first = self.shingles.searchsorted(shingles, "left")
+        found = self.shingles.searchsorted(shingles, "right") - first
+        within = np.arange(found.sum()) - np.repeat(found.cumsum() - found, found)
+        return np.bincount(self.owners[np.repeat(first, found) + within], minlength=len(self.ids))
+
+
+def _across(percent: int):
+    """Pairs from different components of a bucket's block; its members come first, then the visitors.
+
+    Shingles are compared by half of their bits, which can only add to what two
+    sets share: a few pairs too many, none too few.
+    """
 
     def run(batches: Rows) -> Rows:
         here, members, block = None, [], None
         for batch in batches:
             rows = []
-            for key, part, visits, doc, component, n, signature in batch:
+            for key, part, visits, doc, component, n, halves in batch:
                 if (key, part) != here:
                     here, members, block = (key, part), [], None
                 if not visits:
-                    members.append((doc, component, n, signature))
+                    members.append((doc, component, n, halves))
                     continue
                 if not members:
                     continue
-                if block is None:
-                    ids, parts, sizes, signed = zip(*members)
-                    signed = np.frombuffer(b"".join(signed), "<u2").reshape(len(ids), -1)
-                    block = np.array(ids), np.array(parts), np.array(sizes), signed
-                ids, parts, sizes, signed = block
-                close = estimate(signed, np.frombuffer(signature, "<u2"), sizes, n) >= least
-                rows.extend((min(doc, int(i)), max(doc, int(i))) for i in ids[close & (parts != component)])
+                block = block or _Block(members)
+                shared = block.shared(np.frombuffer(halves, "<u4"))
+                linked = (100 * shared >= percent * (block.sizes + n - shared)) & (block.components != component)
+                rows.extend((min(doc, int(i)), max(doc, int(i))) for i in block.ids[linked])
             yield rows
 
     return run
@@ -122,7 +147,8 @@ def _across(least: float):
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets share ``percent`` of their union."""
-    with_both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    of_a, of_b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
+    with_both = pairs.join(of_a, "a").join(of_b, "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - shared
     return with_both.where(100 * shared.cast("long") >= percent * union).select("a", "b")
@@ -139,16 +165,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     million. Rows that repeat a doc_id join its component; other columns of
     ``docs`` aren't read.
     """
+    with scratch(docs.sparkSession, "near-duplicates") as keep:
+        return written(_groups(docs.select("doc_id", "text"), percent, keep), "near-duplicate-groups")
+
+
+def _groups(docs: DataFrame, percent: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     n_tasks = tasks(docs.sparkSession)
     least = percent / 100 - SLACK
-    signed = written(
-        map_rows(docs.select("doc_id", "text"), _sign, "doc_id long, n_shingles long, set_id binary, registers binary"), "signatures"
-    )
-    classes = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("id"))
-    vertices = written(
+    signed = keep(map_rows(docs, _sign, "doc_id long, n_shingles long, set_id binary, registers binary"))
+    classes = keep(signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("id")))
+    vertices = keep(
         signed.join(classes, (signed["doc_id"] == classes["id"]) & (signed["set_id"] == classes["set_id"]))
-        .select("id", F.col("n_shingles").alias("n"), "registers").dropDuplicates(["id"]),
-        "vertices",
+        .select("id", F.col("n_shingles").alias("n"), "registers").dropDuplicates(["id"])
     )
     width = 2 * BAND
     keys = F.transform(
@@ -157,13 +185,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
     bands = vertices.select("id", F.explode(keys).alias("key"))
     shared = bands.groupBy("key").agg(F.count("*").alias("n_members")).where("n_members > 1")
-    members = written(bands.join(shared, "key"), "buckets")
+    members = keep(bands.join(shared, "key"))
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(members.select("id").distinct(), "id")
-    sets = written(
-        map_rows(texts, lambda bs: ([(i, shingles(t).view(np.int64)) for i, t in b] for b in bs), "id long, shingles array<long>")
-        .dropDuplicates(["id"]),
-        "shingles",
-    )
+    sets = keep(map_rows(texts, _full_sets, "id long, shingles array<long>, halves binary").dropDuplicates(["id"]))
 
     links, labelled = None, members.withColumn("component", F.col("id"))
     for turn in range(PIVOT_ROUNDS):
@@ -180,9 +204,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         likely = map_rows(
             pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", "of_a", "of_b"), _likely(least), "a long, b long"
         )
-        new = written(_confirmed(likely, sets, percent), "links")
+        new = keep(_confirmed(likely, sets, percent))
         links = new if links is None else links.union(new)
-        components = connected_components(links)
+        components = connected_components(links, keep)
         labelled = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
     # What is still apart: documents outside a bucket's largest component visit all of its blocks.
@@ -191,16 +215,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("home"), F.count("*").alias("n_components"))
         .where("n_components > 1").select("key", "home")
     )
-    open_rows = labelled.join(homes, "key").join(vertices, "id")
+    open_rows = labelled.join(homes, "key").join(vertices.select("id", "n"), "id").join(sets.select("id", "halves"), "id")
     parts = F.ceil(F.col("n_members") / BLOCK).cast("int")
-    columns = ("visits", "id", "component", "n", "registers")
+    columns = ("visits", "id", "component", "n", "halves")
     blocks = open_rows.withColumn("visits", F.lit(False)).select("key", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"), *columns)
     visitors = open_rows.where("component != home").withColumn("visits", F.lit(True)).select(
         "key", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), *columns
     )
     sorted_blocks = blocks.union(visitors).repartition(n_tasks, "key", "part").sortWithinPartitions("key", "part", "visits")
-    rest = map_rows(sorted_blocks, _across(least), "a long, b long").distinct()
-    components = connected_components(links.union(written(_confirmed(rest, sets, percent), "links")))
+    rest = map_rows(sorted_blocks, _across(percent), "a long, b long").distinct()
+    components = connected_components(links.union(keep(_confirmed(rest, sets, percent))), keep)
 
     of_set = classes.join(components, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
     return signed.join(of_set, "set_id", "left").select(

@@ -17,12 +17,13 @@ neighbour may lie in the next one, is extended in any case.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relayscore.llm.frames import WORD, Rows, change_text, map_rows, tasks, window_hashes, word_hashes, written
+from relayscore.llm.frames import WORD, Rows, change_text, map_rows, scratch, tasks, window_hashes, word_hashes, written
 
 LEAST_WORDS = 50
 BLOCK_WORDS, SPREAD = 8, 16
@@ -118,22 +119,25 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
 
     ``start_word`` and ``n_words`` give the place in ``doc_id``; ``first_doc_id``
     and ``first_start_word`` the earliest copy, by doc_id and then by place, which
-    itself has no row. Repeats within one document don't count. Words are separated by ASCII white space and compared as
-    they are. Passages of one document with different earliest copies may overlap.
-    Null, empty and shorter texts have no passages. ``doc_id`` must identify the
-    document: rows that repeat it count as one text where they are equal. Other
-    columns of ``docs`` aren't read.
+    itself has no row. Repeats within one document don't count. Words are separated
+    by ASCII white space and compared as they are. Passages of one document with
+    different earliest copies may overlap. Null, empty and shorter texts have no
+    passages, and rows without a doc_id take no part. Rows that repeat a doc_id
+    count as one text where they are equal. Other columns of ``docs`` aren't read.
     """
-    n_tasks = tasks(docs.sparkSession)
     texts = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    suffixes = written(map_rows(texts, _suffixes(least_words), "key long, doc_id long, start int"), "suffixes")
+    with scratch(docs.sparkSession, "passages") as keep:
+        return written(_later_copies(texts, least_words, keep), "repeated-passages")
+
+
+def _later_copies(texts: DataFrame, least_words: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    n_tasks = tasks(texts.sparkSession)
+    suffixes = keep(map_rows(texts, _suffixes(least_words), "key long, doc_id long, start int"))
     in_order = suffixes.repartitionByRange(n_tasks, "key", "doc_id", "start").sortWithinPartitions("key", "doc_id", "start")
     repeated = map_rows(in_order, _with_equal_neighbour, "doc_id long, start int")
     by_doc = repeated.groupBy("doc_id").agg(F.collect_set("start").alias("suffixes"))
-    runs = written(
-        map_rows(texts.join(by_doc, "doc_id").select("doc_id", "text", "suffixes"), _runs(least_words), "key long, doc_id long, start int"),
-        "runs",
-    )
+    candidates = texts.join(by_doc, "doc_id").select("doc_id", "text", "suffixes")
+    runs = keep(map_rows(candidates, _runs(least_words), "key long, doc_id long, start int"))
     first = runs.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = runs.join(first, "key").where("doc_id != first.doc_id").select(
         "doc_id", F.struct("start", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")).alias("copy")
