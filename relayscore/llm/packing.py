@@ -14,13 +14,15 @@ smallest tier is padded.
 
 from __future__ import annotations
 
-import os
+import json
 import re
 import zlib
+from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
 import numpy as np
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -41,36 +43,49 @@ SPAN = re.compile(r"\s*\S+|\s+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
+# How a byte-level vocabulary splits text before it merges bytes.
+PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_vocabulary(tokenizer: str) -> dict[bytes, int]:
+    """Byte strings and their ids from a tokenizers JSON file, where each byte is written as a visible character.
+
+    Bytes that are visible characters of Latin-1 stand for themselves, the others
+    for the characters from 256 on, in order.
+    """
+    visible = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
+    content = json.loads(tokenizer)
+    special = {t["id"] for t in content["added_tokens"]}
+    return {bytes(map(byte_of.__getitem__, t)): i for t, i in content["model"]["vocab"].items() if i not in special}
+
+
 class Encoder:
     """Token ids of whole texts, with the ids of frequent words remembered."""
 
     def __init__(self, tokenizer: str, remembered: int = 200_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        # tiktoken merges bytes in the order of their ids, as the file does, and several times faster.
+        self.merge = tiktoken.Encoding("bytes", pat_str=PRETOKENS, mergeable_ranks=byte_vocabulary(tokenizer), special_tokens={})
         self.known: dict[str, bytes] = {}
         self.remembered = remembered
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.merge.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
+        """The ids as unsigned 32-bit numbers."""
         if SEPARATORS.search(text):
-            return self._ids([text])[0]
-        spans = SPAN.findall(text)
-        known = self.known
-        new = list({s for s in spans if s not in known})
-        if new:
-            fresh = dict(zip(new, self._ids(new)))
-            if len(known) + len(fresh) <= self.remembered:
-                known.update(fresh)
-            else:
-                return b"".join([known.get(s) or fresh[s] for s in spans])
-        return b"".join([known[s] for s in spans])
+            return self._ids(text)
+        known, found = self.known, []
+        for span in SPAN.findall(text):
+            ids = known.get(span)
+            if ids is None:
+                ids = self._ids(span)
+                if len(known) < self.remembered:
+                    known[span] = ids
+            found.append(ids)
+        return b"".join(found)
 
 
 class Packer:

@@ -138,7 +138,8 @@ def _later_copies(texts: DataFrame, least_words: int, keep: Callable[[DataFrame]
     by_doc = repeated.groupBy("doc_id").agg(F.collect_set("start").alias("suffixes"))
     candidates = texts.join(by_doc, "doc_id").select("doc_id", "text", "suffixes")
     runs = keep(map_rows(candidates, _runs(least_words), "key long, doc_id long, start int"))
-    first = runs.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Written, so that the join below can split a run that very many documents have.
+    first = keep(runs.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1"))
     copies = runs.join(first, "key").where("doc_id != first.doc_id").select(
         "doc_id", F.struct("start", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")).alias("copy")
     )
