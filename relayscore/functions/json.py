@@ -26,6 +26,9 @@ from relayscore.schema import RECORD_SCHEMA
 
 CORRUPT_FIELD = "_corrupt_record"
 
+# JSON strings have double quotes only.
+_STRICT = {"allowSingleQuotes": "false"}
+
 # Timestamps keep their microseconds through a round trip.
 _TS_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -57,12 +60,12 @@ def _text_schema(schema: T.StructType) -> T.StructType:
 def parse_as_text(text: Column | str, schema: T.StructType = RECORD_SCHEMA) -> Column:
     """Parse each field as text. Any JSON value of a present key is non-null here,
     and the corrupt-record field is set when the text is not one JSON object."""
-    return F.from_json(_col(text), _text_schema(schema), {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+    return F.from_json(_col(text), _text_schema(schema), {**_STRICT, "columnNameOfCorruptRecord": CORRUPT_FIELD})
 
 
 def parse_typed(text: Column | str, schema: T.StructType = RECORD_SCHEMA) -> Column:
     """Spark's own reading of the text against ``schema``."""
-    return F.from_json(_col(text), schema, _TS_FORMATS)
+    return F.from_json(_col(text), schema, {**_STRICT, **_TS_FORMATS})
 
 
 def record_from(typed: Column, shadow: Column, schema: T.StructType = RECORD_SCHEMA) -> Column:
@@ -178,7 +181,14 @@ def corrupt_from(text: Column, shadow: Column, record: Column, schema: T.StructT
 
 def top_level_keys(text: Column | str) -> Column:
     """Distinct top-level key names of the first JSON object, escapes resolved."""
-    return F.array_distinct(F.map_keys(F.from_json(_col(text), "map<string,string>")))
+    return F.array_distinct(F.map_keys(F.from_json(_col(text), "map<string,string>", _STRICT)))
+
+
+def _element_texts(text: str) -> Column:
+    """The texts of an array's elements; null for elements that are known not to be objects."""
+    texts = F.from_json(text, "array<string>", _STRICT)
+    kinds = F.transform(F.try_parse_json(F.col(text)).try_cast("array<variant>"), F.schema_of_variant)
+    return F.transform(texts, lambda e, i: F.when(F.coalesce(F.get(kinds, i).startswith("OBJECT"), kinds.isNull()), e))
 
 
 def json_documents(
@@ -197,9 +207,10 @@ def json_documents(
 
     Arrays of objects are read element by element with typed and all-text
     parses of the whole array, exactly as single objects are. An array that
-    mixes objects with other values is read as element texts instead; there a
-    string element that holds object text is read as that object, and a bare
-    NaN inside an object element comes back as the string "NaN".
+    mixes objects with other values is read as element texts instead, with the
+    kind of each element taken from a variant. Only where the array holds bare
+    NaN tokens, which variants don't accept, a string element that holds object
+    text is read as that object, and the NaN comes back as the string "NaN".
     """
     text = _col(text)
     kept = [F.col(k) for k in keep]
@@ -209,15 +220,15 @@ def json_documents(
     arrays = base.select(
         *kept,
         "_text",
-        F.when(bracket, F.from_json("_text", T.ArrayType(schema), _TS_FORMATS)).alias("_typed_arr"),
-        F.when(bracket, F.from_json("_text", T.ArrayType(plain))).alias("_shadow_arr"),
+        F.when(bracket, F.from_json("_text", T.ArrayType(schema), {**_STRICT, **_TS_FORMATS})).alias("_typed_arr"),
+        F.when(bracket, F.from_json("_text", T.ArrayType(plain), _STRICT)).alias("_shadow_arr"),
     )
     mixed = arrays.select(
         *kept,
         "_text",
         "_typed_arr",
         "_shadow_arr",
-        F.when(bracket & F.col("_typed_arr").isNull(), F.from_json("_text", "array<string>")).alias("_text_arr"),
+        F.when(bracket & F.col("_typed_arr").isNull(), _element_texts("_text")).alias("_text_arr"),
     )
     single = mixed.select(
         *kept,

@@ -75,6 +75,18 @@ def spelling_key(text: Column | str) -> Column:
     return F.pandas_udf(keys, "string")(_col(text))
 
 
+def plain_name(text: Column | str) -> Column:
+    """A name in composed Unicode form and lower case, with single spaces and none at its ends."""
+
+    # Defined here so that it travels to the Python workers by value.
+    def compose(names: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return names.map(lambda s: " ".join(unicodedata.normalize("NFC", s).lower().split()), na_action="ignore")
+
+    return F.pandas_udf(compose, "string")(_col(text))
+
+
 def format_message(payload: Column | str, prefix: str = CLIENT_PREFIX, strict: bool = False) -> Column:
     """The prefix followed by the decoded payload, as the console clients print it.
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a frame at least one partition per core of the cluster.
+    """Give a table that was just read at least one partition per core of the cluster.
 
     Parsing JSON or CSV and every optimiser step cost CPU per row, and a table
     stored as one small file (one Parquet row group) would be processed by one
-    task. Frames that already have a partition per core, as any large input
-    does, are returned unchanged, with no shuffle.
+    task. Tables in as many files as there are cores are returned unchanged, with
+    no shuffle. Use it on a plain scan only: counting the partitions of anything
+    behind a shuffle would run that shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from relayscore.operators.layout import spread
 from relayscore.operators.records import label_derive
 
 # Feature lists: the stream scorer uses all four numeric fields, the table model three.
@@ -84,11 +83,15 @@ def fit_classifier(
     """
     if label_source in inputs:
         warnings.warn(f"{label_source} is both the label and a feature", stacklevel=2)
-    labelled = spread(label_derive(df, label_source).select(*inputs, "label"))
-    if "maxBlockSizeInMB" not in params:
-        top = labelled.agg(F.max("label")).first()[0]
-        params["maxBlockSizeInMB"] = block_size_mb(int(top or 1) + 1, len(inputs))
-    return classifier(inputs, features, "label", invalid, **params).fit(labelled)
+    # The few training columns are parsed once for the largest label and all passes of the fit.
+    labelled = label_derive(df, label_source).select(*inputs, "label").persist()
+    try:
+        if "maxBlockSizeInMB" not in params:
+            top = labelled.agg(F.max("label")).first()[0]
+            params["maxBlockSizeInMB"] = block_size_mb(int(top or 1) + 1, len(inputs))
+        return classifier(inputs, features, "label", invalid, **params).fit(labelled)
+    finally:
+        labelled.unpersist()
 
 
 def block_size_mb(n_classes: int, n_features: int) -> float:
@@ -139,12 +142,8 @@ def features_column(model: PipelineModel) -> str:
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Append features, margins, class probabilities and the predicted class.
-
-    Scoring costs one margin per class per row, so a batch frame with fewer
-    partitions than cores is spread first; streams are scored as they come.
-    """
-    return model.transform(df if df.isStreaming else spread(df))
+    """Append features, margins, class probabilities and the predicted class."""
+    return model.transform(df)
 
 
 def predicted_probability(probability: str = "probability", prediction: str = "prediction") -> Column:

@@ -183,9 +183,9 @@ def csv_header_report(lines: DataFrame, expected: Sequence[str] = RECORD_FIELDS)
     return headers.select("file_name", "header", F.size(names).cast("int").alias("n_fields"), match.alias("matches"))
 
 
-def _bad_fields(fields: F.Column, n_fields: F.Column, schema: T.StructType) -> F.Column:
+def _bad_fields(fields: F.Column, schema: T.StructType) -> F.Column:
     """True for a wrong field count or a non-empty number field that is not plain."""
-    bad = n_fields != len(schema.fields)
+    bad = fields[csvf.WRONG_WIDTH].isNotNull()
     for i, f in enumerate(schema.fields):
         v = fields[f"c{i}"]
         if isinstance(f.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
@@ -205,9 +205,9 @@ def tag_csv_lines(lines: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> Dat
     """
     width = len(schema.fields)
     split = data_lines(lines, "UTF-8").select(
-        "file_name", "line_no", "text", csvf.split_line("text", width).alias("_f"), csvf.field_count("text").alias("_n")
+        "file_name", "line_no", "text", csvf.split_line("text", width).alias("_f")
     )
-    tagged = split.withColumn("_bad", _bad_fields(F.col("_f"), F.col("_n"), schema))
+    tagged = split.withColumn("_bad", _bad_fields(F.col("_f"), schema))
     good = ~F.col("_bad")
     return tagged.select(
         "file_name",

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from relayscore.functions import json as jsonf
 from relayscore.functions import payloads
-from relayscore.operators import models, quality, records
+from relayscore.operators import models, quality, records, totals
+from relayscore.operators.layout import spread
 from relayscore.plans import jobs
 from relayscore.schema import DEFAULT_GROUP_ID, DEFAULT_TOPIC, RECORD_FIELDS, RECORD_SCHEMA
 from relayscore.session import run_folder
@@ -26,7 +27,7 @@ TOPIC_LOG = "car_topic_log"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder}/{name}.parquet"))
 
 
 def topic_log(folder: str) -> topics.Topic:
@@ -38,6 +39,11 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return topics.read_topic(spark, topic_log(folder))
 
 
+def _stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The message log as a stream from its first message; one file, so its batches are spread over the cores."""
+    return topics.stream_topic(spark, topic_log(folder), "earliest", partitions=spark.sparkContext.defaultParallelism)
+
+
 def _no_null_features(df: DataFrame, features=models.TABLE_FEATURES) -> DataFrame:
     cond = F.lit(True)
     for f in features:
@@ -136,6 +142,16 @@ def make_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return quality.spelling_variants(records.parsed_records(_log(spark, folder)), "Make")
 
 
+def monthly_make_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations on the topic per year, month and make, replays and resends counted once."""
+    return totals.monthly_totals(_log(spark, folder), table(spark, folder, "send_receipts"))
+
+
+def make_market_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each make's yearly registrations, market share, rank and growth."""
+    return totals.market_share(table(spark, folder, "registrations"))
+
+
 # ---- CSV ---------------------------------------------------------------------
 
 
@@ -164,11 +180,9 @@ def csv_encoding_detect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_to_parquet_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the CSV records as a typed Parquet table; a rerun replaces it."""
+    """Land the CSV records as a typed Parquet table."""
     out = run_folder(spark, "csv_landing")
-    landed = csv_scan_typed(spark, folder)
-    for _ in range(2):
-        landed.write.mode("overwrite").parquet(f"{out}/registrations")
+    csv_scan_typed(spark, folder).write.parquet(f"{out}/registrations")
     return spark.read.parquet(f"{out}/registrations")
 
 
@@ -290,7 +304,7 @@ def collect_topic_for_group(spark: SparkSession, folder: str, group_id: str = DE
 def topic_stream_source(spark: SparkSession, folder: str) -> DataFrame:
     """Every envelope delivered by a stream subscribed from the first offset."""
     out = run_folder(spark, "topic_stream_source")
-    stream = topics.stream_topic(spark, topic_log(folder), "earliest")
+    stream = _stream(spark, folder)
     sinks.run_to_end(sinks.append_to_folder(stream, f"{out}/sink", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/sink")
 
@@ -305,23 +319,22 @@ def parse_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_sink_append(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed records shown per micro-batch in append mode; returns every emitted row."""
     out = run_folder(spark, "stream_sink_append")
-    stream = records.parsed_records(topics.stream_topic(spark, topic_log(folder)))
-    for query in sinks.console_append(stream, f"{out}/emitted", f"{out}/checkpoint"):
-        sinks.run_until_stopped(query)
-    return spark.read.parquet(f"{out}/emitted")
+    stream = records.parsed_records(_stream(spark, folder))
+    sinks.run_until_stopped(sinks.console_append(stream, f"{out}/emitted", f"{out}/checkpoint"))
+    return spark.read.parquet(f"{out}/emitted").select(*RECORD_FIELDS)
 
 
 def stream_row_count(spark: SparkSession, folder: str) -> DataFrame:
     """The running number of messages a stream has delivered."""
     out = run_folder(spark, "stream_row_count")
     name = "message_count_" + out.rsplit("-", 1)[-1]
-    stream = topics.stream_topic(spark, topic_log(folder))
+    stream = _stream(spark, folder)
     sinks.run_to_end(sinks.running_count(stream, name, f"{out}/checkpoint"))
     return spark.table(name)
 
 
 def _filtered_records(spark: SparkSession, folder: str) -> DataFrame:
-    return records.filter_predicate(records.parsed_records(topics.stream_topic(spark, topic_log(folder))))
+    return records.filter_predicate(records.parsed_records(_stream(spark, folder)))
 
 
 def filtered_stream_to_table_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,7 +440,7 @@ def stream_score(spark: SparkSession, folder: str) -> DataFrame:
     """The registrations model applied to every complete record of the topic stream."""
     out = run_folder(spark, "stream_score")
     _, model = _registrations_model(spark, folder)
-    stream = records.parsed_records(topics.stream_topic(spark, topic_log(folder)))
+    stream = records.parsed_records(_stream(spark, folder))
     complete = stream.where(F.col("Year").isNotNull() & F.col("Month").isNotNull() & F.col("Quantity").isNotNull())
     scored = models.score(model, complete).select(*RECORD_FIELDS, "prediction")
     sinks.run_to_end(sinks.append_to_folder(scored, f"{out}/sink", f"{out}/checkpoint"))
@@ -470,7 +483,7 @@ def score_stream_write_back(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship scores written as JSON messages to a second topic, read back and parsed."""
     out = run_folder(spark, "score_write_back")
     model = jobs.train_stream_model(_training_records(spark, folder))
-    scored = jobs.score_filtered(model, topics.stream_topic(spark, topic_log(folder)))
+    scored = jobs.score_filtered(model, _stream(spark, folder))
     target = topics.Topic.folder(f"{out}/topic", "registrations_scored")
     sinks.run_to_end(sinks.write_back(scored, target, f"{out}/checkpoint"))
     return jobs.topic_records(spark, target, jobs.SCORED_SCHEMA, strict_floats=False)

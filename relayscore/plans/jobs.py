@@ -23,7 +23,7 @@ from relayscore.operators.records import DEFAULT_PREDICATE, filter_predicate, la
 from relayscore.schema import DEFAULT_GROUP_ID, RECORD_FIELDS, RECORD_SCHEMA
 from relayscore.sources import commits as commit_log
 from relayscore.sources.csv_files import csv_json_values, csv_records
-from relayscore.sources.topics import Topic, json_messages, publish, read_topic, stream_topic
+from relayscore.sources.topics import Topic, end_offsets, json_messages, publish, read_topic, stream_topic
 from relayscore.streaming import sinks
 
 SCORED_COLUMNS = (*RECORD_FIELDS, "label", "prediction")
@@ -58,13 +58,13 @@ def train_score_filtered_stream(
 ) -> StreamingQuery:
     """Fit on the table, then append the scores of the filtered topic stream to ``sink``."""
     model = model or train_stream_model(training)
-    scored = score_filtered(model, stream_topic(spark, topic, starting), predicate)
+    scored = score_filtered(model, stream_topic(spark, topic, starting, position=f"{checkpoint}-start"), predicate)
     return sinks.append_to_folder(scored, sink, checkpoint, trigger=trigger)
 
 
 def parse_topic_stream(spark: SparkSession, topic: Topic, sink: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Append every message of the topic as a typed record to ``sink``."""
-    return sinks.append_to_folder(parsed_records(stream_topic(spark, topic)), sink, checkpoint, trigger=trigger)
+    return sinks.append_to_folder(parsed_records(stream_topic(spark, topic, "earliest")), sink, checkpoint, trigger=trigger)
 
 
 def train_save_score_table(
@@ -122,6 +122,16 @@ def collect_topic(spark: SparkSession, topic: Topic, table: str, checkpoint: str
     return sinks.append_to_folder(records, table, checkpoint, trigger=trigger)
 
 
+def follow_topic(spark: SparkSession, topic: Topic, table: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Land every message that arrives after the first start as a record with its partition and offset.
+
+    The first start is saved beside the checkpoint, so messages that arrive while
+    the job is stopped are landed by the next run.
+    """
+    stream = stream_topic(spark, topic, "latest", position=f"{checkpoint}-start")
+    return sinks.append_to_folder(parsed_records(stream, keep=("partition", "offset")), table, checkpoint, trigger=trigger)
+
+
 def collect_topic_for_group(
     spark: SparkSession,
     topic: Topic,
@@ -136,7 +146,9 @@ def collect_topic_for_group(
     commits are appended. Records are written before the commit, so a crash in
     between repeats rows rather than losing them.
     """
-    log = read_topic(spark, topic)
+    # The ends are fixed first: messages that arrive during the run belong to the next one.
+    ends = {r["partition"]: r["latest"] for r in end_offsets(read_topic(spark, topic)).collect()}
+    log = read_topic(spark, topic, ending=ends)
     commits = commit_log.read_commits(spark, [*commit_sources, commit_path])
     unread = commit_log.unread_messages(log, commits, group_id, topic.name)
     records = json_documents(unread, decode_utf8("value")).select(*RECORD_FIELDS)

@@ -7,15 +7,14 @@ read and write through the same functions. Kafka needs the connector on the
 classpath (``relayscore.session.KAFKA_PACKAGE``); folders work everywhere and
 are what file-drop ingestion and the tests use.
 
-Differences to keep in mind: a new Kafka stream starts at the latest offset by
-default while a folder stream reads what is already there (``starting`` makes
-both explicit); the file sink is exactly-once while the Kafka sink is
+A new stream starts behind the newest message unless ``starting`` says otherwise.
+A difference to keep in mind: the file sink is exactly-once while the Kafka sink is
 at-least-once. A folder topic takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +23,7 @@ from pyspark.sql.window import Window
 
 from relayscore.operators.layout import spread
 from relayscore.schema import DEFAULT_TOPIC, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from relayscore.session import scratch
 
 # monotonically_increasing_id() keeps the row's index within its task in the low 33 bits.
 _ROW_BITS = 33
@@ -108,16 +108,24 @@ def _bounded(offsets: Mapping[int, int], test) -> Column:
 def stream_topic(
     spark: SparkSession,
     topic: Topic,
-    starting: str = "earliest",
+    starting: str = "latest",
     max_per_trigger: int | None = None,
+    position: str | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to the topic as a stream of envelopes.
 
     ``starting`` is "earliest" or "latest" (only messages that arrive after the
     subscription). ``max_per_trigger`` bounds a micro-batch: offsets for Kafka,
-    files for a folder. Kafka splits topic partitions into one task per core;
-    a folder with fewer files than cores is spread over them per micro-batch,
-    which a folder of many files does not need.
+    files for a folder.
+
+    A restarted job must not take the newest message of that moment for its
+    start. Kafka's checkpoint sees to that; for a folder, name a ``position``
+    folder beside the checkpoint, where the first start is saved and found again.
+
+    Kafka splits topic partitions into one task per core. ``partitions`` deals
+    out each micro-batch of a folder to so many tasks, for topics that arrive in
+    fewer files than there are cores.
     """
     if topic.is_kafka:
         reader = spark.readStream.format("kafka").options(**_kafka_options(topic)).option("startingOffsets", starting)
@@ -131,30 +139,22 @@ def stream_topic(
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     df = reader.parquet(topic.path).select(*ENVELOPE_COLUMNS)
-    cores = spark.sparkContext.defaultParallelism
-    if _file_count(spark, topic) < cores:
-        df = df.repartition(cores)
     if starting == "latest":
-        ends = {r["partition"]: r["latest"] for r in end_offsets(read_topic(spark, topic)).collect()}
-        df = offset_range(df, starting=ends)
-    return df
-
+        df = offset_range(df, starting=_first_start(spark, topic, position))
+    return df.repartition(partitions) if partitions else df
 
-def _file_count(spark: SparkSession, topic: Topic) -> int:
-    """Files in a folder topic now; a folder that does not exist yet has none."""
-    try:
-        return len(read_topic_files(spark, topic))
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error):
-            return 0
-        raise
 
-
-def read_topic_files(spark: SparkSession, topic: Topic) -> list[str]:
-    reader = spark.read.schema(ENVELOPE_SCHEMA)
-    if topic.files:
-        reader = reader.option("pathGlobFilter", topic.files)
-    return reader.parquet(topic.path).inputFiles()
+def _first_start(spark: SparkSession, topic: Topic, position: str | None) -> dict[int, int]:
+    """The topic's end offsets when the subscription first started, one per partition."""
+    schema = "partition int, latest bigint"
+    if position and _readable(lambda: spark.read.schema(schema).parquet(position)):
+        return {r["partition"]: r["latest"] for r in spark.read.schema(schema).parquet(position).collect()}
+    ends = {}
+    if _folder_has_data(spark, topic):
+        ends = {r["partition"]: r["latest"] for r in end_offsets(read_topic(spark, topic)).collect()}
+    if position:
+        spark.createDataFrame(list(ends.items()), schema).coalesce(1).write.parquet(position)
+    return ends
 
 
 def end_offsets(log: DataFrame) -> DataFrame:
@@ -166,9 +166,9 @@ def end_offsets(log: DataFrame) -> DataFrame:
     )
 
 
-def _folder_has_data(spark: SparkSession, topic: Topic) -> bool:
+def _readable(table: Callable[[], DataFrame]) -> bool:
     try:
-        read_topic(spark, topic).limit(1).count()
+        table().limit(1).count()
     except Exception as error:
         if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
             return False
@@ -176,28 +176,32 @@ def _folder_has_data(spark: SparkSession, topic: Topic) -> bool:
     return True
 
 
+def _folder_has_data(spark: SparkSession, topic: Topic) -> bool:
+    return _readable(lambda: read_topic(spark, topic))
+
+
 def with_offsets(messages: DataFrame, topic: Topic, start: DataFrame | None = None) -> DataFrame:
     """Give messages a partition and gap-free offsets that continue ``start``.
 
+    ``messages`` is a stored table with ``_row``, the number that each row got
+    when it was stored. The table is read twice, to count and to write, and a
+    number that was computed anew could differ between the two.
     Keyless messages go to partition (task mod n), so a task's rows are one run
     of offsets and need no shuffle; keyed messages go to hash(key) mod n.
     Only per-task row counts are aggregated, and the table of offset bases that
     is joined back has at most (tasks x partitions) rows.
     """
     n = topic.partitions
-    rows = messages.withColumn("_row", F.monotonically_increasing_id())
-    rows = rows.withColumn("_task", F.shiftright(F.col("_row"), _ROW_BITS))
+    rows = messages.withColumn("_task", F.shiftright(F.col("_row"), _ROW_BITS))
     rows = rows.withColumn(
         "partition",
         F.when(F.col("key").isNull(), F.pmod(F.col("_task"), F.lit(n))).otherwise(F.pmod(F.hash("key"), F.lit(n))).cast("int"),
     )
-    keyed = Window.partitionBy("partition", "_task").orderBy("_row")
-    rows = rows.withColumn(
-        "_index",
-        F.when(F.col("key").isNull(), F.col("_row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))).otherwise(F.lit(None)),
-    )
-    if "key" in messages.columns and messages.where(F.col("key").isNotNull()).limit(1).count() > 0:
-        rows = rows.withColumn("_index", F.coalesce(F.col("_index"), F.row_number().over(keyed) - 1))
+    index = F.col("_row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    if not messages.where(F.col("key").isNotNull()).isEmpty():
+        # Keys send a task's rows to several partitions, so they are numbered in each.
+        index = F.row_number().over(Window.partitionBy("partition", "_task").orderBy("_row")) - 1
+    rows = rows.withColumn("_index", index)
     counts = rows.groupBy("partition", "_task").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     bases = counts.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0)))
@@ -219,16 +223,18 @@ def publish(messages: DataFrame, topic: Topic) -> None:
         return
     spark = messages.sparkSession
     start = end_offsets(read_topic(spark, topic)) if _folder_has_data(spark, topic) else None
-    envelope = with_offsets(messages, topic, start).select(
-        "key",
-        "value",
-        F.lit(topic.name).alias("topic"),
-        "partition",
-        "offset",
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    )
-    envelope.write.mode("append").parquet(topic.path)
+    with scratch(spark, "publish") as keep:
+        stored = keep(messages.withColumn("_row", F.monotonically_increasing_id()))
+        envelope = with_offsets(stored, topic, start).select(
+            "key",
+            "value",
+            F.lit(topic.name).alias("topic"),
+            "partition",
+            "offset",
+            F.current_timestamp().alias("timestamp"),
+            F.lit(0).alias("timestampType"),
+        )
+        envelope.write.mode("append").parquet(topic.path)
 
 
 def json_messages(df: DataFrame, value: Column, key: Column | None = None) -> DataFrame:

@@ -47,24 +47,24 @@ def for_each_batch(
 
 def console_append(
     stream: DataFrame, record: str, checkpoint: str, rows: int = 20, truncate: bool = True, trigger: str | None = None
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Show each micro-batch's new rows on the console, and keep every emitted row.
+) -> StreamingQuery:
+    """Keep every row of each micro-batch in ``record`` and show the first ``rows`` of them on the console.
 
-    Two queries read the same stream: Spark's console sink prints at most
-    ``rows`` rows per batch with long cells shortened (a preview on the driver),
-    and a file sink appends every row to ``record`` exactly once. Each keeps its
-    own checkpoint under ``checkpoint``.
+    The executors write their own rows, to a folder per batch; only the preview
+    is read back to the driver. A batch that is replayed after a crash finds its
+    finished folder and isn't written again, so every row is kept once.
     """
-    console = (
-        stream.writeStream.format("console")
-        .outputMode("append")
-        .option("numRows", str(rows))
-        .option("truncate", str(truncate).lower())
-        .option("checkpointLocation", f"{checkpoint}/console")
-    )
-    shown = _trigger(console, trigger).start()
-    kept = append_to_folder(stream, record, f"{checkpoint}/record", trigger=trigger)
-    return shown, kept
+
+    def emit(batch: DataFrame, epoch_id: int) -> None:
+        path = f"{record}/batch={epoch_id}"
+        spark = batch.sparkSession
+        finished = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        if not finished.getFileSystem(spark._jsc.hadoopConfiguration()).exists(finished):
+            batch.write.mode("append").parquet(path)
+        print(f"Batch: {epoch_id}")
+        spark.read.schema(batch.schema).parquet(path).show(rows, truncate)
+
+    return for_each_batch(stream, emit, checkpoint, trigger)
 
 
 def write_back(stream: DataFrame, topic: Topic, checkpoint: str, trigger: str | None = None) -> StreamingQuery:

@@ -28,7 +28,7 @@ def test_parse_stream_equals_batch_over_several_batches(spark, sf001, scratch):
     topic = Topic.folder(f"{scratch}/topic")
     for part in _split_log(spark, sf001, topic.path, 3):
         part.coalesce(1).write.mode("append").parquet(topic.path)
-    stream = parsed_records(stream_topic(spark, topic, max_per_trigger=1))
+    stream = parsed_records(stream_topic(spark, topic, "earliest", max_per_trigger=1))
     query = sinks.run_to_end(sinks.append_to_folder(stream, f"{scratch}/sink", f"{scratch}/ck"))
     assert len(query.recentProgress) >= 3
     got = Counter(ref.norm(tuple(r)) for r in spark.read.parquet(f"{scratch}/sink").collect())
@@ -65,7 +65,7 @@ def test_filtered_sink_holds_one_then_one_then_two_rows(spark, scratch):
         spark.createDataFrame(rows, T.StructType([f for f in _envelope().fields])).write.mode("append").parquet(topic.path)
 
     def run():
-        stream = filter_predicate(parsed_records(stream_topic(spark, topic), schema), "x > 1")
+        stream = filter_predicate(parsed_records(stream_topic(spark, topic, "earliest"), schema), "x > 1")
         sinks.run_to_end(sinks.append_to_folder(stream, f"{scratch}/sink", f"{scratch}/ck"))
         return spark.read.parquet(f"{scratch}/sink").count()
 
@@ -84,9 +84,9 @@ def _envelope():
 
 def test_write_back_to_folder_topic_offsets_and_restart(spark, sf0001, scratch):
     target = Topic.folder(f"{scratch}/out", "over_50")
-    stream = filter_predicate(parsed_records(stream_topic(spark, catalog.topic_log(sf0001))))
+    stream = filter_predicate(parsed_records(stream_topic(spark, catalog.topic_log(sf0001), "earliest")))
     sinks.run_to_end(sinks.write_back(stream, target, f"{scratch}/ck"))
-    sinks.run_to_end(sinks.write_back(filter_predicate(parsed_records(stream_topic(spark, catalog.topic_log(sf0001)))), target, f"{scratch}/ck"))
+    sinks.run_to_end(sinks.write_back(filter_predicate(parsed_records(stream_topic(spark, catalog.topic_log(sf0001), "earliest"))), target, f"{scratch}/ck"))
     out = read_topic(spark, target)
     assert out.columns == list(ENVELOPE_COLUMNS)
     back = jobs.topic_records(spark, target, catalog.RECORD_SCHEMA)
@@ -122,10 +122,10 @@ def test_running_count_covers_all_messages(spark, sf0001, scratch):
     topic = Topic.folder(f"{scratch}/topic")
     first, second = _split_log(spark, sf0001, topic.path, 2)
     first.write.mode("append").parquet(topic.path)
-    sinks.run_to_end(sinks.running_count(stream_topic(spark, topic), "count_first", f"{scratch}/ck"))
+    sinks.run_to_end(sinks.running_count(stream_topic(spark, topic, "earliest"), "count_first", f"{scratch}/ck"))
     n1 = spark.table("count_first").first()["n"]
     second.write.mode("append").parquet(topic.path)
-    sinks.run_to_end(sinks.running_count(stream_topic(spark, topic), "count_second", f"{scratch}/ck"))
+    sinks.run_to_end(sinks.running_count(stream_topic(spark, topic, "earliest"), "count_second", f"{scratch}/ck"))
     n2 = spark.table("count_second").first()["n"]
     assert n1 == first.count() and n2 == n1 + second.count()
 
@@ -149,7 +149,7 @@ def test_collect_for_group_advances_position(spark, sf001, scratch):
 def test_stream_score_equals_batch_scoring(spark, sf0001, scratch):
     regs = catalog.table(spark, sf0001, "registrations")
     model = models.fit_classifier(regs, models.TABLE_FEATURES, "Quantity", maxIter=10)
-    stream = parsed_records(stream_topic(spark, catalog.topic_log(sf0001), max_per_trigger=1))
+    stream = parsed_records(stream_topic(spark, catalog.topic_log(sf0001), "earliest", max_per_trigger=1))
     sinks.run_to_end(sinks.append_to_folder(models.score(model, stream).select(*RECORD_FIELDS, "prediction"), f"{scratch}/s", f"{scratch}/ck"))
     batch = models.score(model, parsed_records(catalog._log(spark, sf0001))).select(*RECORD_FIELDS, "prediction")
     assert Counter(ref.norm(tuple(r)) for r in spark.read.parquet(f"{scratch}/s").collect()) == Counter(ref.norm(tuple(r)) for r in batch.collect())
