@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -90,26 +88,6 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def scratch(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Within the block, write tables like ``written`` does; their folder is removed behind it.
-
-    What an operator returns must be written elsewhere before the block ends.
-    """
-    folder, numbers = run_folder(spark, label), count()
-
-    def keep(df: DataFrame) -> DataFrame:
-        path = f"{folder}/{next(numbers)}"
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
-    try:
-        yield keep
-    finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def tasks(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
