@@ -21,15 +21,25 @@ ASCII_LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 # Odd, so that it has an inverse among the 64-bit numbers.
 BASE = 0x9E3779B97F4A7C15
 
+# Rows that are Python objects at a time; Arrow batches may hold many more.
+SLICE_ROWS = 512
+
 Rows = Iterator[list[tuple]]
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of up to ``SLICE_ROWS``."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
 def map_rows(df: DataFrame, run: Callable[[Rows], Rows], schema: str) -> DataFrame:
-    """Turn each partition's rows, a list of tuples per Arrow batch, into rows of ``schema``."""
+    """Turn each partition's rows, a list of up to ``SLICE_ROWS`` tuples at a time, into rows of ``schema``."""
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in run(list(zip(*(c.to_pylist() for c in b.columns))) for b in batches):
+        for rows in run(list(zip(*(c.to_pylist() for c in b.columns))) for b in slices(batches)):
             if rows:
                 columns = [pa.array(c, type=f.type) for c, f in zip(zip(*rows), target)]
                 yield pa.RecordBatch.from_arrays(columns, schema=target)
@@ -45,7 +55,7 @@ def change_text(df: DataFrame, change: Callable, by: str) -> DataFrame:
     kept = [c for c in df.columns if c != by]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches):
             texts = [change(t, x) for t, x in zip(b["text"].to_pylist(), b[by].to_pylist())]
             changed = pa.array(texts, type=b.schema.field("text").type)
             yield pa.RecordBatch.from_arrays([changed if c == "text" else b[c] for c in kept], names=kept)

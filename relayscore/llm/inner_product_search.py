@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from relayscore.llm.frames import Rows, map_rows, tasks
 
-BLOCK_ROWS = 32_768
+BLOCK_ROWS = 8_192
 # The depth of the first look into the lists; each further look goes four times as deep.
 FIRST_DEPTH = 64
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relayscore.llm.frames import Rows, map_rows
+from relayscore.llm.frames import Rows, map_rows, slices
 
 # Expected number of texts per language to learn from; the rest of the labelled
 # texts would no longer change the n-gram frequencies noticeably.
@@ -144,7 +144,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [model.predict(text)[0] for text in batch["text"].to_pylist()]
             lang = pa.array([known or new for known, new in zip(batch["lang"].to_pylist(), found)], type=batch["lang"].type)
             columns = [lang if name == "lang" else batch[name] for name in batch.schema.names]

@@ -16,14 +16,17 @@ the cuts need the search, and the text between them is encoded as it is.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relayscore.llm.frames import Rows, map_rows, written
+from relayscore.llm.frames import Rows, map_rows, slices, written
 
 CHUNK_CHARS = 32_768
 SPACE = "▁"  # stands for a space inside pieces
@@ -47,10 +50,14 @@ class Codec:
         self.ids = {p: i for i, p in enumerate(pieces) if not special[i]}
         self.longest = max(map(len, self.ids), default=1)
         self.splits_words = not any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids)
-        self.bytes = [
+        written = [
             bytes([int(p[3:5], 16)]) if self.plain.is_byte(i) else b"" if special[i] else p.replace(SPACE, " ").encode()
             for i, p in enumerate(pieces)
         ]
+        # The bytes of all pieces in one row, to look up many ids at once.
+        self.letters = np.frombuffer(b"".join(written), dtype=np.uint8)
+        self.lengths = np.array([len(w) for w in written])
+        self.starts = self.lengths.cumsum() - self.lengths
         self.fit = lru_cache(1 << 18)(self._fit)
 
     def piece_ids(self, piece: str) -> list[int]:
@@ -131,9 +138,11 @@ class Codec:
         head = back(self.paths(text, before, begin, first), begin, first)
         return head + self.plain.encode(text[first:final]) + back(self.paths(text, final, final, end), final, end)
 
-    def decode(self, ids: list[int], first: bool = True) -> str:
+    def decode(self, ids: np.ndarray, first: bool = True) -> str:
         """The text of a chunk's ids, without the space that stands before every document."""
-        text = b"".join([self.bytes[i] for i in ids]).decode("utf-8", "replace")
+        lengths = self.lengths[ids]
+        within = np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)
+        text = self.letters[np.repeat(self.starts[ids], lengths) + within].tobytes().decode("utf-8", "replace")
         return text[1:] if first and text.startswith(" ") else text
 
 
@@ -165,7 +174,7 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
             for doc_id, text in batch:
                 text = codec.normaliser.normalize(text) if text else ""
                 if len(text) <= chunk_chars:
-                    rows.append((doc_id, 0, 0, None, 0, 0, None, codec.plain.encode(text)))
+                    rows.append((doc_id, 0, 0, None, 0, 0, None, np.array(codec.plain.encode(text), dtype=np.int32)))
                     continue
                 key = xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1
                 for n, at in enumerate(range(0, len(text), chunk_chars)):
@@ -207,9 +216,13 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` (doc_id, chunk, ids) with the text of each chunk; a document is its chunks' texts in order."""
 
-    def run(batches: Rows) -> Rows:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = Codec(model)
-        for batch in batches:
-            yield [(doc_id, chunk, ids, codec.decode(ids or [], chunk == 0)) for doc_id, chunk, ids in batch]
-
-    return map_rows(encoded.select("doc_id", "chunk", "ids"), run, "doc_id long, chunk int, ids array<int>, text string")
+        for batch in slices(batches):
+            ids = batch["ids"].flatten().to_numpy()
+            ends = np.cumsum(batch["ids"].value_lengths().fill_null(0).to_numpy())
+            chunks = zip([0, *ends], ends, batch["chunk"].to_pylist())
+            texts = pa.array([codec.decode(ids[a:b], chunk == 0) for a, b, chunk in chunks], type=pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=["doc_id", "chunk", "ids", "text"])
+
+    return encoded.select("doc_id", "chunk", "ids").mapInArrow(run, "doc_id long, chunk int, ids array<int>, text string")

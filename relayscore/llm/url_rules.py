@@ -83,7 +83,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         {"key": host_key(F.col("host")), "salt": F.xxhash64("page_id", "path")}
     )
     n = tasks(spark)
-    sample = urls.select("key", "salt").orderBy("salt", "key").limit(n * SAMPLED_PER_RANGE).collect()
+    sample = urls.select("key", "salt").orderBy(F.xxhash64("salt"), "key").limit(n * SAMPLED_PER_RANGE).collect()
     limits = sorted((r["key"], r["salt"]) for r in sample)[SAMPLED_PER_RANGE::SAMPLED_PER_RANGE]
 
     def place_urls(batches: Rows) -> Rows:
