@@ -58,7 +58,7 @@ class Codec:
         self.letters = np.frombuffer(b"".join(written), dtype=np.uint8)
         self.lengths = np.array([len(w) for w in written])
         self.starts = self.lengths.cumsum() - self.lengths
-        self.fit = lru_cache(1 << 18)(self._fit)
+        self.fit = lru_cache(1 << 14)(self._fit)
 
     def piece_ids(self, piece: str) -> list[int]:
         """One id, or the ids of the bytes of an unknown character."""
