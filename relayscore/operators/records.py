@@ -66,3 +66,15 @@ def table_replay(df: DataFrame, passes: int = 3, pass_column: str | None = None)
     if pass_column:
         return replayed.withColumnRenamed("_pass", pass_column)
     return replayed.drop("_pass")
+
+
+def missing_records(sent: DataFrame, received: DataFrame) -> DataFrame:
+    """Records that ``received`` holds fewer times than ``sent``, with both counts (``n_csv`` and ``n_topic``).
+
+    All columns of ``sent`` must be equal, null equal to null. Both sides are
+    counted in one aggregation, so a frequent record is summed before it moves.
+    """
+    columns = sent.columns
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    both = sent.select(*columns, one.alias("c"), none.alias("t")).union(received.select(*columns, none, one))
+    return both.groupBy(*columns).agg(F.sum("c").alias("n_csv"), F.sum("t").alias("n_topic")).where("n_csv > n_topic")

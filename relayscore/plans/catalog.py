@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from relayscore.functions import json as jsonf
 from relayscore.functions import payloads
-from relayscore.operators import models, quality, records, totals
+from relayscore.operators import drift, models, quality, records, totals
 from relayscore.operators.layout import spread
 from relayscore.plans import jobs
 from relayscore.schema import DEFAULT_GROUP_ID, DEFAULT_TOPIC, RECORD_FIELDS, RECORD_SCHEMA
@@ -152,6 +152,22 @@ def make_market_share(spark: SparkSession, folder: str) -> DataFrame:
     return totals.market_share(table(spark, folder, "registrations"))
 
 
+def reconcile_csv_with_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV records that the topic lacks or holds fewer times than the files."""
+    sent = csv_scan_typed(spark, folder, "ISO-8859-1")
+    # The producer sends the text NA as a null.
+    sent = sent.withColumns({c: F.nullif(F.col(c), F.lit("NA")) for c in ("Make", "Model")})
+    return records.missing_records(sent, json_documents(spark, folder).select(*RECORD_FIELDS))
+
+
+def training_stream_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model feature on the topic has moved from the CSV records that the model is fitted on."""
+    counts = drift.value_counts(_training_records(spark, folder), json_parse(spark, folder), models.STREAM_FEATURES)
+    path = run_folder(spark, "training_stream_drift")
+    counts.write.parquet(path)
+    return drift.feature_drift(spark.read.parquet(path))
+
+
 # ---- CSV ---------------------------------------------------------------------
 
 
@@ -361,6 +377,21 @@ def collect_topic_to_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/table")
 
 
+def hourly_topic_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, records and registered vehicles per hour, kept by a stream."""
+    out = run_folder(spark, "hourly_totals")
+    sinks.run_to_end(jobs.hourly_totals(_stream(spark, folder), f"{out}/table", f"{out}/checkpoint"))
+    return sinks.newest_version(spark, f"{out}/table")
+
+
+def upsert_topic_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest figures of each year, month, make and model, kept by a stream; a restart changes nothing."""
+    out = run_folder(spark, "upsert_topic")
+    for _ in range(2):
+        sinks.run_to_end(jobs.upsert_records(_stream(spark, folder), f"{out}/table", f"{out}/checkpoint"))
+    return sinks.newest_version(spark, f"{out}/table").select(*RECORD_FIELDS, "updated_at")
+
+
 # ---- models ------------------------------------------------------------------
 
 
@@ -436,6 +467,11 @@ def score_csv_with_saved_model(spark: SparkSession, folder: str, model_path: str
     return jobs.score_csv_with_saved_model(spark, _lines(spark, folder), model_path, f"{out}/scored")
 
 
+def evaluate_held_out_year(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
+    """The classifier without its label among the features, tested on the years it wasn't fitted on."""
+    return jobs.evaluate_held_out_year(spark, table(spark, folder, "registrations"), run_folder(spark, "held_out_year"), year)
+
+
 def stream_score(spark: SparkSession, folder: str) -> DataFrame:
     """The registrations model applied to every complete record of the topic stream."""
     out = run_folder(spark, "stream_score")

@@ -157,6 +157,57 @@ def collect_topic_for_group(
     return spark.read.parquet(table)
 
 
+def hourly_totals(stream: DataFrame, table: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep messages, records and registered vehicles per UTC hour of the messages' timestamps in ``table``.
+
+    There is no watermark: a message counts in its own hour however late it is
+    read, and the state has one row per hour. Messages without records (null,
+    empty or ``[]``) count as messages, which is why the two are counted apart.
+    """
+    none = F.lit(0).cast("long")
+    messages = stream.select("timestamp", F.lit(1).cast("long").alias("m"), none.alias("r"), F.lit(None).cast("int").alias("Quantity"))
+    records = json_documents(stream, decode_utf8("value"), keep=("timestamp",)).select("timestamp", none, F.lit(1).cast("long"), "Quantity")
+    totals = messages.union(records).groupBy(F.window("timestamp", "1 hour")).agg(
+        F.sum("m").alias("n_messages"), F.sum("r").alias("n_records"), F.sum("Quantity").alias("quantity")
+    )
+    return sinks.replace_table(totals.select(F.col("window.start").alias("hour_start"), "n_messages", "n_records", "quantity"), table, checkpoint, trigger)
+
+
+def upsert_records(stream: DataFrame, table: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep the newest Quantity and Pct of each year, month, make and model in ``table``.
+
+    The newest record is that of the latest message timestamp, then of the
+    largest partition, offset and place in the message, so the order in which
+    messages are read doesn't matter. Records that lack a part of the key are
+    left out.
+    """
+    key = ["Year", "Month", "Make", "Model"]
+    place = ["timestamp", "partition", "offset", "item"]
+    records = json_documents(stream, decode_utf8("value"), keep=("timestamp", "partition", "offset")).dropna(subset=key)
+    figures = F.struct("Quantity", "Pct", F.col("timestamp").alias("updated_at"))
+    newest = records.groupBy(*key).agg(F.max_by(figures, F.struct(*place)).alias("newest"))
+    return sinks.replace_table(newest.select(*key, "newest.*"), table, checkpoint, trigger)
+
+
+def evaluate_held_out_year(spark: SparkSession, table: DataFrame, output: str, year: int = 2025) -> DataFrame:
+    """Fit on the years before ``year`` and score the others, without the label among the features.
+
+    Every scored row carries ``mean_error``, the mean distance of predictions
+    from Quantity, and ``guess_error``, the same when the median of the training
+    rows is the prediction. Rows with a null or NaN among Year, Month, Quantity
+    and Pct take no part. Scored rows are written to ``output`` once.
+    """
+    complete = table.dropna(subset=["Year", "Month", "Quantity", "Pct"])
+    training = complete.where(F.col("Year") < year)
+    model = models.fit_classifier(training, ("Year", "Month", "Pct"), "Quantity")
+    models.score(model, complete.where(F.col("Year") >= year)).select(*RECORD_FIELDS, "prediction").write.parquet(output)
+    scored = spark.read.parquet(output)
+    middle = training.agg(F.median("Quantity")).first()[0]
+    errors = [F.avg(F.abs(guess - F.col("Quantity"))) for guess in (F.col("prediction"), F.lit(middle))]
+    mean_error, guess_error = (scored.select(e).scalar() for e in errors)
+    return scored.withColumn("mean_error", mean_error).withColumn("guess_error", guess_error)
+
+
 def export_result(spark: SparkSession, result: DataFrame, path: str, fmt: str = "parquet", preview: int = 0) -> DataFrame:
     """Write every row of ``result``, untruncated, to a new folder and return it read back.
 

@@ -11,9 +11,10 @@ again, while a clean stop and restart writes nothing twice.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from relayscore.functions.json import frame_to_json
@@ -106,6 +107,31 @@ def running_count(stream: DataFrame, name: str, checkpoint: str, trigger: str |
     return _trigger(writer, trigger).start()
 
 
+def replace_table(aggregate: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep the current result of a streaming aggregate as a table under ``path``.
+
+    The state behind the aggregate is in the checkpoint, so a restart continues
+    it. Every micro-batch that brings messages writes the whole result as a new
+    version in a folder of its own: readers never see half a table, and a batch
+    that is replayed after a crash writes the same rows again beside it. Read it
+    with ``newest_version``.
+    """
+
+    def save(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.parquet(f"{path}/{epoch_id:012d}-{uuid.uuid4().hex[:8]}")
+
+    return for_each_batch(aggregate, save, checkpoint, trigger, output_mode="complete")
+
+
+def newest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The last version that ``replace_table`` finished under ``path``."""
+    finished = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = finished.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(finished)
+    if not found:
+        raise FileNotFoundError(f"no finished version under {path}")
+    return spark.read.parquet(max(f.getPath().getParent().toString() for f in found))
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for a bounded query to stop by itself; re-raise its failure."""
     query.awaitTermination()
