@@ -11,7 +11,6 @@ language over a bounded sample of labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
@@ -27,7 +26,6 @@ from relayscore.llm.frames import Rows, map_rows, slices
 # texts would no longer change the n-gram frequencies noticeably.
 SAMPLE_PER_LANGUAGE = 3_000
 BUCKETS = 1 << 14
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 # Scores below this are close calls between two languages.
 AMBIGUOUS_BELOW = 0.6
@@ -68,7 +66,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The nearest language and its share (0 to 1) of the decoded likelihood."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         counts = ngram_counts(text)
         margins = counts @ self.weights / max(1.0, np.sqrt(counts.sum()))
