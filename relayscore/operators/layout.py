@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+# Session setting: the number of tasks that the named queries deal each table out to.
+PARTITIONS = "spark.relayscore.partitions"
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a table that was just read at least one partition per core of the cluster.
 
-    Parsing JSON or CSV and every optimiser step cost CPU per row, and a table
-    stored as one small file (one Parquet row group) would be processed by one
-    task. Tables in as many files as there are cores are returned unchanged, with
-    no shuffle. Use it on a plain scan only: counting the partitions of anything
-    behind a shuffle would run that shuffle.
+def dealt(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The rows dealt out to ``partitions`` tasks, or as they are stored when None.
+
+    A table in one small file is read by one task, although parsing JSON or CSV
+    costs CPU per row. Large tables come in many files and need no such shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(partitions) if partitions else df
+
+
+def session_partitions(spark: SparkSession) -> int | None:
+    """The setting ``spark.relayscore.partitions``, or None where it is unset."""
+    value = spark.conf.get(PARTITIONS, None)
+    return int(value) if value else None

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from relayscore.operators.layout import dealt
 from relayscore.operators.records import label_derive
 
 # Feature lists: the stream scorer uses all four numeric fields, the table model three.
@@ -73,10 +74,14 @@ def fit_classifier(
     label_source: str = "Quantity",
     features: str = "features",
     invalid: str = "skip",
+    partitions: int | None = None,
     **params,
 ) -> PipelineModel:
     """Fit the classifier of ``label_source`` on ``inputs``.
 
+    The training columns are dealt out to ``partitions`` tasks, by default one
+    per core: one shuffle of a few numbers per row against many passes over them.
+
     With ``invalid="skip"`` rows with a null or NaN feature are left out of the
     fit; "error" fails on them instead. A negative, null or fractional label
     makes the fit fail.
@@ -84,7 +89,8 @@ def fit_classifier(
     if label_source in inputs:
         warnings.warn(f"{label_source} is both the label and a feature", stacklevel=2)
     # The few training columns are parsed once for the largest label and all passes of the fit.
-    labelled = label_derive(df, label_source).select(*inputs, "label").persist()
+    labelled = label_derive(df, label_source).select(*inputs, "label")
+    labelled = dealt(labelled, partitions or df.sparkSession.sparkContext.defaultParallelism).persist()
     try:
         if "maxBlockSizeInMB" not in params:
             top = labelled.agg(F.max("label")).first()[0]

@@ -5,6 +5,8 @@ Each function takes a session and the folder that holds the tables
 ``consumer_commits``, ``events``, one Parquet file each) and returns a frame.
 Queries that write (topics, sinks, models, checkpoints) do so in a new folder
 under the session's checkpoint directory and return what they wrote, read back.
+Tables are read as they are stored; the setting ``spark.relayscore.partitions``
+deals each out to so many tasks, for tables in fewer files than there are cores.
 """
 
 from __future__ import annotations
@@ -15,10 +17,10 @@ from pyspark.sql import functions as F
 from relayscore.functions import json as jsonf
 from relayscore.functions import payloads
 from relayscore.operators import drift, models, quality, records, totals
-from relayscore.operators.layout import spread
+from relayscore.operators.layout import dealt, session_partitions
 from relayscore.plans import jobs
 from relayscore.schema import DEFAULT_GROUP_ID, DEFAULT_TOPIC, RECORD_FIELDS, RECORD_SCHEMA
-from relayscore.session import run_folder
+from relayscore.session import newest_version, run_folder
 from relayscore.sources import commits as commit_log
 from relayscore.sources import csv_files, topics
 from relayscore.streaming import sinks
@@ -27,7 +29,7 @@ TOPIC_LOG = "car_topic_log"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{folder}/{name}.parquet"))
+    return dealt(spark.read.parquet(f"{folder}/{name}.parquet"), session_partitions(spark))
 
 
 def topic_log(folder: str) -> topics.Topic:
@@ -36,12 +38,12 @@ def topic_log(folder: str) -> topics.Topic:
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return topics.read_topic(spark, topic_log(folder))
+    return topics.read_topic(spark, topic_log(folder), partitions=session_partitions(spark))
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The message log as a stream from its first message; one file, so its batches are spread over the cores."""
-    return topics.stream_topic(spark, topic_log(folder), "earliest", partitions=spark.sparkContext.defaultParallelism)
+    """The message log as a stream from its first message."""
+    return topics.stream_topic(spark, topic_log(folder), "earliest", partitions=session_partitions(spark))
 
 
 def _no_null_features(df: DataFrame, features=models.TABLE_FEATURES) -> DataFrame:
@@ -253,7 +255,7 @@ def topic_backlog_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_offset_range_scan(spark: SparkSession, folder: str, starting=None, ending=None) -> DataFrame:
     """Messages between per-partition start (inclusive) and end (exclusive) offsets."""
-    return topics.read_topic(spark, topic_log(folder), starting, ending)
+    return topics.read_topic(spark, topic_log(folder), starting, ending, session_partitions(spark))
 
 
 def topic_end_offsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,7 +383,7 @@ def hourly_topic_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, records and registered vehicles per hour, kept by a stream."""
     out = run_folder(spark, "hourly_totals")
     sinks.run_to_end(jobs.hourly_totals(_stream(spark, folder), f"{out}/table", f"{out}/checkpoint"))
-    return sinks.newest_version(spark, f"{out}/table")
+    return newest_version(spark, f"{out}/table")
 
 
 def upsert_topic_to_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,7 +391,7 @@ def upsert_topic_to_table(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "upsert_topic")
     for _ in range(2):
         sinks.run_to_end(jobs.upsert_records(_stream(spark, folder), f"{out}/table", f"{out}/checkpoint"))
-    return sinks.newest_version(spark, f"{out}/table").select(*RECORD_FIELDS, "updated_at")
+    return newest_version(spark, f"{out}/table").select(*RECORD_FIELDS, "updated_at")
 
 
 # ---- models ------------------------------------------------------------------

@@ -62,6 +62,13 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/relayscore/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def newest_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The finished table under ``path`` whose folder name sorts last, or None without any."""
+    finished = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    found = finished.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(finished)
+    return spark.read.parquet(max(f.getPath().getParent().toString() for f in found)) if found else None
+
+
 @contextmanager
 def scratch(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Within the block, write tables to the shared folder and read them back; they are removed behind it.

@@ -14,6 +14,8 @@ at-least-once. A folder topic takes one writer at a time.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -21,28 +23,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from relayscore.operators.layout import spread
+from relayscore.operators.layout import dealt
 from relayscore.schema import DEFAULT_TOPIC, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
-from relayscore.session import scratch
+from relayscore.session import newest_version, scratch
 
 # monotonically_increasing_id() keeps the row's index within its task in the low 33 bits.
 _ROW_BITS = 33
+# The folder inside a folder topic that keeps the next offsets; Spark's readers skip names with an underscore.
+NOTES = "_next_offsets"
 
 
 @dataclass(frozen=True)
 class Topic:
-    """Where a topic lives: Kafka servers, or a folder of envelope Parquet files."""
+    """Where a topic lives: Kafka servers, or a folder of envelope Parquet files.
+
+    ``partitions`` is the topic's number of partitions; for Kafka it may stay open.
+    """
 
     name: str = DEFAULT_TOPIC
     path: str | None = None
     files: str | None = None
     servers: str | None = None
-    partitions: int = 3
+    partitions: int | None = 3
     options: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def kafka(cls, servers: str, name: str = DEFAULT_TOPIC, **options: str) -> Topic:
-        return cls(name=name, servers=servers, options=options)
+    def kafka(cls, servers: str, name: str = DEFAULT_TOPIC, partitions: int | None = None, **options: str) -> Topic:
+        """A Kafka topic; with its number of ``partitions``, bounded reads fetch only the offsets they want."""
+        return cls(name=name, servers=servers, partitions=partitions, options=options)
 
     @classmethod
     def folder(cls, path: str, name: str = DEFAULT_TOPIC, files: str | None = None, partitions: int = 3) -> Topic:
@@ -58,30 +66,43 @@ def _kafka_options(topic: Topic) -> dict[str, str]:
     return {"kafka.bootstrap.servers": topic.servers, "subscribe": topic.name, **topic.options}
 
 
+def kafka_offsets(topic: Topic, offsets: Mapping[int, int] | None, otherwise: str) -> str:
+    """Kafka's text for a start or an end; ``otherwise`` is "earliest" or "latest".
+
+    Kafka wants every partition named, so single offsets are used only when the
+    topic states how many it has.
+    """
+    if not offsets or topic.partitions is None:
+        return otherwise
+    open_end = {"earliest": -2, "latest": -1}[otherwise]
+    return json.dumps({topic.name: {str(p): int(offsets.get(p, open_end)) for p in range(topic.partitions)}})
+
+
 def read_topic(
     spark: SparkSession,
     topic: Topic,
     starting: Mapping[int, int] | None = None,
     ending: Mapping[int, int] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The topic as a bounded table, from the earliest offsets to the ends seen at start.
 
     ``starting`` (inclusive) and ``ending`` (exclusive) map partitions to offsets;
     partitions not named keep the earliest and the end. Kafka splits its
-    partitions into one task per core; a folder stored as fewer files than
-    cores is spread over them.
+    partitions into one task per core. ``partitions`` deals out a folder's
+    messages to so many tasks, for topics in fewer files than there are cores.
     """
     if topic.is_kafka:
         reader = spark.read.format("kafka").options(**_kafka_options(topic))
-        reader = reader.option("startingOffsets", "earliest").option("endingOffsets", "latest")
+        reader = reader.option("startingOffsets", kafka_offsets(topic, starting, "earliest"))
+        reader = reader.option("endingOffsets", kafka_offsets(topic, ending, "latest"))
         reader = reader.option("minPartitions", str(spark.sparkContext.defaultParallelism))
-        df = reader.load().select(*ENVELOPE_COLUMNS)
-    else:
-        reader = spark.read.schema(ENVELOPE_SCHEMA)
-        if topic.files:
-            reader = reader.option("pathGlobFilter", topic.files)
-        df = spread(reader.parquet(topic.path).select(*ENVELOPE_COLUMNS))
-    return offset_range(df, starting, ending)
+        return offset_range(reader.load().select(*ENVELOPE_COLUMNS), starting, ending)
+    reader = spark.read.schema(ENVELOPE_SCHEMA)
+    if topic.files:
+        reader = reader.option("pathGlobFilter", topic.files)
+    df = reader.parquet(topic.path).select(*ENVELOPE_COLUMNS)
+    return dealt(offset_range(df, starting, ending), partitions)
 
 
 def offset_range(df: DataFrame, starting: Mapping[int, int] | None = None, ending: Mapping[int, int] | None = None) -> DataFrame:
@@ -141,7 +162,7 @@ def stream_topic(
     df = reader.parquet(topic.path).select(*ENVELOPE_COLUMNS)
     if starting == "latest":
         df = offset_range(df, starting=_first_start(spark, topic, position))
-    return df.repartition(partitions) if partitions else df
+    return dealt(df, partitions)
 
 
 def _first_start(spark: SparkSession, topic: Topic, position: str | None) -> dict[int, int]:
@@ -222,7 +243,7 @@ def publish(messages: DataFrame, topic: Topic) -> None:
         messages.write.format("kafka").options(**options).option("topic", topic.name).save()
         return
     spark = messages.sparkSession
-    start = end_offsets(read_topic(spark, topic)) if _folder_has_data(spark, topic) else None
+    start = next_offsets(spark, topic) if _folder_has_data(spark, topic) else None
     with scratch(spark, "publish") as keep:
         stored = keep(messages.withColumn("_row", F.monotonically_increasing_id()))
         envelope = with_offsets(stored, topic, start).select(
@@ -235,6 +256,31 @@ def publish(messages: DataFrame, topic: Topic) -> None:
             F.lit(0).alias("timestampType"),
         )
         envelope.write.mode("append").parquet(topic.path)
+    _note_offsets(next_offsets(spark, topic), topic)
+
+
+def next_offsets(spark: SparkSession, topic: Topic) -> DataFrame:
+    """(partition, latest) of a folder topic: the offset that its next message gets.
+
+    Every publish notes them beside the messages. The note is a lower bound: a
+    publish that was cut short, or files that something else dropped into the
+    folder, may lie beyond it. So the offsets from the note on are looked up, and
+    the Parquet statistics keep that scan away from the messages before it.
+    """
+    notes = newest_version(spark, f"{topic.path}/{NOTES}/{topic.name}")
+    if notes is None:
+        return end_offsets(read_topic(spark, topic)).select("partition", "latest")
+    noted = {r["partition"]: r["latest"] for r in notes.collect()}
+    later = end_offsets(read_topic(spark, topic, starting=noted)).select("partition", "latest")
+    return notes.union(later).groupBy("partition").agg(F.max("latest").alias("latest"))
+
+
+def _note_offsets(offsets: DataFrame, topic: Topic) -> None:
+    """Note the next offsets, one row per topic partition, under a name that sorts behind the earlier notes."""
+    rows = offsets.collect()
+    version = f"{sum(r['latest'] for r in rows):020d}-{uuid.uuid4().hex[:8]}"
+    stored = offsets.sparkSession.createDataFrame(rows, "partition int, latest bigint").coalesce(1)
+    stored.write.parquet(f"{topic.path}/{NOTES}/{topic.name}/{version}")
 
 
 def json_messages(df: DataFrame, value: Column, key: Column | None = None) -> DataFrame:

@@ -114,7 +114,7 @@ def replace_table(aggregate: DataFrame, path: str, checkpoint: str, trigger: str
     it. Every micro-batch that brings messages writes the whole result as a new
     version in a folder of its own: readers never see half a table, and a batch
     that is replayed after a crash writes the same rows again beside it. Read it
-    with ``newest_version``.
+    with ``relayscore.session.newest_version``.
     """
 
     def save(batch: DataFrame, epoch_id: int) -> None:
@@ -123,15 +123,6 @@ def replace_table(aggregate: DataFrame, path: str, checkpoint: str, trigger: str
     return for_each_batch(aggregate, save, checkpoint, trigger, output_mode="complete")
 
 
-def newest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The last version that ``replace_table`` finished under ``path``."""
-    finished = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
-    found = finished.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(finished)
-    if not found:
-        raise FileNotFoundError(f"no finished version under {path}")
-    return spark.read.parquet(max(f.getPath().getParent().toString() for f in found))
-
-
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for a bounded query to stop by itself; re-raise its failure."""
     query.awaitTermination()

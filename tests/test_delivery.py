@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from relayscore.functions.json import json_documents, parse_record
 from relayscore.operators import quality, totals
+from relayscore.operators.layout import dealt
 from relayscore.plans import catalog, jobs
 from relayscore.schema import CSV_LINE_SCHEMA
 from relayscore.sources.csv_files import csv_json_values, csv_records
-from relayscore.sources.topics import Topic, publish, read_topic, stream_topic
+from relayscore.sources.topics import Topic, kafka_offsets, next_offsets, publish, read_topic, stream_topic
 from relayscore.streaming import sinks
 
 
@@ -136,3 +137,40 @@ def test_monthly_totals_count_each_source_once(spark):
     log = spark.createDataFrame([(0, 0, value("a", 1)), (0, 1, value("a", 1)), (1, 0, value("A ", 1)), (1, 1, value("a", 5)), (1, 2, None)], "partition int, offset long, value binary")
     receipts = spark.createDataFrame([(7, 1, 0, 0), (7, 1, 0, 0), (7, 2, 0, 1), (8, 1, 1, 0)], "source_id long, pass int, partition int, offset long")
     assert Counter(map(tuple, totals.monthly_totals(log, receipts).collect())) == Counter([(2020, 1, "a", 3, 7)])
+
+
+def test_next_offsets_continue_from_the_note_and_survive_its_loss(spark, scratch):
+    topic = Topic.folder(f"{scratch}/topic")
+    rows = spark.range(100).select(F.lit(b"{}").alias("value"))
+    publish(rows, topic)
+    noted = {r["partition"]: r["latest"] for r in next_offsets(spark, topic).collect()}
+    assert sum(noted.values()) == 100
+    # A publish that wrote its messages but no note: the next one must find them.
+    late = read_topic(spark, topic).withColumn("offset", F.col("offset") + sum(noted.values()))
+    late.where(F.col("partition") == min(noted)).write.mode("append").parquet(topic.path)
+    after = {r["partition"]: r["latest"] for r in next_offsets(spark, topic).collect()}
+    assert after[min(noted)] == sum(noted.values()) + noted[min(noted)]
+    publish(rows, topic)
+    stored = read_topic(spark, topic)
+    assert stored.select("partition", "offset").distinct().count() == stored.count()
+
+
+def test_later_publishes_skip_earlier_messages(spark, scratch):
+    topic = Topic.folder(f"{scratch}/topic")
+    publish(spark.range(50).select(F.lit(b"{}").alias("value")), topic)
+    plan = next_offsets(spark, topic)._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(offset" in plan
+
+
+def test_building_a_query_runs_no_job(spark, sf0001):
+    spark.sparkContext.setJobGroup("building", "no job may start")
+    grouped = catalog.topic_end_offsets(spark, sf0001)
+    dealt(grouped.join(catalog.json_parse(spark, sf0001), "partition"), 4)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+
+
+def test_saved_positions_reach_kafka_when_its_partitions_are_known():
+    known, unknown = Topic.kafka("broker:1", "t", partitions=3), Topic.kafka("broker:1", "t")
+    assert json.loads(kafka_offsets(known, {1: 7}, "earliest")) == {"t": {"0": -2, "1": 7, "2": -2}}
+    assert json.loads(kafka_offsets(known, {0: 4}, "latest")) == {"t": {"0": 4, "1": -1, "2": -1}}
+    assert kafka_offsets(unknown, {1: 7}, "earliest") == "earliest" and kafka_offsets(known, None, "latest") == "latest"

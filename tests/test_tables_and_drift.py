@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from relayscore.operators import drift, records
 from relayscore.plans import catalog, jobs
 from relayscore.schema import ENVELOPE_SCHEMA, RECORD_SCHEMA
+from relayscore.session import newest_version
 from relayscore.sources.topics import Topic, stream_topic
 from relayscore.streaming import sinks
 from tests import reference as ref
@@ -32,7 +33,7 @@ def test_hourly_totals_count_late_messages_and_survive_restarts(spark, scratch):
     def run():
         stream = stream_topic(spark, topic, "earliest")
         sinks.run_to_end(jobs.hourly_totals(stream, f"{scratch}/table", f"{scratch}/checkpoint"))
-        found = sinks.newest_version(spark, f"{scratch}/table").withColumn("hour_start", F.unix_seconds("hour_start")).collect()
+        found = newest_version(spark, f"{scratch}/table").withColumn("hour_start", F.unix_seconds("hour_start")).collect()
         return {(r["hour_start"] - int(HOUR.timestamp())) // 3600: tuple(r)[1:] for r in found}
 
     _append(spark, topic, (0, 0, _record(5)), (1, 59, b"[" + _record(1) + b"," + _record(None) + b"]"), (2, 60, None), (3, 61, b"[]"))
@@ -47,7 +48,7 @@ def test_upsert_keeps_the_newest_record_whatever_the_order(spark, scratch):
     def run():
         stream = stream_topic(spark, topic, "earliest")
         sinks.run_to_end(jobs.upsert_records(stream, f"{scratch}/table", f"{scratch}/checkpoint"))
-        return {r["Model"]: r["Quantity"] for r in sinks.newest_version(spark, f"{scratch}/table").collect()}
+        return {r["Model"]: r["Quantity"] for r in newest_version(spark, f"{scratch}/table").collect()}
 
     _append(spark, topic, (0, 5, _record(1)), (1, 5, b"[" + _record(2) + b"," + _record(3) + b"]"), (2, 0, _record(9, Make=None)))
     assert run() == {"m": 3} == run()
