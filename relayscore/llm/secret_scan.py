@@ -1,7 +1,8 @@
 """Scan texts for secrets and remove false positives with a random forest.
 
-A finding is a long run of the characters that keys and tokens consist of. Most
-are none: long words, numbers, identifiers. A random forest, trained on labelled
+A finding is a long run of the characters that keys and tokens consist of, or a
+value of any length that is assigned to a name like password. Most are none: long
+words, numbers, identifiers. A random forest, trained on labelled
 findings, tells them apart by length, changes between kinds of characters, the
 share of dictionary words, the path of the text and the neighbouring words.
 
@@ -19,11 +20,21 @@ from pyspark.sql import functions as F
 
 from relayscore.llm.frames import written
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/=\-])[A-Za-z0-9_+/\-]{16,}={0,2}"
+NAMES = "(?i:token|secret|password|passwd|api_?key|access_?key|private_?key)"
+# What stands between such a name and its value.
+ASSIGNS = r"""(?>\W{0,3}?[=:]{1,3}>?)\s*+(?:\\?["'])?+(?i:bearer\s++)?+"""
+# Up to the closing quote of the line; without quotes up to white space or a separator.
+ASSIGNED = (
+    r"""(?:(?<=")[^"\s\\](?:[^"\r\n]*[^"\\\r\n])?(?=\\?")|(?<=')[^'\s\\](?:[^'\r\n]*[^'\\\r\n])?(?=\\?')"""
+    r"""|[^\s"'<>),;&\]}]*[^\s"'<>),;&\]}.:?\\])"""
+)
+# An equals sign behind a run is padding, unless it assigns something to the run.
+LONG_RUN = rf"(?<![A-Za-z0-9_+/\-])[A-Za-z0-9_+/\-]{{16,}}+(?:(?<!{NAMES})={{1,2}}(?![A-Za-z0-9_+/\-]))?+"
+CANDIDATE = rf"(?=\W)(?<={NAMES}){ASSIGNS}{ASSIGNED}|{LONG_RUN}"
 CHANGE = (
     r"(?<=[0-9])(?=[^0-9])|(?<=[^0-9])(?=[0-9])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])|(?<=[A-Za-z0-9])(?=[^A-Za-z0-9])"
 )
-ASSIGNMENT = r"""(?i)(token|secret|password|passwd|api_?key|access_?key|private_?key)\W{0,3}[=:]\s*["']?$"""
+ASSIGNMENT = f"{NAMES}{ASSIGNS}$"
 CONTEXT_CHARS = 48
 DICTIONARY_WORDS = 2_000
 # About so many labelled findings train the forest.
@@ -39,18 +50,22 @@ def findings(docs: DataFrame) -> DataFrame:
     the pieces between them are their surroundings. Null and empty texts have no
     candidates.
     """
-    values = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
+    matches = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     pieces = F.split("text", CANDIDATE, -1)
-    found = docs.select("doc_id", "path", values.alias("values"), pieces.alias("pieces")).where(F.size("values") > 0)
+    found = docs.select("doc_id", "path", matches.alias("matches"), pieces.alias("pieces")).where(F.size("matches") > 0)
+    piece, match = (lambda i: F.get("pieces", i)), (lambda i: F.get("matches", i))
+    # The match of an assigned value begins with the signs that assign it.
+    signs = lambda m: F.regexp_extract(m, f"^{ASSIGNS}", 0)
     at = F.transform(
-        "values",
-        lambda value, i: F.struct(
-            value.alias("value"),
-            F.right(F.element_at("pieces", i + 1), F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(F.element_at("pieces", i + 2), F.lit(CONTEXT_CHARS)).alias("after"),
+        "matches",
+        lambda m, i: F.struct(
+            F.substring(m, F.length(signs(m)) + 1, F.length(m)).alias("value"),
+            F.right(F.concat_ws("", piece(i - 1), match(i - 1), piece(i), signs(m)), F.lit(CONTEXT_CHARS)).alias("before"),
+            F.left(F.concat_ws("", piece(i + 1), match(i + 1), piece(i + 2)), F.lit(CONTEXT_CHARS)).alias("after"),
             (
                 F.aggregate(F.slice("pieces", 1, i + 1), F.lit(0), lambda n, x: n + F.length(x))
-                + F.aggregate(F.slice("values", 1, i), F.lit(0), lambda n, x: n + F.length(x))
+                + F.aggregate(F.slice("matches", 1, i), F.lit(0), lambda n, x: n + F.length(x))
+                + F.length(signs(m))
             ).alias("start"),
         ),
     )
