@@ -40,6 +40,8 @@ DICTIONARY_WORDS = 2_000
 # About so many labelled findings train the forest.
 TRAINING_ROWS = 50_000
 HASHED_WORDS = 64
+# Changes between kinds of characters, as a share of the length, from which a run may be a key.
+KEY_CHANGES = 0.1
 NUMBERS = ["n_chars", "changes", "digits", "capitals", "different", "vowels", "known_letters"]
 
 
@@ -84,6 +86,18 @@ def assigned_to_secret_name(before: Column) -> Column:
     return F.coalesce(before.rlike(ASSIGNMENT), F.lit(False))
 
 
+def own_labels(found: DataFrame) -> DataFrame:
+    """``found``, rows of ``with_features``, with is_secret as far as the findings themselves tell it.
+
+    Values assigned to the name of a secret are secrets. Of the others, those that
+    mix digits and letters as keys do may be secrets too and get null; long words,
+    numbers and the like are none.
+    """
+    like_a_key = (F.col("digits") > 0) & (F.col("digits") < 1) & (F.col("changes") >= KEY_CHANGES)
+    named = assigned_to_secret_name(F.col("before"))
+    return found.withColumn("is_secret", F.when(named, True).when(~like_a_key, False))
+
+
 def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
     """``found`` with the numbers and neighbouring words that the forest looks at."""
     value, n = F.col("value"), F.length("value")
@@ -139,17 +153,17 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
     ``docs`` has doc_id, text and path. ``labelled`` holds reviewed findings with
     value, before, after, path and is_secret; without it the findings themselves
-    are the training rows, labelled by whether they are assigned to the name of
-    a secret. ``score`` is the forest's probability; if the labels are all alike
-    there is nothing to learn, and every finding keeps its label as its score.
+    are the training rows, as far as ``own_labels`` can label them. ``score`` is
+    the forest's probability; if the labels are all alike there is nothing to
+    learn, and every finding keeps its label as its score, or 0.5 without one.
     Repeated rows give repeated findings, null texts none.
     """
     dictionary = common_words(docs)
     found = written(with_features(findings(docs), dictionary), "findings")
-    own = found.withColumn("is_secret", assigned_to_secret_name(F.col("before")))
+    own = own_labels(found)
     forest = fit_forest(own if labelled is None else with_features(labelled, dictionary))
     if forest is None:
-        scored = own.withColumn("score", F.col("is_secret").cast("double"))
+        scored = own.withColumn("score", F.coalesce(F.col("is_secret").cast("double"), F.lit(0.5)))
     else:
         scored = forest.transform(found).withColumn("score", vector_to_array("probability")[1])
     return scored.select("doc_id", "start", "value", "score", (F.col("score") >= 0.5).alias("is_secret"))
