@@ -62,11 +62,18 @@ def byte_vocabulary(tokenizer: str) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Token ids of whole texts, with the ids of frequent words remembered."""
+    """Token ids of whole texts, with the ids of frequent words remembered.
+
+    Where a text holds one of the file's added tokens, such as <|endoftext|>, that
+    is one token with its own id, and the parts around it are encoded separately.
+    """
 
     def __init__(self, tokenizer: str, remembered: int = 200_000):
         # tiktoken merges bytes in the order of their ids, as the file does, and several times faster.
         self.merge = tiktoken.Encoding("bytes", pat_str=PRETOKENS, mergeable_ranks=byte_vocabulary(tokenizer), special_tokens={})
+        self.added = {t["content"]: array("I", [t["id"]]).tobytes() for t in json.loads(tokenizer)["added_tokens"]}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.at_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self.known: dict[str, bytes] = {}
         self.remembered = remembered
 
@@ -75,6 +82,10 @@ class Encoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as unsigned 32-bit numbers."""
+        parts = self.at_added.split(text)
+        return b"".join(self.added[p] if i % 2 else self._plain(p) for i, p in enumerate(parts))
+
+    def _plain(self, text: str) -> bytes:
         if SEPARATORS.search(text):
             return self._ids(text)
         known, found = self.known, []

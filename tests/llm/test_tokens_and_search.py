@@ -41,7 +41,6 @@ def test_pieces_by_chunks_equal_the_whole_encoding(spark, docs, odd_texts):
 def test_packed_pieces_hold_each_token_once(docs, spark, odd_texts):
     source = (FOLDER / "byte_bpe_50k.json").read_text()
     plain = Tokenizer.from_str(source)
-    plain.encode_special_tokens = True
     texts = {r["doc_id"]: r["text"] for r in docs.collect()} | {1000 + i: t for i, t in enumerate(odd_texts)}
     ids = {i: [*plain.encode(t or "", add_special_tokens=False).ids, 1] for i, t in texts.items()}
     pieces = packing.pack_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(2), source).collect()
