@@ -5,7 +5,8 @@ are found first. They are the seeds of a bootstrap: the two words in front of a
 seed become a context pattern, and patterns and the identifiers that they
 introduce form a graph. Confidence flows both ways for a few rounds: a pattern is
 as good as the identifiers it introduces, an identifier as good as its patterns.
-Identifiers of unusual form that only trusted patterns introduce are added.
+Whatever else stands behind a pattern with enough seeds is a candidate, with or
+without digits; those that only trusted patterns introduce are added.
 
 The graph is counted per distinct pattern and identifier before anything else, so
 a phrase that occurs in a third of all documents is a few rows.
@@ -28,10 +29,13 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
-# Tokens with a digit; those of under six characters are too short to identify anyone.
-TOKEN = re.compile(r"(?<!\S)[^\s\d]*+\d\S*")
+# A number of one or more groups, as in (030) 1234 5678.
+NUMBER = re.compile(r"[+(]*+[0-9]++(?:[\x20()./-]{1,3}[0-9]++)*+(?![^\s\"'`.,;:!?)\]}<>])")
+# Any other word, together with what follows a spelled-out sign, as in jane (at) example (dot) org.
+TOKEN = re.compile(r"\S++(?:\s?[\[({]\s?(?:at|dot)\s?[\])}]\s?\S++)*+", re.IGNORECASE)
+WORD_START = re.compile(r"\S++")
 EDGES = "\"'`.,;:!?()[]{}<>|=#*$%&"
-LEAST_TOKEN, CONTEXT_CHARS, CONTEXT_WORDS = 6, 60, 2
+CONTEXT_CHARS, CONTEXT_WORDS = 60, 2
 
 ROUNDS = 3
 # A pattern must introduce this many different seeds of a kind to count at all.
@@ -84,18 +88,38 @@ def context(text: str, start: int) -> str:
     return " ".join(w.strip(EDGES) for w in words)
 
 
-def other_tokens(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Tokens with a digit, without edge punctuation, that touch no span of ``taken``."""
-    at = 0
+def other_tokens(
+    text: str, taken: list[tuple[int, int, int]], contexts: frozenset[str] = frozenset()
+) -> Iterator[tuple[int, int, str]]:
+    """(start, end, context) of what stands behind one of ``contexts`` and touches no span of ``taken``."""
+    words = [w.strip(EDGES) for w in text.translate(ASCII_LOWER).split()]
+    # Behind an opening quote or bracket, that sign is the context's second word, without its edges.
+    behind = [i for i, (a, b) in enumerate(zip(words, words[1:]), 2) if f"{a} {b}" in contexts or f"{b} " in contexts]
+    if words and (words[0] in contexts or f"{words[0]} " in contexts):
+        behind.insert(0, 1)
+    if not behind:
+        return
+    starts = [m.start() for m in WORD_START.finditer(text)]
+    at = last = 0
     ends = sorted((a, b) for a, _, b in taken)
-    for m in TOKEN.finditer(text):
-        token = m[0].lstrip(EDGES)
-        start = m.end() - len(token)
-        end = start + len(token.rstrip(EDGES))
+    for i in behind:
+        if i == len(starts) or starts[i] < last:
+            continue
+        m = NUMBER.match(text, starts[i])
+        start, end = m.span() if m else TOKEN.match(text, starts[i]).span()
+        if not m:
+            token = text[start:end].lstrip(EDGES)
+            start, end = end - len(token), end - len(token) + len(token.rstrip(EDGES))
         while at < len(ends) and ends[at][1] <= start:
             at += 1
-        if end - start >= LEAST_TOKEN and not (at < len(ends) and ends[at][0] < end):
-            yield start, end
+        before = context(text, start)
+        if start < end and before in contexts and not (at < len(ends) and ends[at][0] < end):
+            last = end
+            yield start, end, before
+
+
+def _digest(text: str) -> bytes:
+    return hashlib.md5(text.encode("utf-8", "replace")).digest()
 
 
 def _scan(batches: Rows) -> Rows:
@@ -105,22 +129,39 @@ def _scan(batches: Rows) -> Rows:
             text = text or ""
             spans = seeds(text)
             joined = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
-            others = [(a, -1, b) for a, b in other_tokens(text, spans)]
-            marks = [
-                (a, k, b, context(text, a), hashlib.md5(text[a:b].encode("utf-8", "replace")).digest())
-                for a, k, b in spans + others
-            ]
+            marks = [(a, k, b, context(text, a), _digest(text[a:b])) for a, k, b in spans]
             counts = [sum(k == n for _, k, _ in spans) for n in range(len(KINDS))]
             rows.append((doc_id, *counts, hashlib.sha256(joined.encode()).hexdigest(), marks))
         yield rows
 
 
+def _candidates(contexts: frozenset[str]):
+    """Rows of ``CANDIDATES`` for what stands behind ``contexts``."""
+
+    def run(batches: Rows) -> Rows:
+        for batch in batches:
+            yield [
+                (doc_id, a, -1, b, before, _digest(text[a:b]))
+                for doc_id, text in batch if text
+                for a, b, before in other_tokens(text, seeds(text), contexts)
+            ]
+
+    return run
+
+
+CANDIDATES = "doc_id long, start int, kind int, end int, context string, identifier binary"
 SCANNED = (
     "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
     "marks array<struct<start: int, kind: int, end: int, context: string, identifier: binary>>"
 )
 
 
+def _useful(marks: DataFrame, least_seeds: int) -> DataFrame:
+    """(context, found_kind) of the contexts that introduce enough different seeds of a kind."""
+    edges = marks.where("context != '' and kind >= 0").groupBy("context", "identifier").agg(F.max("kind").alias("found_kind"))
+    return edges.groupBy("context", "found_kind").agg(F.count("*").alias("n_seeds")).where(F.col("n_seeds") >= least_seeds)
+
+
 def _bootstrap(marks: DataFrame, rounds: int, least_seeds: int, trusted: float) -> DataFrame:
     """(context, identifier, found_kind) of the identifiers that trusted patterns introduce.
 
@@ -128,10 +169,7 @@ def _bootstrap(marks: DataFrame, rounds: int, least_seeds: int, trusted: float)
     """
     edges = marks.where("context != ''").groupBy("context", "identifier").agg(F.max("kind").alias("kind"))
     # Most contexts introduce no seed, or only one: they leave before the rounds begin.
-    useful = (
-        edges.where("kind >= 0").groupBy("context", F.col("kind").alias("found_kind"))
-        .agg(F.count("*").alias("n_seeds")).where(F.col("n_seeds") >= least_seeds)
-    )
+    useful = _useful(marks, least_seeds)
     graph = written(
         edges.join(useful, "context").select(
             "context", "identifier", "found_kind", "kind", (F.col("kind") == F.col("found_kind")).cast("double").alias("score")
@@ -167,9 +205,11 @@ def find_personal_data(
     """
     scanned = written(map_rows(docs.select("doc_id", "text"), _scan, SCANNED), "personal-data")
     marks = scanned.select("doc_id", F.explode("marks").alias("m")).select("doc_id", "m.*")
-    learned = _bootstrap(marks, rounds, least_seeds, trusted)
+    contexts = frozenset(r["context"] for r in _useful(marks, least_seeds).select("context").distinct().collect())
+    others = written(map_rows(docs.select("doc_id", "text"), _candidates(contexts), CANDIDATES), "candidates")
+    learned = _bootstrap(marks.unionByName(others), rounds, least_seeds, trusted)
     added = (
-        marks.where("kind < 0").join(learned, ["context", "identifier"])
+        others.join(learned, ["context", "identifier"])
         .select("doc_id", F.struct("start", F.col("found_kind").alias("kind"), "end", F.lit(True).alias("learned")).alias("span"))
         .groupBy("doc_id").agg(F.collect_set("span").alias("added"))
     )
