@@ -26,9 +26,18 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The first document of each group of near-duplicates.
+
+    Of several rows with the same doc_id and text one stays. Documents without a
+    doc_id can't be named by a group: they all stay, except for equal texts among them.
+    """
+    groups = near_duplicates.near_duplicate_groups(docs)
+    kept = groups.where("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n_rows"))
+    # Only texts of repeated ids are compared, so the others aren't shuffled for it.
+    repeated = written(kept.where("n_rows > 1").select("doc_id"), "repeated-ids")
+    once = docs.join(kept.where("n_rows = 1"), "doc_id", "left_semi")
+    several = docs.join(repeated, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    return once.unionByName(several.dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

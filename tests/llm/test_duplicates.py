@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import corpus_pipeline
 from relayscore.llm.near_duplicates import near_duplicate_groups
 from relayscore.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
 
@@ -38,6 +39,13 @@ def test_repeated_rows_and_empty_tables(docs, no_docs):
     assert find_repeated_passages(no_docs).count() == 0
 
 
+def test_rows_without_or_with_a_repeated_id(spark, prose):
+    a, b, c, d = (prose("en", 40, f"row{i}") for i in range(4))
+    rows = [(1, a), (1, a), (2, a), (3, b), (None, c), (None, c), (None, d), (None, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (3, b), (None, c), (None, d), (None, None)], key=str)
+
+
 def _covered(corpus, least=50):
     owners, words = defaultdict(set), {i: WORD.findall(t or "") for i, t, _ in corpus}
     for i, w in words.items():
