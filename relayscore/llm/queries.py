@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from relayscore.llm import (
     compression_bands,
+    embedding_whitening,
+    hidden_markov,
     inner_product_search,
     language,
     near_duplicates,
@@ -60,13 +62,28 @@ def identify_language(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
-def most_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The five highest inner products of every fiftieth vector with all others, in steps of 1/256."""
+def whole_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """(vec_id, vector) of the embeddings in steps of 1/256, without those that hold a null or aren't finite."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     real = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("long"))
-    usable = vectors.where(real).select("vec_id", whole.alias("vector"))
-    return inner_product_search.top_k(usable, F.col("vec_id") % 50 == 0)
+    return vectors.where(real).select("vec_id", whole.alias("vector"))
+
+
+def most_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others, in steps of 1/256."""
+    return inner_product_search.top_k(whole_vectors(spark, folder), F.col("vec_id") % 50 == 0)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's place along the four directions in which the vectors differ most, with a variance of 1 each."""
+    return embedding_whitening.whiten(whole_vectors(spark, folder))
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to a word model of six sevenths of them."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    return hidden_markov.score_texts(documents(spark, folder), held_out)
 
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
