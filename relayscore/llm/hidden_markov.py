@@ -32,21 +32,23 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relayscore.llm.frames import Rows, map_rows, written
+from relayscore.llm.frames import slices, written
 from relayscore.session import scratch
 
 STATES = 8
-ROUNDS = 5
+ROUNDS = 3
 FREQUENT_BITS = 15
 CLASSES = 1_024
 CHUNK = 4_096
 # Padded tokens of the chunks that are computed side by side.
 SIDE_BY_SIDE = 2**19
-# Words that a task counts before it passes them on.
-COUNTED_WORDS = 2**18
+# Different words that a task holds at a time.
+KNOWN_WORDS = 2**18
 # Each state begins with so many tokens that are spread like those of the whole corpus.
 PRIOR_TOKENS = 100
 END = 0
+# Keys of words begin with this bit; symbols are far below.
+RARE = 1 << 63
 
 
 class Model(NamedTuple):
@@ -62,46 +64,59 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def _key(word: bytes) -> bytes:
-    """The word itself, or a digest behind a blank if it is long."""
-    return word if len(word) < 24 else b" " + xxhash.xxh3_128_digest(word)
+def _key(word: bytes) -> int:
+    """A digest of a word, whose last bits are the class that its last letters choose."""
+    return RARE | xxhash.xxh3_64_intdigest(word) & -CLASSES | zlib.crc32(word[-3:]) % CLASSES
 
 
-def _symbol(word: bytes) -> int:
-    """The symbol of a word without emissions of its own."""
-    return 1 + zlib.crc32(word[-3:]) % CLASSES
+class _Codes(dict[bytes, int]):
+    """A word's symbol if it has emissions of its own, else its key; known words needn't be digested again."""
 
+    def __init__(self, symbols: dict[int, int]):
+        self.symbols = symbols
 
-def _counted(batches: Rows) -> Rows:
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        key = _key(word)
+        self[word] = code = self.symbols.get(key, key)
+        return code
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(word, n) for the words of all texts, the same word once for every ``KNOWN_WORDS`` different ones."""
     counts: Counter[bytes] = Counter()
-    for batch in batches:
-        for (text,) in batch:
+
+    def rows() -> pa.RecordBatch:
+        keys = np.fromiter(map(_key, counts), np.uint64, len(counts)).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
+    for batch in slices(batches):
+        for text in batch["text"].to_pylist():
             counts.update(words(text))
-            if len(counts) >= COUNTED_WORDS:
-                yield [(_key(w), _symbol(w), n) for w, n in counts.items()]
+            if len(counts) >= KNOWN_WORDS:
+                yield rows()
                 counts.clear()
-    yield [(_key(w), _symbol(w), n) for w, n in counts.items()]
+    yield rows()
 
 
-def _encoded(symbols: dict[bytes, int]):
-    """Each text as symbols, and its words without emissions of their own with their number."""
+def _encoded(symbols: dict[int, int]):
+    """Each text as symbols, and the keys of its words without emissions of their own."""
 
-    def run(batches: Rows) -> Rows:
-        for batch in batches:
-            rows = []
-            for doc_id, text, held_out in batch:
-                found = words(text)
-                codes = [symbols.get(w, END) for w in found]
-                rare: Counter[bytes] = Counter()
-                for i, code in enumerate(codes):
-                    if code == END:
-                        key = _key(found[i])
-                        if key not in symbols:
-                            rare[key] += 1
-                        codes[i] = symbols.get(key) or _symbol(found[i])
-                codes.append(END)
-                rows.append((doc_id, held_out, np.array(codes, dtype="<u2").tobytes(), list(rare.items())))
-            yield rows
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Codes(symbols)
+        for batch in slices(batches):
+            codes, rare = [], []
+            for text in batch["text"].to_pylist():
+                found = np.array([*map(known.__getitem__, words(text)), END], dtype=np.uint64)
+                is_rare = found >= RARE
+                rare.append(found[is_rare].view(np.int64))
+                codes.append(np.where(is_rare, 1 + found % CLASSES, found).astype("<u2").tobytes())
+            ends = pa.array(np.cumsum([0, *map(len, rare)]), pa.int32())
+            lists = pa.ListArray.from_arrays(ends, np.concatenate(rare)) if rare else pa.array([], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["held_out"], pa.array(codes, pa.binary()), lists], names=["doc_id", "held_out", "codes", "rare"]
+            )
 
     return run
 
@@ -152,11 +167,11 @@ class _Tokens:
         return [slice(a, b) for a, b in zip(self.ends[:-1].tolist(), self.ends[1:].tolist())]
 
     def forward(self, before: np.ndarray) -> np.ndarray:
-        now, move = before.copy(), self.model.move
+        now, move, one = before.copy(), self.model.move, np.ones(before.shape[1])
         for at in self._steps():
             n = at.stop - at.start
             joint = now[:n] * self.emitted[at]
-            scale = joint.sum(axis=1)
+            scale = joint @ one
             self.scales[at] = scale
             state = self.states[at]
             np.divide(joint, scale[:, None], out=state)
@@ -318,10 +333,7 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, rounds:
     with scratch(docs.sparkSession, "hidden-markov") as keep:
         rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
         training = rows.where("not held_out")
-        counts = keep(
-            map_rows(training.select("text"), _counted, "word binary, symbol int, n long")
-            .groupBy("word").agg(F.first("symbol").alias("symbol"), F.sum("n").alias("n"))
-        )
+        counts = keep(training.select("text").mapInArrow(_counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
         n_texts = training.count()
         in_all = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
         n_tokens, n_different = in_all["n"] + n_texts, in_all["v"] + (n_texts > 0)
@@ -329,13 +341,15 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, rounds:
         # At most 2 ** FREQUENT_BITS words can have this share of all tokens.
         is_frequent = F.col("n") * F.lit(2**FREQUENT_BITS) >= F.lit(n_tokens)
         frequent = sorted(counts.where(is_frequent).select("n", "word").collect(), reverse=True)
-        by_class = {r["symbol"]: r for r in counts.where(~is_frequent).groupBy("symbol").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()}
-        symbols = {bytes(r["word"]): 1 + CLASSES + i for i, r in enumerate(frequent)}
+        symbol = 1 + F.pmod("word", F.lit(CLASSES))
+        classes = counts.where(~is_frequent).groupBy(symbol.alias("symbol")).agg(F.sum("n").alias("n"), F.count("*").alias("v"))
+        by_class = {r["symbol"]: r for r in classes.collect()}
+        symbols = {r["word"] % 2**64: 1 + CLASSES + i for i, r in enumerate(frequent)}
         in_class = np.array([[by_class[s]["n"], by_class[s]["v"]] if s in by_class else [0, 0] for s in range(1, 1 + CLASSES)])
         of_symbol = np.concatenate([[n_texts], in_class[:, 0], [r["n"] for r in frequent]])
 
         encoded = keep(
-            map_rows(rows, _encoded(symbols), "doc_id long, held_out boolean, codes binary, rare array<struct<word: binary, n: int>>")
+            rows.mapInArrow(_encoded(symbols), "doc_id long, held_out boolean, codes binary, rare array<long>")
             .withColumn("row", F.monotonically_increasing_id())
         )
         model = _train(encoded.where("not held_out"), (of_symbol + 1) / (of_symbol + 1).sum(), states, rounds)
@@ -349,10 +363,9 @@ def score_texts(docs: DataFrame, held_out: Column, states: int = STATES, rounds:
             _likelihoods(model, by_symbol),
             "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double",
         )
-        rare = encoded.select("row", F.explode("rare").alias("r")).select("row", "r.word", F.col("r.n").alias("times"))
         of_rare = (
-            rare.join(counts.where(~is_frequent).select("word", "n"), "word").groupBy("row")
-            .agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_logs"))
+            encoded.select("row", F.explode("rare").alias("word")).join(counts.where(~is_frequent), "word")
+            .groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
         )
         logs = F.coalesce("rare_logs", F.lit(0.0))
         result = scored.join(of_rare, "row", "left").select(
