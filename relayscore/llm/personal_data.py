@@ -1,15 +1,18 @@
 """Find personal data by patterns of form and by bootstrapped patterns of context.
 
 E-mail addresses, IP addresses, card numbers and phone numbers of the usual form
-are found first. They are the seeds of a bootstrap: the two words in front of a
-seed become a context pattern, and patterns and the identifiers that they
-introduce form a graph. Confidence flows both ways for a few rounds: a pattern is
-as good as the identifiers it introduces, an identifier as good as its patterns.
-Whatever else stands behind a pattern with enough seeds is a candidate, with or
-without digits; those that only trusted patterns introduce are added.
-
-The graph is counted per distinct pattern and identifier before anything else, so
-a phrase that occurs in a third of all documents is a few rows.
+are found first. They are the seeds of a bootstrap. The two words in front of an
+identifier are its context pattern, and patterns and the identifiers that they
+introduce form a graph. In each round, a pattern is worth the share of confirmed
+ones among all different identifiers behind it, and a new identifier the mean of its
+patterns. Those that are good enough are confirmed, and the places where they occur
+open new patterns in the next round. What counts are identifiers that are confirmed
+and stand behind a good pattern.
+
+Most phrases that ever stand before an identifier stand before anything else too. By
+its confirmed identifiers, each pattern can bear only so many others before its share
+is too low for good. Every task gets these limits in a table of fixed size, and stops
+listing what stands behind a pattern beyond its limit.
 """
 
 from __future__ import annotations
@@ -18,10 +21,13 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relayscore.llm.frames import ASCII_LOWER, Rows, change_text, map_rows, written
+from relayscore.llm.frames import ASCII_LOWER, BASE, Rows, change_text, map_rows, mixed, written
+from relayscore.session import scratch
 
 KINDS = ("email", "ip", "card", "phone")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
@@ -35,14 +41,15 @@ NUMBER = re.compile(r"[+(]*+[0-9]++(?:[\x20()./-]{1,3}[0-9]++)*+(?![^\s\"'`.,;:!
 TOKEN = re.compile(r"\S++(?:\s?[\[({]\s?(?:at|dot)\s?[\])}]\s?\S++)*+", re.IGNORECASE)
 WORD_START = re.compile(r"\S++")
 EDGES = "\"'`.,;:!?()[]{}<>|=#*$%&"
-CONTEXT_CHARS, CONTEXT_WORDS = 60, 2
+CONTEXT_CHARS = 200
 
-ROUNDS = 3
-# A pattern must introduce this many different seeds of a kind to count at all.
-LEAST_SEEDS = 5
-TRUSTED = 0.8
-# The share of an identifier's worth that counts for its patterns when no form confirms it.
-UNCONFIRMED = 0.5
+ROUNDS = 2
+# What a pattern or an identifier must be worth.
+TRUSTED = 0.6
+# Patterns and identifiers share this many cells in the tables that tasks get.
+CELL_BITS = 20
+# Words whose digests a task keeps, and patterns that it follows, at a time.
+KNOWN = 2**18
 
 
 def luhn(digits: str) -> bool:
@@ -82,28 +89,45 @@ def seeds(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def context(text: str, start: int) -> str:
-    """The two words in front of a position, without case and edge punctuation."""
-    words = text[max(0, start - CONTEXT_CHARS) : start].translate(ASCII_LOWER).split()[-CONTEXT_WORDS:]
-    return " ".join(w.strip(EDGES) for w in words)
+class _Words(dict[str, int]):
+    """Digests of words without case and edge punctuation; 0 for those that consist of it."""
 
+    def __missing__(self, word: str) -> int:
+        if len(self) >= KNOWN:
+            self.clear()
+        plain = word.translate(ASCII_LOWER).strip(EDGES)
+        self[word] = digest = xxhash.xxh3_64_intdigest(plain.encode("utf-8", "replace")) | 1 if plain else 0
+        return digest
 
-def other_tokens(
-    text: str, taken: list[tuple[int, int, int]], contexts: frozenset[str] = frozenset()
-) -> Iterator[tuple[int, int, str]]:
-    """(start, end, context) of what stands behind one of ``contexts`` and touches no span of ``taken``."""
-    words = [w.strip(EDGES) for w in text.translate(ASCII_LOWER).split()]
-    # Behind an opening quote or bracket, that sign is the context's second word, without its edges.
-    behind = [i for i, (a, b) in enumerate(zip(words, words[1:]), 2) if f"{a} {b}" in contexts or f"{b} " in contexts]
-    if words and (words[0] in contexts or f"{words[0]} " in contexts):
-        behind.insert(0, 1)
-    if not behind:
-        return
+
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mixed(first * np.uint64(BASE) + second).view(np.int64)
+
+
+def context(text: str, start: int, words: _Words) -> int:
+    """The digest of the two words in front of a position, or 0 with fewer."""
+    before = [d for w in text[max(0, start - CONTEXT_CHARS) : start].split() if (d := words[w])][-2:]
+    return int(_pairs(*np.array(before, dtype=np.uint64).reshape(2, 1))[0]) if len(before) == 2 else 0
+
+
+def contexts(text: str, words: _Words) -> np.ndarray:
+    """The same for the beginning of each word."""
+    digests = np.array([words[w] for w in text.split()], dtype=np.uint64)
+    real = digests != 0
+    plain, before = digests[real], np.cumsum(real) - real
+    found = np.zeros(len(digests), dtype=np.int64)
+    if len(plain) > 1:
+        found[before >= 2] = _pairs(plain[:-1], plain[1:])[before[before >= 2] - 2]
+    return found
+
+
+def tokens_at(text: str, places: list[int], taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """(place, start, end) of what begins at the words with these numbers and touches no span of ``taken``."""
     starts = [m.start() for m in WORD_START.finditer(text)]
     at = last = 0
     ends = sorted((a, b) for a, _, b in taken)
-    for i in behind:
-        if i == len(starts) or starts[i] < last:
+    for i in places:
+        if starts[i] < last:
             continue
         m = NUMBER.match(text, starts[i])
         start, end = m.span() if m else TOKEN.match(text, starts[i]).span()
@@ -112,115 +136,161 @@ def other_tokens(
             start, end = end - len(token), end - len(token) + len(token.rstrip(EDGES))
         while at < len(ends) and ends[at][1] <= start:
             at += 1
-        before = context(text, start)
-        if start < end and before in contexts and not (at < len(ends) and ends[at][0] < end):
+        if start < end and not (at < len(ends) and ends[at][0] < end):
             last = end
-            yield start, end, before
+            yield i, start, end
 
 
-def _digest(text: str) -> bytes:
-    return hashlib.md5(text.encode("utf-8", "replace")).digest()
+def _identifier(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) - 2**63
 
 
 def _scan(batches: Rows) -> Rows:
+    words = _Words()
     for batch in batches:
         rows = []
-        for doc_id, text in batch:
+        for doc_id, row_id, text in batch:
             text = text or ""
             spans = seeds(text)
             joined = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
-            marks = [(a, k, b, context(text, a), _digest(text[a:b])) for a, k, b in spans]
+            marks = [(a, k, b, context(text, a, words), _identifier(text[a:b])) for a, k, b in spans]
             counts = [sum(k == n for _, k, _ in spans) for n in range(len(KINDS))]
-            rows.append((doc_id, *counts, hashlib.sha256(joined.encode()).hexdigest(), marks))
+            rows.append((doc_id, row_id, *counts, hashlib.sha256(joined.encode()).hexdigest(), marks))
         yield rows
 
 
-def _candidates(contexts: frozenset[str]):
-    """Rows of ``CANDIDATES`` for what stands behind ``contexts``."""
+def _cells(digests: np.ndarray) -> np.ndarray:
+    return digests.view(np.uint64) >> np.uint64(64 - CELL_BITS)
+
+
+def _others(limits: np.ndarray):
+    """Different pairs of context and identifier, and (context, None) where there are more than its limit.
+
+    ``limits`` gives for each cell how many its contexts can bear.
+    """
 
     def run(batches: Rows) -> Rows:
+        words, followed = _Words(), {}
+
+        def rows() -> list[tuple]:
+            return [(c, i) for c, found in followed.items() for i in (found if found is not None else [None])]
+
         for batch in batches:
-            yield [
-                (doc_id, a, -1, b, before, _digest(text[a:b]))
-                for doc_id, text in batch if text
-                for a, b, before in other_tokens(text, seeds(text), contexts)
-            ]
+            for (text,) in batch:
+                before = contexts(text or "", words)
+                allowed = limits[_cells(before)]
+                allowed[before == 0] = 0
+                places = [i for i in np.flatnonzero(allowed).tolist() if followed.get(int(before[i]), ()) is not None]
+                for i, a, b in tokens_at(text, places, seeds(text)) if places else ():
+                    found = followed.setdefault(int(before[i]), set())
+                    if found is not None:
+                        found.add(_identifier(text[a:b]))
+                        if len(found) > allowed[i]:
+                            followed[int(before[i])] = None
+            if len(followed) >= KNOWN:
+                yield rows()
+                followed.clear()
+        yield rows()
 
     return run
 
 
-CANDIDATES = "doc_id long, start int, kind int, end int, context string, identifier binary"
-SCANNED = (
-    "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
-    "marks array<struct<start: int, kind: int, end: int, context: string, identifier: binary>>"
-)
-
+def _occurrences(cells: np.ndarray):
+    """(row_id, start, end, context, identifier) of what may be one of the identifiers in ``cells``."""
 
-def _useful(marks: DataFrame, least_seeds: int) -> DataFrame:
-    """(context, found_kind) of the contexts that introduce enough different seeds of a kind."""
-    edges = marks.where("context != '' and kind >= 0").groupBy("context", "identifier").agg(F.max("kind").alias("found_kind"))
-    return edges.groupBy("context", "found_kind").agg(F.count("*").alias("n_seeds")).where(F.col("n_seeds") >= least_seeds)
+    def run(batches: Rows) -> Rows:
+        words = _Words()
+        for batch in batches:
+            rows = []
+            for row_id, text in batch:
+                before = contexts(text or "", words)
+                for i, a, b in tokens_at(text, np.flatnonzero(before).tolist(), seeds(text)) if len(before) else ():
+                    identifier = _identifier(text[a:b])
+                    if cells[(identifier % 2**64) >> (64 - CELL_BITS)]:
+                        rows.append((row_id, a, b, int(before[i]), identifier))
+            yield rows
 
+    return run
 
-def _bootstrap(marks: DataFrame, rounds: int, least_seeds: int, trusted: float) -> DataFrame:
-    """(context, identifier, found_kind) of the identifiers that trusted patterns introduce.
 
-    ``marks`` has context, identifier and kind, -1 where the kind is unknown.
-    """
-    edges = marks.where("context != ''").groupBy("context", "identifier").agg(F.max("kind").alias("kind"))
-    # Most contexts introduce no seed, or only one: they leave before the rounds begin.
-    useful = _useful(marks, least_seeds)
-    graph = written(
-        edges.join(useful, "context").select(
-            "context", "identifier", "found_kind", "kind", (F.col("kind") == F.col("found_kind")).cast("double").alias("score")
-        ),
-        "contexts",
+SCANNED = (
+    "doc_id long, row_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
+    "marks array<struct<start: int, kind: int, end: int, context: long, identifier: long>>"
+)
+SPAN = "struct<start: int, kind: int, end: int, learned: boolean>"
+
+
+def _cell_table(digests: DataFrame, column: str, value: Column) -> np.ndarray:
+    """The largest value of each cell; a table of fixed size."""
+    cell = F.shiftrightunsigned(column, 64 - CELL_BITS)
+    table = digests.groupBy(cell.alias("cell")).agg(F.max(value.cast("int")).alias("value")).toArrow()
+    found = np.zeros(2**CELL_BITS, dtype=np.int32)
+    found[table["cell"].to_numpy()] = table["value"].to_numpy()
+    return found
+
+
+def _promising(confirmed: DataFrame, trusted: float) -> DataFrame:
+    """(context, kind, n, n_all) of the contexts that stay trusted with at least one identifier more."""
+    by_kind = confirmed.groupBy("context", "kind").agg(F.count("*").alias("n"))
+    best = by_kind.groupBy("context").agg(F.max(F.struct("n", -F.col("kind"))).alias("best"), F.sum("n").alias("n_all"))
+    return best.select("context", (-F.col("best.col2")).alias("kind"), "best.n", "n_all").where(F.col("n") >= trusted * (F.col("n_all") + 2))
+
+
+def _learned(text_rows: DataFrame, confirmed: DataFrame, trusted: float, keep) -> tuple[DataFrame, DataFrame]:
+    """The trusted patterns (context, kind) and the new identifiers (identifier, kind) that they introduce."""
+    promising = keep(_promising(confirmed, trusted))
+    limits = _cell_table(promising, "context", F.least(F.col("n") / trusted - 1, F.lit(2**31 - 1)))
+    others = keep(map_rows(text_rows, _others(limits), "context long, identifier long").distinct())
+    # A task may know a pattern's limit from another one in its cell, so all of them are counted again.
+    listed = others.where("identifier is not null").join(confirmed, ["context", "identifier"], "left_anti")
+    n_others = listed.groupBy("context").agg(F.count("*").alias("n_others"))
+    patterns = keep(
+        promising.join(others.where("identifier is null"), "context", "left_anti").join(n_others, "context", "left")
+        .select("context", "kind", (F.col("n") / (F.col("n_all") + F.coalesce("n_others", F.lit(0)) + 1)).alias("trust"))
     )
-    scored = graph
-    for _ in range(rounds):
-        weight = F.when(F.col("kind") >= 0, 1.0).otherwise(UNCONFIRMED)
-        patterns = scored.groupBy("context", "found_kind").agg(F.avg(F.col("score") * weight).alias("trust"))
-        with_trust = graph.join(patterns, ["context", "found_kind"])
-        # A seed keeps its own score; anything else is worth the mean of its patterns.
-        worth = with_trust.groupBy("identifier", "found_kind").agg(F.avg("trust").alias("worth"))
-        scored = with_trust.join(worth, ["identifier", "found_kind"]).select(
-            "context", "identifier", "found_kind", "kind", "trust",
-            F.when(F.col("kind") >= 0, F.col("score")).otherwise(F.col("worth")).alias("score"),
-        )
-    best = scored.where((F.col("kind") < 0) & (F.col("score") >= trusted) & (F.col("trust") >= trusted))
-    return best.groupBy("context", "identifier").agg(F.max_by("found_kind", F.struct("trust", -F.col("found_kind"))).alias("found_kind"))
+    worth = listed.join(patterns, "context").groupBy("identifier").agg(
+        F.avg("trust").alias("worth"), F.max_by("kind", F.struct("trust", -F.col("kind"))).alias("kind")
+    )
+    good = F.lit(trusted)
+    return patterns.where(F.col("trust") >= good).select("context"), keep(worth.where(F.col("worth") >= good).select("identifier", "kind"))
 
 
-def find_personal_data(
-    docs: DataFrame, rounds: int = ROUNDS, least_seeds: int = LEAST_SEEDS, trusted: float = TRUSTED
-) -> DataFrame:
+def find_personal_data(docs: DataFrame, rounds: int = ROUNDS, trusted: float = TRUSTED) -> DataFrame:
     """One row per document with all spans of personal data in its whole text.
 
     ``n_email`` to ``n_phone`` count the spans of the usual forms and
     ``base_sha256`` is the digest of their list; ``found`` lists all spans as
     structs (start, kind, end, learned), offsets in characters and end exclusive,
-    ordered by start and kind; kinds are numbers into ``KINDS``. Null and empty
-    texts have no spans. Rows that repeat a doc_id are read one by one; other
-    columns of ``docs`` aren't read.
+    ordered by start and kind; kinds are numbers into ``KINDS``. ``row_id`` is a
+    digest of doc_id and text, which tells rows with the same doc_id apart. Null and
+    empty texts have no spans. Other columns of ``docs`` aren't read.
     """
-    scanned = written(map_rows(docs.select("doc_id", "text"), _scan, SCANNED), "personal-data")
-    marks = scanned.select("doc_id", F.explode("marks").alias("m")).select("doc_id", "m.*")
-    contexts = frozenset(r["context"] for r in _useful(marks, least_seeds).select("context").distinct().collect())
-    others = written(map_rows(docs.select("doc_id", "text"), _candidates(contexts), CANDIDATES), "candidates")
-    learned = _bootstrap(marks.unionByName(others), rounds, least_seeds, trusted)
-    added = (
-        others.join(learned, ["context", "identifier"])
-        .select("doc_id", F.struct("start", F.col("found_kind").alias("kind"), "end", F.lit(True).alias("learned")).alias("span"))
-        .groupBy("doc_id").agg(F.collect_set("span").alias("added"))
-    )
-    usual = F.transform(
-        F.filter("marks", lambda m: m["kind"] >= 0),
-        lambda m: F.struct(m["start"].alias("start"), m["kind"].alias("kind"), m["end"].alias("end"), F.lit(False).alias("learned")),
-    )
-    spans = F.array_sort(F.concat(usual, F.coalesce("added", F.array().cast("array<struct<start:int,kind:int,end:int,learned:boolean>>"))))
-    return scanned.join(added, "doc_id", "left").select(
-        "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", spans.alias("found")
-    )
+    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_id"), "text")
+    with scratch(docs.sparkSession, "personal-data") as keep:
+        scanned = keep(map_rows(rows, _scan, SCANNED))
+        marks = scanned.select(F.explode("marks").alias("m")).where("m.context != 0")
+        confirmed = keep(marks.select("m.context", "m.identifier", "m.kind").distinct())
+        learned = places = patterns = None
+        for _ in range(rounds):
+            patterns, new = _learned(rows.select("text"), confirmed, trusted, keep)
+            if new.isEmpty():
+                break
+            learned = new if learned is None else learned.union(new).dropDuplicates(["identifier"])
+            cells = _cell_table(learned, "identifier", F.lit(1))
+            at = map_rows(rows.select("row_id", "text"), _occurrences(cells), "row_id long, start int, end int, context long, identifier long")
+            places = keep(at.join(learned, "identifier"))
+            confirmed = keep(confirmed.union(places.select("context", "identifier", "kind")).dropDuplicates(["context", "identifier"]))
+        usual = F.transform("marks", lambda m: F.struct(m["start"], m["kind"], m["end"], F.lit(False)).cast(SPAN))
+        if places is None:
+            found = scanned.withColumn("added", F.lit(None).cast(f"array<{SPAN}>"))
+        else:
+            span = F.struct("start", "kind", "end", F.lit(True)).cast(SPAN)
+            added = places.join(patterns, "context", "left_semi").groupBy("row_id").agg(F.collect_set(span).alias("added"))
+            found = scanned.join(added, "row_id", "left")
+        spans = F.array_sort(F.concat(usual, F.coalesce("added", F.array().cast(f"array<{SPAN}>"))))
+        return written(
+            found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", spans.alias("found"), "row_id"), "personal-data-spans"
+        )
 
 
 def span_list(found: Column) -> Column:
@@ -250,6 +320,6 @@ def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
     one's kind. Null texts stay null; columns keep their names, types and order.
     """
     learned = F.filter("found", lambda s: s["learned"])
-    spans = found.select(F.col("doc_id").alias("__doc_id"), learned.alias("__learned")).where(F.size("__learned") > 0)
-    joined = docs.join(spans.dropDuplicates(["__doc_id"]), F.col("doc_id") == F.col("__doc_id"), "left").drop("__doc_id")
+    spans = found.select(F.col("row_id").alias("__row_id"), learned.alias("__learned")).where(F.size("__learned") > 0)
+    joined = docs.join(spans.dropDuplicates(["__row_id"]), F.xxhash64("doc_id", "text") == F.col("__row_id"), "left").drop("__row_id")
     return change_text(joined, _redacted, "__learned")

@@ -51,7 +51,7 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     those learned from context as well.
     """
     found = personal_data.find_personal_data(documents(spark, folder))
-    return found.withColumn("spans", personal_data.span_list(F.col("found"))).drop("found")
+    return found.withColumn("spans", personal_data.span_list(F.col("found"))).drop("found", "row_id")
 
 
 def identify_language(spark: SparkSession, folder: str) -> DataFrame:
