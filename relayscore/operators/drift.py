@@ -39,7 +39,8 @@ def feature_drift(counts: DataFrame) -> DataFrame:
         F.min(F.when(F.col("n_train") > 0, F.col("value"))).alias("low"),
         F.max(F.when(F.col("n_train") > 0, F.col("value"))).alias("high"),
     )
-    block = (F.signum("value") * F.floor(100 * F.log1p(F.abs("value")))).cast("int")
+    # Infinite values get the outermost blocks; the logarithm of any other value is below 710.
+    block = (F.signum("value") * F.floor(100 * F.least(F.log1p(F.abs("value")), F.lit(1000.0)))).cast("int")
     blocked = known.select("feature", "value", block.alias("block"), F.col("n_train").alias("a"), F.col("n_topic").alias("b"))
     earlier = Window.partitionBy("feature").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     bases = blocked.groupBy("feature", "block").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).select(

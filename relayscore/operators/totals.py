@@ -13,7 +13,7 @@ from relayscore.functions.json import json_documents
 from relayscore.functions.payloads import decode_utf8, plain_name
 
 
-def _per_make(rows: DataFrame, *keys: str) -> DataFrame:
+def per_make(rows: DataFrame, *keys: str) -> DataFrame:
     """Number of records and sum of Quantity per ``keys`` and make, whatever its spelling."""
     spelled = rows.groupBy(*keys, "Make").agg(F.count("*").alias("n"), F.sum("Quantity").alias("q"))
     named = spelled.select(*keys, plain_name("Make").alias("make"), "n", "q")
@@ -26,7 +26,7 @@ def market_share(registrations: DataFrame) -> DataFrame:
     Null years and makes form groups of their own. A share is null in a year
     without registrations, a growth without a positive quantity in the year before.
     """
-    totals = _per_make(registrations, "Year").withColumn("quantity", F.coalesce("quantity", F.lit(0)))
+    totals = per_make(registrations, "Year").withColumn("quantity", F.coalesce("quantity", F.lit(0)))
     year, make = Window.partitionBy("Year"), Window.partitionBy("make").orderBy("Year")
     before = F.when(F.lag("Year").over(make) == F.col("Year") - 1, F.lag("quantity").over(make))
     return totals.select(
@@ -51,4 +51,4 @@ def monthly_totals(log: DataFrame, receipts: DataFrame) -> DataFrame:
     newest = F.struct("pass", -F.col("partition"), -F.col("offset"))
     counted = sent.groupBy("source_id").agg(F.max_by(F.struct(*place), newest).alias("m")).select("m.*")
     messages = log.join(counted, place, "left_semi").union(log.join(receipts, place, "left_anti"))
-    return _per_make(json_documents(messages, decode_utf8("value")), "Year", "Month")
+    return per_make(json_documents(messages, decode_utf8("value")), "Year", "Month")

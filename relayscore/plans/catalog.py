@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 from relayscore.functions import json as jsonf
 from relayscore.functions import payloads
-from relayscore.operators import drift, models, quality, records, totals
+from relayscore.operators import drift, models, quality, records, sketches, timelines, totals
 from relayscore.operators.layout import dealt, session_partitions
 from relayscore.plans import jobs
-from relayscore.schema import DEFAULT_GROUP_ID, DEFAULT_TOPIC, RECORD_FIELDS, RECORD_SCHEMA
+from relayscore.schema import DEFAULT_GROUP_ID, DEFAULT_TOPIC, ENVELOPE_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
 from relayscore.session import newest_version, run_folder
 from relayscore.sources import commits as commit_log
 from relayscore.sources import csv_files, topics
-from relayscore.streaming import sinks
+from relayscore.streaming import kept, sinks
 
 TOPIC_LOG = "car_topic_log"
 
@@ -198,10 +198,8 @@ def csv_encoding_detect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_to_parquet_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the CSV records as a typed Parquet table."""
-    out = run_folder(spark, "csv_landing")
-    csv_scan_typed(spark, folder).write.parquet(f"{out}/registrations")
-    return spark.read.parquet(f"{out}/registrations")
+    """Land the CSV records as a typed Parquet table; another run replaces them."""
+    return jobs.land_table(csv_scan_typed(spark, folder), f"{run_folder(spark, 'csv_landing')}/registrations")
 
 
 def csv_bad_lines_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,6 +305,21 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return commit_log.consumer_lag(_log(spark, folder), _commits(spark, folder))
 
 
+def group_lag_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How far behind each consumer group was at every commit."""
+    return timelines.lag_history(_commits(spark, folder), _log(spark, folder))
+
+
+def find_offset_rewinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a group's position went backwards, and when it had caught up; kept by a stream of its commits."""
+    out = run_folder(spark, "rewinds")
+    stream = spark.readStream.schema(_commits(spark, folder).schema).option("pathGlobFilter", "consumer_commits.parquet").parquet(folder)
+    for _ in range(2):
+        sinks.run_to_end(jobs.keep_rewinds(stream, f"{out}/table", f"{out}/checkpoint"))
+    found = kept.read_kept(spark, f"{out}/table").where("kind is not null")
+    return found.select(*timelines.COMMIT_KEY, "committed_at", "from_offset", "to_offset", "kind", "caught_up_at")
+
+
 def collect_topic_for_group(spark: SparkSession, folder: str, group_id: str = DEFAULT_GROUP_ID) -> DataFrame:
     """Land the group's unread records and advance its position; a second run lands nothing."""
     out = run_folder(spark, "collect_for_group")
@@ -391,7 +404,35 @@ def upsert_topic_to_table(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "upsert_topic")
     for _ in range(2):
         sinks.run_to_end(jobs.upsert_records(_stream(spark, folder), f"{out}/table", f"{out}/checkpoint"))
-    return newest_version(spark, f"{out}/table").select(*RECORD_FIELDS, "updated_at")
+    return kept.read_kept(spark, f"{out}/table").select(*RECORD_FIELDS, F.col("timestamp").alias("updated_at"))
+
+
+def registration_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every figure reported for a year, month, make and model, with the time in which it was the newest."""
+    out = run_folder(spark, "registration_history")
+    for _ in range(2):
+        sinks.run_to_end(jobs.keep_figure_history(_stream(spark, folder), f"{out}/table", f"{out}/checkpoint"))
+    spans = kept.read_kept(spark, f"{out}/table").where("changed")
+    return spans.select(*RECORD_FIELDS, F.col("timestamp").alias("valid_from"), "valid_to")
+
+
+def drop_retried_sends(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic without the copies that arise when a producer retries a send; replays of whole files stay."""
+    out = run_folder(spark, "drop_retries")
+    for _ in range(2):
+        sinks.run_to_end(jobs.drop_retried_sends(_stream(spark, folder), f"{out}/messages", f"{out}/checkpoint"))
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{out}/messages/*")
+
+
+def producer_passes(spark: SparkSession, folder: str) -> DataFrame:
+    """The producer's passes over its files, told apart by pauses, and how much of each repeats earlier messages."""
+    return timelines.producer_passes(_log(spark, folder))
+
+
+def distinct_models_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """How many different payloads and vehicle models the topic carried per hour, per day and overall."""
+    hours = jobs.export_result(spark, sketches.hourly_sketches(_log(spark, folder)), f"{run_folder(spark, 'sketches')}/hours")
+    return sketches.distinct_by_period(hours)
 
 
 # ---- models ------------------------------------------------------------------
@@ -474,6 +515,17 @@ def evaluate_held_out_year(spark: SparkSession, folder: str, year: int = 2025) -
     return jobs.evaluate_held_out_year(spark, table(spark, folder, "registrations"), run_folder(spark, "held_out_year"), year)
 
 
+def score_stream_expected_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every topic record with the quantity to expect, from a count model of the registrations."""
+    out = run_folder(spark, "expected_quantity")
+    for _ in range(2):
+        query = jobs.score_expected_quantity(
+            _stream(spark, folder), table(spark, folder, "registrations"), f"{out}/model", f"{out}/scored", f"{out}/checkpoint"
+        )
+        sinks.run_to_end(query)
+    return spark.read.parquet(f"{out}/scored")
+
+
 def stream_score(spark: SparkSession, folder: str) -> DataFrame:
     """The registrations model applied to every complete record of the topic stream."""
     out = run_folder(spark, "stream_score")

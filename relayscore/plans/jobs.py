@@ -8,6 +8,8 @@ run that stops by itself, or an interval such as "10 seconds" to keep running.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -18,13 +20,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from relayscore.functions.json import frame_to_json, json_documents, parse_frame
 from relayscore.functions.payloads import decode_utf8, format_message
-from relayscore.operators import models
+from relayscore.operators import expected, models, timelines
 from relayscore.operators.records import DEFAULT_PREDICATE, filter_predicate, label_derive, parsed_records, table_replay
 from relayscore.schema import DEFAULT_GROUP_ID, RECORD_FIELDS, RECORD_SCHEMA
+from relayscore.session import finished, newest_version, scratch
 from relayscore.sources import commits as commit_log
 from relayscore.sources.csv_files import csv_json_values, csv_records
 from relayscore.sources.topics import Topic, end_offsets, json_messages, publish, read_topic, stream_topic
-from relayscore.streaming import sinks
+from relayscore.streaming import kept, sinks
 
 SCORED_COLUMNS = (*RECORD_FIELDS, "label", "prediction")
 
@@ -173,20 +176,101 @@ def hourly_totals(stream: DataFrame, table: str, checkpoint: str, trigger: str |
     return sinks.replace_table(totals.select(F.col("window.start").alias("hour_start"), "n_messages", "n_records", "quantity"), table, checkpoint, trigger)
 
 
+def _keyed_records(stream: DataFrame) -> DataFrame:
+    """Records with their place on the topic; those that lack a part of the key are left out."""
+    records = json_documents(stream, decode_utf8("value"), keep=("timestamp", "partition", "offset"))
+    return records.dropna(subset=timelines.RECORD_KEY)
+
+
 def upsert_records(stream: DataFrame, table: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Keep the newest Quantity and Pct of each year, month, make and model in ``table``.
 
     The newest record is that of the latest message timestamp, then of the
     largest partition, offset and place in the message, so the order in which
-    messages are read doesn't matter. Records that lack a part of the key are
-    left out.
+    messages are read doesn't matter. Read it with ``kept.read_kept``.
+    """
+    return kept.keep_by_key(_keyed_records(stream), table, checkpoint, timelines.RECORD_KEY, timelines.newest_figures, trigger=trigger)
+
+
+def keep_figure_history(stream: DataFrame, table: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep all figures of each year, month, make and model in ``table``, with the time in which each was the newest.
+
+    A message that is read late takes its place in time. Rows with ``changed`` are
+    the spans; the others repeat the figures before them and are kept because a late
+    message may come in between.
+    """
+    return kept.keep_by_key(_keyed_records(stream), table, checkpoint, timelines.RECORD_KEY, timelines.figure_history, trigger=trigger)
+
+
+def keep_rewinds(commits: DataFrame, table: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep the commits of each group and partition in ``table``, and with a ``kind`` the places where it went backwards.
+
+    Commits may arrive in any order and however late.
+    """
+
+    def merge(rows: DataFrame) -> DataFrame:
+        every = rows.where("offset is not null").distinct()
+        return every.unionByName(timelines.rewinds(every), allowMissingColumns=True)
+
+    columns = [*timelines.COMMIT_KEY, "committed_at", "offset"]
+    return kept.keep_by_key(commits.select(*columns), table, checkpoint, timelines.COMMIT_KEY, merge, trigger=trigger)
+
+
+def drop_retried_sends(
+    stream: DataFrame, output: str, checkpoint: str, within_seconds: int = 10, delay_seconds: int = 3 * 86_400, trigger: str | None = None
+) -> StreamingQuery:
+    """Pass on each message unless it repeats one that was sent at most ``within_seconds`` before or after it.
+
+    The other message has the same partition, key and value and a smaller offset.
+    Messages that are more than ``delay_seconds`` behind the latest one before them
+    are passed on as they are. So only digests of younger messages need to be
+    remembered; they lie beside the checkpoint, a version for each micro-batch. Each
+    partition's messages must arrive by offset. A batch that is replayed after a
+    crash finds its finished output and isn't written again.
+    """
+    memory = f"{checkpoint}-sends"
+
+    def save(batch: DataFrame, epoch_id: int) -> None:
+        spark, version = batch.sparkSession, f"{epoch_id:012d}"
+        seen = newest_version(spark, memory, before=version)
+        with scratch(spark, "sends") as keep:
+            columns = ["partition", "offset", "timestamp", F.sha2("key", 256).alias("key"), F.sha2("value", 256).alias("value")]
+            sends = keep(timelines.mark_outdated(batch.select(*columns), seen, delay_seconds)).where("not outdated").drop("outdated")
+            if seen is not None:
+                sends = sends.unionByName(seen)
+            again = keep(timelines.retries(sends, within_seconds))
+            if not finished(spark, f"{output}/{version}"):
+                batch.join(again, ["partition", "offset"], "left_anti").select(*batch.columns).write.mode("append").parquet(f"{output}/{version}")
+            if not finished(spark, f"{memory}/{version}"):
+                latest = sends.groupBy("partition").agg(F.max("timestamp").alias("latest"))
+                age = F.unix_seconds("latest") - F.unix_seconds("timestamp")
+                young = sends.join(latest, "partition").where(age <= delay_seconds + within_seconds + 1)
+                young.select(*sends.columns).write.mode("append").parquet(f"{memory}/{version}")
+
+    return sinks.for_each_batch(stream, save, checkpoint, trigger)
+
+
+def land_table(table: DataFrame, path: str) -> DataFrame:
+    """Write ``table`` as the newest version under ``path``; readers keep the last one until it is finished."""
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    table.write.parquet(f"{path}/{version}")
+    return newest_version(table.sparkSession, path)
+
+
+def score_expected_quantity(
+    stream: DataFrame, training: DataFrame, model_path: str, output: str, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
+    """Append every message's record with the quantity to expect of its year, month and make.
+
+    The model at ``model_path`` is used; without one it is fitted on ``training`` and
+    saved there before the stream starts, so a restart scores with the same model.
     """
-    key = ["Year", "Month", "Make", "Model"]
-    place = ["timestamp", "partition", "offset", "item"]
-    records = json_documents(stream, decode_utf8("value"), keep=("timestamp", "partition", "offset")).dropna(subset=key)
-    figures = F.struct("Quantity", "Pct", F.col("timestamp").alias("updated_at"))
-    newest = records.groupBy(*key).agg(F.max_by(figures, F.struct(*place)).alias("newest"))
-    return sinks.replace_table(newest.select(*key, "newest.*"), table, checkpoint, trigger)
+    spark = training.sparkSession
+    if not finished(spark, model_path):
+        expected.fit_weights(training).coalesce(1).write.parquet(model_path)
+    weights = spark.read.schema(expected.WEIGHTS_SCHEMA).parquet(model_path)
+    scored = expected.with_expected(parsed_records(stream, keep=("partition", "offset")), weights)
+    return sinks.append_to_folder(scored.select("partition", "offset", *RECORD_FIELDS, "expected"), output, checkpoint, trigger=trigger)
 
 
 def evaluate_held_out_year(spark: SparkSession, table: DataFrame, output: str, year: int = 2025) -> DataFrame:

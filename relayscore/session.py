@@ -62,11 +62,19 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/relayscore/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def newest_version(spark: SparkSession, path: str) -> DataFrame | None:
-    """The finished table under ``path`` whose folder name sorts last, or None without any."""
+def newest_version(spark: SparkSession, path: str, before: str | None = None) -> DataFrame | None:
+    """The finished table under ``path`` whose folder name sorts last, or last ``before`` a name; None without any."""
     finished = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
-    found = finished.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(finished)
-    return spark.read.parquet(max(f.getPath().getParent().toString() for f in found)) if found else None
+    found = finished.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(finished) or []
+    folders = [f.getPath().getParent() for f in found]
+    versions = [(f.getName(), f.toString()) for f in folders if before is None or f.getName() < before]
+    return spark.read.parquet(max(versions)[1]) if versions else None
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a table at ``path`` was written to its end."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from relayscore.schema import ENVELOPE_SCHEMA, RECORD_SCHEMA
 from relayscore.session import newest_version
 from relayscore.sources.topics import Topic, stream_topic
 from relayscore.streaming import sinks
+from relayscore.streaming.kept import read_kept
 from tests import reference as ref
 
 HOUR = dt.datetime(2026, 2, 1, 10, tzinfo=dt.timezone.utc)
@@ -48,7 +49,7 @@ def test_upsert_keeps_the_newest_record_whatever_the_order(spark, scratch):
     def run():
         stream = stream_topic(spark, topic, "earliest")
         sinks.run_to_end(jobs.upsert_records(stream, f"{scratch}/table", f"{scratch}/checkpoint"))
-        return {r["Model"]: r["Quantity"] for r in newest_version(spark, f"{scratch}/table").collect()}
+        return {r["Model"]: r["Quantity"] for r in read_kept(spark, f"{scratch}/table").collect()}
 
     _append(spark, topic, (0, 5, _record(1)), (1, 5, b"[" + _record(2) + b"," + _record(3) + b"]"), (2, 0, _record(9, Make=None)))
     assert run() == {"m": 3} == run()
@@ -90,6 +91,8 @@ def test_drift_equals_distance_of_cumulative_shares(spark):
     assert _drift(spark, [1.0, 2.0], [2.0, 1.0, 1.0, 2.0]) == (2, 4, 0, 0, 0.0, 0.0)
     assert _drift(spark, [], [1.0]) == (0, 1, 0, 0, None, None)
     assert _drift(spark, [], []) == (0, 0, 0, 0, None, None)
+    endless = float("inf")
+    assert _drift(spark, [1.0, 2.0], [endless, -endless, 1.0, 2.0]) == (2, 4, 0, 0, 0.25, 0.5)
 
 
 def test_held_out_year_beats_the_median(spark, scratch):
