@@ -167,8 +167,11 @@ def remove_repeated_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` without the later copies in ``passages``; the earliest copy of each stays.
 
     Documents stay even when all of their text is a copy, then with an empty
-    text. Columns keep their names, types and order.
+    text. Rows that share a doc_id but not their text can't be told apart by
+    ``passages`` and stay whole. Columns keep their names, types and order.
     """
-    by_doc = passages.groupBy(F.col("doc_id").alias("__doc_id")).agg(F.collect_list(F.struct("start_word", "n_words")).alias("__passages"))
+    text = F.xxhash64("text")
+    several = docs.groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low != high")
+    by_doc = passages.join(several, "doc_id", "left_anti").groupBy(F.col("doc_id").alias("__doc_id")).agg(F.collect_list(F.struct("start_word", "n_words")).alias("__passages"))
     joined = docs.join(by_doc, F.col("doc_id") == F.col("__doc_id"), "left").drop("__doc_id")
     return change_text(joined, _without, "__passages")

@@ -69,6 +69,15 @@ def test_passages_equal_brute_force(docs, corpus):
     assert got == want and {101, 105, 211, 309} <= set(got) and 100 not in got
 
 
+def test_rows_that_share_an_id_but_not_their_text_stay_whole(spark, prose):
+    passage = prose("en", 60, "shared by three")
+    rows = [(1, passage), (2, f"{passage} and on"), (2, "short"), (3, f"so {passage} on"), (3, f"so {passage} on")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for order in (docs, docs.orderBy("text")):
+        cut = remove_repeated_passages(order, find_repeated_passages(order))
+        assert sorted(map(tuple, cut.collect())) == sorted([*rows[:3], (3, "so on"), (3, "so on")])
+
+
 def test_removal_keeps_one_copy_of_each_passage(docs, corpus):
     want, words = _covered(corpus)
     cut = remove_repeated_passages(docs, find_repeated_passages(docs))
