@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from relayscore.functions import json as jsonf
 from relayscore.functions import payloads
-from relayscore.operators import drift, models, quality, records, sketches, timelines, totals
+from relayscore.operators import drift, forecast, models, quality, records, sketches, timelines, totals
 from relayscore.operators.layout import dealt, session_partitions
 from relayscore.plans import jobs
 from relayscore.schema import DEFAULT_GROUP_ID, DEFAULT_TOPIC, ENVELOPE_SCHEMA, RECORD_FIELDS, RECORD_SCHEMA
@@ -154,6 +154,11 @@ def make_market_share(spark: SparkSession, folder: str) -> DataFrame:
     return totals.market_share(table(spark, folder, "registrations"))
 
 
+def forecast_make_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each make's registrations to expect in the next twelve months, and when its level changed most."""
+    return forecast.forecast_makes(table(spark, folder, "registrations"))
+
+
 def reconcile_csv_with_topic(spark: SparkSession, folder: str) -> DataFrame:
     """CSV records that the topic lacks or holds fewer times than the files."""
     sent = csv_scan_typed(spark, folder, "ISO-8859-1")
