@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relayscore.llm.frames import written
@@ -55,6 +55,7 @@ def findings(docs: DataFrame) -> DataFrame:
     matches = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
     pieces = F.split("text", CANDIDATE, -1)
     found = docs.select("doc_id", "path", matches.alias("matches"), pieces.alias("pieces")).where(F.size("matches") > 0)
+    found = found.withColumn("row", F.monotonically_increasing_id())
     piece, match = (lambda i: F.get("pieces", i)), (lambda i: F.get("matches", i))
     # The match of an assigned value begins with the signs that assign it.
     signs = lambda m: F.regexp_extract(m, f"^{ASSIGNS}", 0)
@@ -64,14 +65,17 @@ def findings(docs: DataFrame) -> DataFrame:
             F.substring(m, F.length(signs(m)) + 1, F.length(m)).alias("value"),
             F.right(F.concat_ws("", piece(i - 1), match(i - 1), piece(i), signs(m)), F.lit(CONTEXT_CHARS)).alias("before"),
             F.left(F.concat_ws("", piece(i + 1), match(i + 1), piece(i + 2)), F.lit(CONTEXT_CHARS)).alias("after"),
-            (
-                F.aggregate(F.slice("pieces", 1, i + 1), F.lit(0), lambda n, x: n + F.length(x))
-                + F.aggregate(F.slice("matches", 1, i), F.lit(0), lambda n, x: n + F.length(x))
-                + F.length(signs(m))
-            ).alias("start"),
+            i.alias("number"),
+            F.length(piece(i)).alias("gap"),
+            F.length(m).alias("length"),
+            F.length(signs(m)).alias("signs"),
         ),
     )
-    return found.select("doc_id", "path", F.explode(at).alias("f")).select("doc_id", "path", "f.*")
+    each = found.select("doc_id", "path", "row", F.explode(at).alias("f")).select("doc_id", "path", "row", "f.*")
+    # One running sum per text tells where its matches lie, however many it has.
+    so_far = Window.partitionBy("row").orderBy("number")
+    start = F.sum(F.col("gap") + F.col("length")).over(so_far) - F.col("length") + F.col("signs")
+    return each.select("doc_id", "path", "value", "before", "after", start.cast("int").alias("start"))
 
 
 def common_words(docs: DataFrame, n: int = DICTIONARY_WORDS) -> list[str]:
