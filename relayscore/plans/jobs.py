@@ -149,11 +149,11 @@ def collect_topic_for_group(
     commits are appended. Records are written before the commit, so a crash in
     between repeats rows rather than losing them.
     """
-    # The ends are fixed first: messages that arrive during the run belong to the next one.
-    ends = {r["partition"]: r["latest"] for r in end_offsets(read_topic(spark, topic)).collect()}
-    log = read_topic(spark, topic, ending=ends)
     commits = commit_log.read_commits(spark, [*commit_sources, commit_path])
-    unread = commit_log.unread_messages(log, commits, group_id, topic.name)
+    positions = {r["partition"]: r["position"] for r in commit_log.group_positions(commits, group_id, topic.name).collect()}
+    # Both reads begin at the positions. The ends are fixed first: messages that arrive during the run belong to the next one.
+    ends = {r["partition"]: r["latest"] for r in end_offsets(read_topic(spark, topic, starting=positions)).collect()}
+    unread = read_topic(spark, topic, starting=positions, ending={p: ends.get(p, o) for p, o in (positions | ends).items()})
     records = json_documents(unread, decode_utf8("value")).select(*RECORD_FIELDS)
     records.write.mode("append").parquet(table)
     commit_log.commit_positions(unread, group_id, commit_path, topic.name)

@@ -77,6 +77,12 @@ def finished(spark: SparkSession, path: str) -> bool:
     return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote itself in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def scratch(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Within the block, write tables to the shared folder and read them back; they are removed behind it.
@@ -93,5 +99,4 @@ def scratch(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], D
     try:
         yield keep
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove_own(spark, folder)

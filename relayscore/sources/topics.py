@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 
 from relayscore.operators.layout import dealt
 from relayscore.schema import DEFAULT_TOPIC, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
-from relayscore.session import newest_version, scratch
+from relayscore.session import newest_version, remove_own, scratch
 
 # monotonically_increasing_id() keeps the row's index within its task in the low 33 bits.
 _ROW_BITS = 33
@@ -275,12 +275,24 @@ def next_offsets(spark: SparkSession, topic: Topic) -> DataFrame:
     return notes.union(later).groupBy("partition").agg(F.max("latest").alias("latest"))
 
 
+# The last note that this process wrote for each topic.
+_own_notes: dict[str, str] = {}
+
+
 def _note_offsets(offsets: DataFrame, topic: Topic) -> None:
-    """Note the next offsets, one row per topic partition, under a name that sorts behind the earlier notes."""
+    """Note the next offsets, one row per topic partition, under a name that sorts behind the earlier notes.
+
+    The note that this process wrote before is removed, so a stream that appends for
+    months leaves one note to look for.
+    """
     rows = offsets.collect()
     version = f"{sum(r['latest'] for r in rows):020d}-{uuid.uuid4().hex[:8]}"
     stored = offsets.sparkSession.createDataFrame(rows, "partition int, latest bigint").coalesce(1)
-    stored.write.parquet(f"{topic.path}/{NOTES}/{topic.name}/{version}")
+    notes = f"{topic.path}/{NOTES}/{topic.name}"
+    stored.write.parquet(f"{notes}/{version}")
+    if notes in _own_notes:
+        remove_own(offsets.sparkSession, f"{notes}/{_own_notes[notes]}")
+    _own_notes[notes] = version
 
 
 def json_messages(df: DataFrame, value: Column, key: Column | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import unicodedata
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,6 +156,14 @@ def test_next_offsets_continue_from_the_note_and_survive_its_loss(spark, scratch
     assert stored.select("partition", "offset").distinct().count() == stored.count()
 
 
+def test_a_process_leaves_one_note_of_offsets(spark, scratch):
+    topic = Topic.folder(f"{scratch}/topic")
+    for n in range(1, 4):
+        publish(spark.createDataFrame([(b"x",)] * n, "value binary"), topic)
+        assert len(list(Path(scratch).glob("topic/*/*/*/_SUCCESS"))) == 1
+    assert read_topic(spark, topic).select("partition", "offset").distinct().count() == 6
+
+
 def test_later_publishes_skip_earlier_messages(spark, scratch):
     topic = Topic.folder(f"{scratch}/topic")
     publish(spark.range(50).select(F.lit(b"{}").alias("value")), topic)
