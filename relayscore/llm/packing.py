@@ -8,8 +8,8 @@ document. So windows are full, and few documents are cut.
 
 Each task packs the documents of its own input split, which needs no shuffle and
 no common state: a rerun of a lost task gives the same sequences. Its last
-documents fill windows of ever smaller tiers, and less than one window of the
-smallest tier is padded.
+documents fill windows of ever smaller tiers; what is left in the end gets a padded
+window of its own.
 """
 
 from __future__ import annotations
