@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 
 from relayscore.llm import inner_product_search, packing, piece_codec, url_rules
 
-FOLDER = Path(os.environ["TOKENIZER_DIR"])
+FOLDER = Path(os.environ.get("TOKENIZER_DIR", ""))
+needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder of tokenizer files")
 ODD = ["a", "aa", "'s", " the", "é", "漢字", "😀", " ", "  ", "\n", "\t", "\x1c", "\x85", "ing", "▁", "<s>", "<|endoftext|>", "12", "!!"]
 
 
@@ -24,6 +25,7 @@ def odd_texts():
     return ["".join(rng.choices(ODD, k=rng.randint(0, 300))) for _ in range(150)]
 
 
+@needs_tokenizers
 def test_pieces_by_chunks_equal_the_whole_encoding(spark, docs, odd_texts):
     model = (FOLDER / "piece_bpe_32k.model").read_bytes()
     whole = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -38,6 +40,7 @@ def test_pieces_by_chunks_equal_the_whole_encoding(spark, docs, odd_texts):
         assert decoded[i] == (text or "").replace("▁", " ")
 
 
+@needs_tokenizers
 def test_packed_pieces_hold_each_token_once(docs, spark, odd_texts):
     source = (FOLDER / "byte_bpe_50k.json").read_text()
     plain = Tokenizer.from_str(source)
