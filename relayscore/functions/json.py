@@ -184,11 +184,63 @@ def top_level_keys(text: Column | str) -> Column:
     return F.array_distinct(F.map_keys(F.from_json(_col(text), "map<string,string>", _STRICT)))
 
 
-def _element_texts(text: str) -> Column:
-    """The texts of an array's elements; null for elements that are known not to be objects."""
-    texts = F.from_json(text, "array<string>", _STRICT)
-    kinds = F.transform(F.try_parse_json(F.col(text)).try_cast("array<variant>"), F.schema_of_variant)
-    return F.transform(texts, lambda e, i: F.when(F.coalesce(F.get(kinds, i).startswith("OBJECT"), kinds.isNull()), e))
+# From where the last match ended: all text and keys up to a string value, then that string.
+_NEXT_STRING = r'(?s)\G((?:[^"]++|"(?:[^"\\]++|\\.)*+"\s*+:)*+)"((?:[^"\\]++|\\.)*+)"'
+MARK = "~"
+
+
+def mark_strings(text: Column | str) -> Column:
+    """The JSON text with ``MARK`` put before the content of every string value.
+
+    Spark reads a string and a number into a text field alike; in marked text they
+    stay apart: the string ``"5"`` is read as ``~5``, the number as ``5``. Keys
+    and all other values are left as they are.
+    """
+    return F.regexp_replace(_col(text), _NEXT_STRING, f'$1"{MARK}$2"')
+
+
+def key_kinds(text: Column | str) -> Column:
+    """Distinct pairs (key_name, kind) of the JSON object that the text begins with; null without one.
+
+    Kinds are null, boolean, integer (a number without fraction or exponent),
+    decimal (any other number, NaN and infinities), string, array and object.
+    """
+    entries = F.map_entries(F.from_json(mark_strings(text), "map<string,string>", _STRICT))
+
+    def pair(entry: Column) -> Column:
+        value = entry["value"]
+        kind = (
+            F.when(value.isNull(), "null")
+            .when(value.startswith(MARK), "string")
+            .when(value.startswith("{"), "object")
+            .when(value.startswith("["), "array")
+            .when(value.isin("true", "false"), "boolean")
+            .when(value.rlike("^-?[0-9]+$"), "integer")
+            .otherwise("decimal")
+        )
+        return F.struct(entry["key"].alias("key_name"), kind.alias("kind"))
+
+    return F.array_distinct(F.transform(entries, pair))
+
+
+def element_texts(text: Column | str) -> Column:
+    """An array's elements as structs of their text, plain and with marked strings; null for those that are no objects."""
+    plain, marked = (F.from_json(t, "array<string>", _STRICT) for t in (_col(text), mark_strings(text)))
+    both = F.arrays_zip(plain.alias("plain"), marked.alias("marked"))
+    return F.transform(both, lambda e: F.when(e["marked"].startswith("{"), e))
+
+
+def _element_record(element: Column, schema: T.StructType) -> Column:
+    """The record of one of the ``element_texts``.
+
+    Taking an element out of its array puts quotes around a bare NaN. In marked
+    text a string never looks like that, so numbers are read from there.
+    """
+    record, numbers = parse_typed(element["plain"], schema), parse_typed(element["marked"], schema)
+    for f in schema.fields:
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            record = record.withField(f.name, numbers[f.name])
+    return record
 
 
 def json_documents(
@@ -207,10 +259,7 @@ def json_documents(
 
     Arrays of objects are read element by element with typed and all-text
     parses of the whole array, exactly as single objects are. An array that
-    mixes objects with other values is read as element texts instead, with the
-    kind of each element taken from a variant. Only where the array holds bare
-    NaN tokens, which variants don't accept, a string element that holds object
-    text is read as that object, and the NaN comes back as the string "NaN".
+    mixes objects with other values is read as element texts instead.
     """
     text = _col(text)
     kept = [F.col(k) for k in keep]
@@ -228,7 +277,7 @@ def json_documents(
         "_text",
         "_typed_arr",
         "_shadow_arr",
-        F.when(bracket & F.col("_typed_arr").isNull(), _element_texts("_text")).alias("_text_arr"),
+        F.when(bracket & F.col("_typed_arr").isNull(), element_texts("_text")).alias("_text_arr"),
     )
     single = mixed.select(
         *kept,
@@ -245,7 +294,7 @@ def json_documents(
         )
         .when(
             F.col("_text_arr").isNotNull(),
-            F.transform("_text_arr", lambda e: record_from(parse_typed(e, schema), parse_as_text(e, schema), schema)),
+            F.transform("_text_arr", lambda e: _element_record(e, schema)),
         )
         .otherwise(F.array(record_from(F.col("_typed"), parse_as_text("_text", schema), schema)))
     )

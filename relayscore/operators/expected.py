@@ -3,7 +3,8 @@
 Poisson regression with a logarithmic link: the expected count is a product of a
 base, a yearly growth, and a factor each for the month and the make. Rows are summed
 per year, month and make first, which leaves the fit as it is. The model is a small
-table of weights, one per factor; MLlib fits up to about 4,000 makes at a time.
+table of weights, one per factor, and the number of rows that it was fitted on; MLlib
+fits up to about 4,000 makes at a time.
 """
 
 from __future__ import annotations
@@ -34,13 +35,15 @@ def fit_weights(registrations: DataFrame) -> DataFrame:
     """The weights (feature, value, weight) that make the ``training_rows`` most likely.
 
     A month or make whose quantities are all 0 has a weight of minus infinity. Without
-    any positive quantity there are only such weights.
+    any positive quantity there are only such weights. The feature ``rows`` holds the
+    number of training rows.
     """
     cells = per_make(training_rows(registrations), "Year", "Month").select(
         (F.col("Year") - MIDDLE).cast("double").alias("Year"), F.col("Month").cast("string").alias("Month"), "make",
         F.col("n_records").cast("double").alias("n"), (F.col("quantity") / F.col("n_records")).alias("mean"),
     ).persist()
-    rows, names = [], {}
+    n = cells.agg(F.sum("n")).first()[0]
+    rows, names = [("rows", None, n)] if n else [], {}
     for feature in ("Month", "make"):
         totals = {r[feature]: r["total"] for r in cells.groupBy(feature).agg(F.sum("mean").alias("total")).collect()}
         rows += [(feature, value, -math.inf) for value, total in totals.items() if not total]
@@ -82,3 +85,21 @@ def with_expected(records: DataFrame, weights: DataFrame) -> DataFrame:
     expected = F.exp(by_feature.get(("base", None), 0.0) + growth + month + F.col("_weight"))
     named = records.withColumn("_make", plain_name("Make")).join(makes, "_make", "left")
     return named.withColumn("expected", expected).drop("_make", "_weight")
+
+
+def compare_models(models: dict[str, DataFrame], test: DataFrame) -> DataFrame:
+    """Per named model: its training rows, the test rows and the mean distance of ``expected`` from Quantity.
+
+    Test rows are those that the first model can predict. The model with the smaller
+    distance is ``kept``, the first one if they are equal or there are no test rows.
+    """
+    scored = test
+    for i, weights in enumerate(models.values()):
+        scored = with_expected(scored, weights).withColumnRenamed("expected", f"_{i}")
+    errors = [F.avg(F.abs(F.col(f"_{i}") - F.col("Quantity"))) for i in range(len(models))]
+    n_test, *means = scored.where("_0 is not null").agg(F.count("*"), *errors).first()
+    best = min(range(len(means)), key=lambda i: (means[i] is None, means[i] or 0.0, i))
+    rows = []
+    for i, (name, weights) in enumerate(models.items()):
+        rows.append((name, int(weights.where("feature = 'rows'").agg(F.sum("weight")).first()[0] or 0), n_test, means[i], i == best))
+    return test.sparkSession.createDataFrame(rows, "model string, n_train long, n_test long, mean_error double, kept boolean")

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relayscore.functions import csv as csvf
 from relayscore.functions import json as jsonf
-from relayscore.functions.payloads import decode_utf8, has_non_ascii, is_valid_utf8, spelling_key
+from relayscore.functions.payloads import decode_latin1, decode_utf8, has_non_ascii, is_valid_utf8, spelling_key
 from relayscore.schema import RECORD_FIELDS, RECORD_SCHEMA
 from relayscore.sources.csv_files import data_lines, header_lines
 
@@ -115,6 +115,65 @@ def read_clean_records(spark, folder: str, schema: T.StructType = RECORD_SCHEMA)
     return spark.read.parquet(folder).select("partition", "offset", *[f.name for f in schema.fields])
 
 
+def _repaired_value(raw: Column, kind: T.DataType) -> Column:
+    """A number field's value from its marked text: strings that hold a number count as that number."""
+    digits = F.regexp_replace(raw, f"^{jsonf.MARK}", "")
+    number = F.when(digits.rlike(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?$"), digits.try_cast("double"))
+    if isinstance(kind, (T.FloatType, T.DoubleType)):
+        # Spark may put quotes around NaN and infinities that aren't strings.
+        return F.when(raw.startswith(jsonf.MARK), number.cast(kind)).otherwise(F.trim(raw, F.lit('"')).try_cast(kind))
+    return F.when(number == F.floor(number), number.try_cast(kind))
+
+
+def repair_messages(quarantine: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+    """The messages with ``records``: what can be read of them without loss, or null.
+
+    Text that isn't valid UTF-8 is read as ISO-8859-1, and a non-empty array of
+    objects as one record per object. In number fields, strings that hold a JSON
+    number count as that number, and whole numbers such as 2017.0 as integers. A
+    message has records only if every field that is present gets a value in all of them.
+    """
+    value, columns = F.col("value"), quarantine.columns
+    text = F.when(is_valid_utf8(value), decode_utf8(value)).otherwise(decode_latin1(value))
+    texts = quarantine.withColumn("_text", text)
+    single = F.array(F.struct(F.col("_text").alias("plain"), jsonf.mark_strings("_text").alias("marked")))
+    elements = F.when(F.col("_text").rlike(r"^\s*\["), jsonf.element_texts("_text")).otherwise(single)
+    parses = F.transform(
+        "_elements",
+        lambda e: F.struct(jsonf.parse_as_text(e["plain"], schema).alias("plain"), jsonf.parse_as_text(e["marked"], schema).alias("marked")),
+    )
+
+    def record(parse: Column) -> Column:
+        fields = [
+            (parse["plain"][f.name] if isinstance(f.dataType, T.StringType) else _repaired_value(parse["marked"][f.name], f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
+        return F.struct(*fields)
+
+    def whole(parse: Column, found: Column) -> Column:
+        is_object = parse["marked"].isNotNull() & parse["marked"][jsonf.CORRUPT_FIELD].isNull()
+        return is_object & (F.size(jsonf.lost_from(found, parse["marked"], [f.name for f in schema.fields])) == 0)
+
+    read = texts.withColumn("_elements", elements).withColumn("_parses", parses).withColumn("_records", F.transform("_parses", record))
+    checks = F.zip_with("_parses", "_records", whole)
+    complete = (F.size("_records") > 0) & F.forall(checks, lambda c: F.coalesce(c, F.lit(False)))
+    return read.select(*columns, F.when(complete, F.col("_records")).alias("records"))
+
+
+def payload_schema_by_day(log: DataFrame) -> DataFrame:
+    """Per UTC day: the payloads' top-level keys, the kinds of their values and how many messages carry each.
+
+    Only payloads that begin with a complete JSON object count. ``is_new`` marks a
+    key with a kind of value that no earlier day had, so a day's rows never depend
+    on later days. Days are counted before they are compared.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86_400).cast("int"))
+    pairs = log.select(day.alias("day"), F.explode(jsonf.key_kinds(decode_utf8("value"))).alias("pair"))
+    counts = pairs.groupBy("day", "pair.key_name", "pair.kind").agg(F.count("*").alias("n_messages"))
+    first = F.min("day").over(Window.partitionBy("key_name", "kind"))
+    return counts.withColumn("is_new", F.col("day") == first)
+
+
 def mistyped_field_audit(log: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
     """Per field: messages with the key holding a value, and those whose value parses to null."""
     parsed = jsonf.with_parses(log, decode_utf8("value"), schema)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from relayscore.functions import json as jsonf
 from relayscore.functions import payloads
@@ -124,6 +125,21 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     return quality.read_quarantine(spark, quarantine)
 
 
+def repair_quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the quarantined records that can be read without loss; a second run publishes nothing."""
+    out = run_folder(spark, "repair_quarantined")
+    topic = topics.Topic.folder(f"{out}/topic", "registrations_repaired")
+    quarantine = quarantine_bad_messages(spark, folder)
+    for _ in range(2):
+        repaired = jobs.repair_quarantined(quarantine, topic, f"{out}/repairs")
+    return repaired
+
+
+def payload_schema_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Day by day, the payloads' keys and kinds of value, and which of them are new."""
+    return quality.payload_schema_by_day(_log(spark, folder))
+
+
 def mistyped_field_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per record field: values present and values lost to a wrong type."""
     return quality.mistyped_field_audit(_log(spark, folder))
@@ -159,14 +175,28 @@ def forecast_make_registrations(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_makes(table(spark, folder, "registrations"))
 
 
+def _as_sent(rows: DataFrame) -> DataFrame:
+    """CSV records as the producer sends them: the text NA is a null."""
+    return rows.withColumns({c: F.nullif(F.col(c), F.lit("NA")) for c in ("Make", "Model")})
+
+
 def reconcile_csv_with_topic(spark: SparkSession, folder: str) -> DataFrame:
     """CSV records that the topic lacks or holds fewer times than the files."""
-    sent = csv_scan_typed(spark, folder, "ISO-8859-1")
-    # The producer sends the text NA as a null.
-    sent = sent.withColumns({c: F.nullif(F.col(c), F.lit("NA")) for c in ("Make", "Model")})
+    sent = _as_sent(csv_scan_typed(spark, folder, "ISO-8859-1"))
     return records.missing_records(sent, json_documents(spark, folder).select(*RECORD_FIELDS))
 
 
+def audit_sent_files(spark: SparkSession, folder: str, limit: float = 0.001) -> DataFrame:
+    """For every line of the files that were sent: is its record on the topic, there with other values, or missing?"""
+    lines = table(spark, folder, "sent_csv_lines")
+    sent = _as_sent(csv_files.csv_records(lines, encoding="ISO-8859-1", keep_position=True))
+    # Integers may have been written with a fraction of 0, as in 2017.0.
+    wide = T.StructType([T.StructField(f.name, T.DoubleType() if f.dataType == T.IntegerType() else f.dataType) for f in RECORD_SCHEMA])
+    received = jsonf.json_documents(_log(spark, folder), payloads.decode_utf8("value"), wide, keep=("partition", "offset"))
+    whole = {f.name: F.when(F.col(f.name) == F.floor(f.name), F.col(f.name).try_cast("int")) for f in RECORD_SCHEMA if f.dataType == T.IntegerType()}
+    return jobs.trace_sent_records(sent, received.withColumns(whole), f"{run_folder(spark, 'audit_sent')}/lines", limit)
+
+
 def training_stream_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each model feature on the topic has moved from the CSV records that the model is fitted on."""
     counts = drift.value_counts(_training_records(spark, folder), json_parse(spark, folder), models.STREAM_FEATURES)
@@ -531,6 +561,12 @@ def score_stream_expected_quantity(spark: SparkSession, folder: str) -> DataFram
     return spark.read.parquet(f"{out}/scored")
 
 
+def refit_saved_model(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
+    """Refit the saved count model with the topic's records; it is replaced only by one that predicts ``year`` better."""
+    path = f"{run_folder(spark, 'refit')}/model"
+    return jobs.refit_expected_quantity(table(spark, folder, "registrations"), json_documents(spark, folder), path, year)
+
+
 def stream_score(spark: SparkSession, folder: str) -> DataFrame:
     """The registrations model applied to every complete record of the topic stream."""
     out = run_folder(spark, "stream_score")

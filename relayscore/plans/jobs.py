@@ -20,13 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from relayscore.functions.json import frame_to_json, json_documents, parse_frame
 from relayscore.functions.payloads import decode_utf8, format_message
-from relayscore.operators import expected, models, timelines
+from relayscore.operators import expected, linkage, models, quality, timelines
 from relayscore.operators.records import DEFAULT_PREDICATE, filter_predicate, label_derive, parsed_records, table_replay
 from relayscore.schema import DEFAULT_GROUP_ID, RECORD_FIELDS, RECORD_SCHEMA
 from relayscore.session import finished, newest_version, scratch
 from relayscore.sources import commits as commit_log
 from relayscore.sources.csv_files import csv_json_values, csv_records
-from relayscore.sources.topics import Topic, end_offsets, json_messages, publish, read_topic, stream_topic
+from relayscore.sources.topics import Topic, end_offsets, has_messages, json_messages, publish, read_topic, stream_topic
 from relayscore.streaming import kept, sinks
 
 SCORED_COLUMNS = (*RECORD_FIELDS, "label", "prediction")
@@ -266,13 +266,64 @@ def score_expected_quantity(
     saved there before the stream starts, so a restart scores with the same model.
     """
     spark = training.sparkSession
-    if not finished(spark, model_path):
-        expected.fit_weights(training).coalesce(1).write.parquet(model_path)
-    weights = spark.read.schema(expected.WEIGHTS_SCHEMA).parquet(model_path)
+    weights = newest_version(spark, model_path)
+    if weights is None:
+        weights = land_table(expected.fit_weights(training).coalesce(1), model_path)
     scored = expected.with_expected(parsed_records(stream, keep=("partition", "offset")), weights)
     return sinks.append_to_folder(scored.select("partition", "offset", *RECORD_FIELDS, "expected"), output, checkpoint, trigger=trigger)
 
 
+def refit_expected_quantity(registrations: DataFrame, records: DataFrame, model_path: str, year: int = 2025) -> DataFrame:
+    """Refit the count model at ``model_path`` with ``records`` too, and keep the better one there.
+
+    Both are fitted on years before ``year`` and compared on the registrations of that
+    year; see ``expected.compare_models`` for the rows returned. Without a saved model,
+    one is fitted on the registrations alone and saved first. Versions of the model lie
+    side by side, so a job that is reading one isn't disturbed.
+    """
+    earlier = F.col("Year") < year
+    saved = newest_version(registrations.sparkSession, model_path)
+    if saved is None:
+        saved = land_table(expected.fit_weights(registrations.where(earlier)).coalesce(1), model_path)
+    known = registrations.select(*RECORD_FIELDS)
+    refitted = expected.fit_weights(known.union(records.select(*RECORD_FIELDS)).where(earlier))
+    test = expected.training_rows(known.where(F.col("Year") == year))
+    report = expected.compare_models({"saved": saved, "refitted": refitted}, test)
+    if report.where("kept").first()["model"] == "refitted":
+        land_table(refitted.coalesce(1), model_path)
+    return report
+
+
+def repair_quarantined(quarantine: DataFrame, topic: Topic, path: str) -> DataFrame:
+    """Publish what can be read of quarantined messages without loss; the others stay in quarantine.
+
+    ``topic`` gets one JSON message per record. Its key names the message that the
+    record came from, so another run, also after a crash, publishes only what isn't
+    there yet. The messages without a repair are the newest version under
+    ``{path}/quarantine``. Returns the repaired records, from ``{path}/records``.
+    """
+    spark = quarantine.sparkSession
+    with scratch(spark, "repairs") as keep:
+        read = keep(quality.repair_messages(quarantine))
+        found = read.select("partition", "offset", F.posexplode("records").alias("item", "record"))
+        records = land_table(found.select("partition", "offset", "item", "record.*"), f"{path}/records")
+        land_table(read.where("records is null").drop("records"), f"{path}/quarantine")
+    source = F.concat_ws("-", "partition", "offset", "item")
+    messages = json_messages(records, frame_to_json(records.select(*RECORD_FIELDS)), source).dropDuplicates(["key"])
+    if has_messages(spark, topic):
+        messages = messages.join(read_topic(spark, topic).select("key"), "key", "left_anti")
+    if not messages.isEmpty():
+        publish(messages, topic)
+    return records
+
+
+def trace_sent_records(sent: DataFrame, received: DataFrame, output: str, limit: float = 0.001) -> DataFrame:
+    """Tell for each sent record whether it was received, changed or lost; see ``linkage.trace_records``."""
+    with scratch(sent.sparkSession, "trace") as keep:
+        linkage.trace_records(sent, received, keep, limit).write.parquet(output)
+    return sent.sparkSession.read.parquet(output)
+
+
 def evaluate_held_out_year(spark: SparkSession, table: DataFrame, output: str, year: int = 2025) -> DataFrame:
     """Fit on the years before ``year`` and score the others, without the label among the features.
 

@@ -201,6 +201,11 @@ def _folder_has_data(spark: SparkSession, topic: Topic) -> bool:
     return _readable(lambda: read_topic(spark, topic))
 
 
+def has_messages(spark: SparkSession, topic: Topic) -> bool:
+    """Whether the topic can be read; a folder that nothing was published to can't."""
+    return topic.is_kafka or _folder_has_data(spark, topic)
+
+
 def with_offsets(messages: DataFrame, topic: Topic, start: DataFrame | None = None) -> DataFrame:
     """Give messages a partition and gap-free offsets that continue ``start``.
 
