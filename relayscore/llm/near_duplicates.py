@@ -11,17 +11,20 @@ Documents with equal sets are one vertex from the start, so exact copies cost
 nothing. In a bucket of many documents, each is compared with one pivot first.
 Most buckets are then one component. In the others, every document outside the
 largest component visits the bucket's blocks and counts the shingles that it
-shares with their members; only links to other components leave the task. So no
-link between components is skipped, and no bucket is expanded into its pairs.
+shares with their members; only links to other components leave the task. Blocks
+hold sets of similar size, as sets of very different sizes can't share enough, and
+the visitors of a block are dealt out to several tasks. So no link between
+components is skipped, and no bucket is expanded into its pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relayscore.llm.components import connected_components
@@ -34,7 +37,8 @@ MANTISSA_BITS = 10
 # Estimates this far below the threshold (four standard deviations) are still confirmed.
 SLACK = 0.15
 PIVOT_ROUNDS = 2
-BLOCK = 2_048
+# Shingles in a block of a bucket, and visitors that meet it in one task.
+BLOCK_SHINGLES, VISITORS = 1 << 19, 2_048
 _RANDOM = np.random.default_rng(1)
 _FLIPS = _RANDOM.integers(0, 2**63, REGISTERS, dtype=np.uint64)
 _FACTORS = _RANDOM.integers(0, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -74,16 +78,16 @@ def estimate(a: np.ndarray, b: np.ndarray, n_a, n_b) -> np.ndarray:
 
 def _full_sets(batches: Rows) -> Rows:
     for batch in batches:
-        sets = [(doc_id, shingles(text)) for doc_id, text in batch]
-        yield [(doc_id, found.view(np.int64), (found >> np.uint64(32)).astype("<u4").tobytes()) for doc_id, found in sets]
+        sets = [(vertex, shingles(text)) for vertex, text in batch]
+        yield [(vertex, found.view(np.int64), (found >> np.uint64(32)).astype("<u4").tobytes()) for vertex, found in sets]
 
 
 def _sign(batches: Rows) -> Rows:
     for batch in batches:
         rows = []
-        for doc_id, text in batch:
+        for doc_id, text_hash, text in batch:
             found = shingles(text)
-            rows.append((doc_id, len(found), hashlib.md5(found.tobytes()).digest(), registers(found).tobytes()))
+            rows.append((doc_id, text_hash, len(found), hashlib.md5(found.tobytes()).digest(), registers(found).tobytes()))
         yield rows
 
 
@@ -129,9 +133,9 @@ def _across(percent: int):
         here, members, block = None, [], None
         for batch in batches:
             rows = []
-            for key, part, visits, doc, component, n, halves in batch:
-                if (key, part) != here:
-                    here, members, block = (key, part), [], None
+            for *place, visits, doc, component, n, halves in batch:
+                if place != here:
+                    here, members, block = place, [], None
                 if not visits:
                     members.append((doc, component, n, halves))
                     continue
@@ -155,29 +159,36 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_both.where(100 * shared.cast("long") >= percent * union).select("a", "b")
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and kept.
+def near_duplicate_groups(
+    docs: DataFrame, percent: int = 75, block_shingles: int = BLOCK_SHINGLES, visitors: int = VISITORS
+) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id, kept and text_hash.
 
     Documents are linked when their shingle sets share ``percent`` of their
     union; a component is everything that links reach, named by its smallest
     doc_id, which is the document to keep. A text of fewer words than a shingle
     is one shingle; null texts and texts without words have none and stay alone.
     Two documents at the threshold share no band with a probability of 5 in a
-    million. Rows that repeat a doc_id join its component; other columns of
-    ``docs`` aren't read.
+    million. Rows that repeat a doc_id are documents of their own, told apart by
+    ``text_hash`` (xxhash64 of the text); all that bear their component's name are
+    kept. Other columns of ``docs`` aren't read.
     """
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     with scratch(docs.sparkSession, "near-duplicates") as keep:
-        return written(_groups(docs.select("doc_id", "text"), percent, keep), "near-duplicate-groups")
+        return written(_groups(texts, percent, block_shingles, visitors, keep), "near-duplicate-groups")
 
 
-def _groups(docs: DataFrame, percent: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    n_tasks = tasks(docs.sparkSession)
+def _groups(
+    docs: DataFrame, percent: int, block_shingles: int, visitors: int, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     least = percent / 100 - SLACK
-    signed = keep(map_rows(docs, _sign, "doc_id long, n_shingles long, set_id binary, registers binary"))
-    classes = keep(signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("id")))
+    signed = keep(map_rows(docs, _sign, "doc_id long, text_hash long, n_shingles long, set_id binary, registers binary"))
+    # One vertex per set. Its number holds once it is written; ``row`` is a document that has the set.
     vertices = keep(
-        signed.join(classes, (signed["doc_id"] == classes["id"]) & (signed["set_id"] == classes["set_id"]))
-        .select("id", F.col("n_shingles").alias("n"), "registers").dropDuplicates(["id"])
+        signed.where("n_shingles > 0").groupBy("set_id").agg(
+            F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_hash")).alias("row"),
+            F.first("n_shingles").alias("n"), F.first("registers").alias("registers"),
+        ).withColumn("id", F.monotonically_increasing_id())
     )
     width = 2 * BAND
     keys = F.transform(
@@ -185,10 +196,11 @@ def _groups(docs: DataFrame, percent: int, keep: Callable[[DataFrame], DataFrame
         lambda i: F.xxhash64(i, F.col("registers").substr(i * width + 1, F.lit(width))),
     )
     bands = vertices.select("id", F.explode(keys).alias("key"))
-    shared = bands.groupBy("key").agg(F.count("*").alias("n_members")).where("n_members > 1")
+    shared = bands.groupBy("key").agg(F.count("*").alias("n_members")).where("n_members > 1").select("key")
     members = keep(bands.join(shared, "key"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(members.select("id").distinct(), "id")
-    sets = keep(map_rows(texts, _full_sets, "id long, shingles array<long>, halves binary").dropDuplicates(["id"]))
+    rows = vertices.join(members.select("id").distinct(), "id").select("id", "row")
+    texts = docs.join(rows, F.col("doc_id").eqNullSafe(F.col("row.doc_id")) & (F.col("text_hash") == F.col("row.text_hash")))
+    sets = keep(map_rows(texts.select("id", "text"), _full_sets, "id long, shingles array<long>, halves binary").dropDuplicates(["id"]))
 
     links, labelled = None, members.withColumn("component", F.col("id"))
     for turn in range(PIVOT_ROUNDS):
@@ -201,7 +213,7 @@ def _groups(docs: DataFrame, percent: int, keep: Callable[[DataFrame], DataFrame
             labelled.join(pivots, "key").where("component != pivot.component")
             .select(F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct()
         )
-        a, b = (vertices.toDF(x, f"n_{x}", f"of_{x}") for x in "ab")
+        a, b = (vertices.select("id", "n", "registers").toDF(x, f"n_{x}", f"of_{x}") for x in "ab")
         likely = map_rows(
             pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", "of_a", "of_b"), _likely(least), "a long, b long"
         )
@@ -210,24 +222,51 @@ def _groups(docs: DataFrame, percent: int, keep: Callable[[DataFrame], DataFrame
         components = connected_components(links, keep)
         labelled = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
-    # What is still apart: documents outside a bucket's largest component visit all of its blocks.
+    met = map_rows(_meetings(labelled, vertices, sets, percent, block_shingles, visitors, keep), _across(percent), "a long, b long")
+    components = connected_components(links.union(keep(_confirmed(met.distinct(), sets, percent))), keep)
+
+    linked = vertices.select("id", "doc_id").join(components, "id")
+    names = linked.groupBy("component").agg(F.min("doc_id").alias("name"))
+    of_vertex = linked.select("id", "component").join(names, "component").select("id", "name")
+    of_set = vertices.join(of_vertex, "id", "left").select("set_id", F.coalesce("name", "doc_id").alias("component_id"))
+    return signed.join(of_set, "set_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash"
+    ).select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")
+
+
+def _meetings(
+    labelled: DataFrame, vertices: DataFrame, sets: DataFrame, percent: int, block_shingles: int, visitors: int,
+    keep: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The blocks of buckets with several components, each followed by the documents that visit it."""
     homes = (
         labelled.groupBy("key", "component").agg(F.count("*").alias("n"))
-        .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("home"), F.count("*").alias("n_components"))
-        .where("n_components > 1").select("key", "home")
+        .groupBy("key").agg(
+            F.max_by("component", F.struct("n", "component")).alias("home"),
+            F.ceil((F.sum("n") - F.max("n")) / visitors).cast("int").alias("slices"),
+        ).where("slices > 0")
     )
-    open_rows = labelled.join(homes, "key").join(vertices.select("id", "n"), "id").join(sets.select("id", "halves"), "id")
-    parts = F.ceil(F.col("n_members") / BLOCK).cast("int")
-    columns = ("visits", "id", "component", "n", "halves")
-    blocks = open_rows.withColumn("visits", F.lit(False)).select("key", F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"), *columns)
-    visitors = open_rows.where("component != home").withColumn("visits", F.lit(True)).select(
-        "key", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), *columns
+    # Sets that share enough of their union lie on the same level of size or on neighbouring ones.
+    step = max(math.log(100 / percent), 1e-6) * (1 + 1e-6)
+    apart = keep(
+        labelled.join(homes, "key").join(vertices.select("id", "n"), "id")
+        .withColumn("level", F.floor(F.log("n") / step).cast("int"))
     )
-    sorted_blocks = blocks.union(visitors).repartition(n_tasks, "key", "part").sortWithinPartitions("key", "part", "visits")
-    rest = map_rows(sorted_blocks, _across(percent), "a long, b long").distinct()
-    components = connected_components(links.union(keep(_confirmed(rest, sets, percent))), keep)
+    levels = apart.groupBy("key", "level").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("parts"))
 
-    of_set = classes.join(components, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
-    return signed.join(of_set, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    def one_of(n: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+
+    def each_of(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    place = ["key", "level", "part", "slice"]
+    columns = [*place, "visits", "id", "component", "n"]
+    blocks = apart.join(levels, ["key", "level"]).withColumns({"part": one_of("parts"), "visits": F.lit(False)}).withColumn("slice", each_of("slices"))
+    guests = (
+        apart.where("component != home").withColumns({"slice": one_of("slices"), "visits": F.lit(True)})
+        .withColumn("level", F.explode(F.array(*(F.col("level") + i for i in (-1, 0, 1)))))
+        .join(levels, ["key", "level"]).withColumn("part", each_of("parts"))
+    )
+    with_sets = blocks.select(columns).union(guests.select(columns)).join(sets.select("id", "halves"), "id").select(*columns, "halves")
+    return with_sets.repartition(tasks(sets.sparkSession), *place).sortWithinPartitions(*place, "visits")
