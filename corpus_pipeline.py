@@ -32,12 +32,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     doc_id can't be named by a group: they all stay, except for equal texts among them.
     """
     groups = near_duplicates.near_duplicate_groups(docs)
-    kept = groups.where("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n_rows"))
-    # Only texts of repeated ids are compared, so the others aren't shuffled for it.
-    repeated = written(kept.where("n_rows > 1").select("doc_id"), "repeated-ids")
-    once = docs.join(kept.where("n_rows = 1"), "doc_id", "left_semi")
-    several = docs.join(repeated, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
-    return once.unionByName(several.dropDuplicates(["doc_id", "text"]))
+    row = ["doc_id", "text_hash"]
+    kept = groups.where("kept and doc_id is not null").groupBy(row).agg(F.count("*").alias("n_rows"))
+    # Only equal rows are compared by their texts, so the others aren't shuffled for it.
+    repeated = written(kept.where("n_rows > 1").select(row), "repeated-rows")
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    once = hashed.join(kept.where("n_rows = 1"), row, "left_semi")
+    several = hashed.join(repeated, row, "left_semi").unionByName(hashed.where("doc_id is null"))
+    return once.unionByName(several.dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
