@@ -16,6 +16,7 @@ the cuts need the search, and the text between them is encoded as it is.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,6 +35,8 @@ SPACE = "▁"  # stands for a space inside pieces
 # character map, no added or removed white space.
 PLAIN_TEXT = bytes.fromhex("1a08" "1200" "1800" "2000" "2800")
 START = (0, 0)  # the state before the first piece
+GROUP = 64  # neighbouring matrices that one task combines
+MATRIX = "matrix array<struct<a: int, b: int, c: int, d: int>>"
 
 State = tuple[int, int]  # characters of a piece before and behind a cut
 
@@ -146,17 +149,75 @@ class Codec:
         return text[1:] if first and text.startswith(" ") else text
 
 
-def states_at_cuts(matrices: list[list[tuple[State, State]]]) -> list[State]:
-    """The piece at each cut of the path through all chunks, first and last cut included."""
-    reached = [{START}]
+Matrix = list[tuple[State, State]]
+
+
+def combined(matrices: list[Matrix]) -> Matrix:
+    """One matrix for neighbouring stretches: the outer states with a path through all of them."""
+    if len(matrices) == 1:
+        return matrices[0]
+    half = len(matrices) // 2
+    onward = defaultdict(list)
+    for enter, leave in combined(matrices[half:]):
+        onward[enter].append(leave)
+    return sorted({(enter, last) for enter, leave in combined(matrices[:half]) for last in onward[leave]})
+
+
+def states_at_cuts(matrices: list[Matrix], enter: State, leave: State) -> list[State]:
+    """The piece at each cut of the path from ``enter`` to ``leave``, these two included."""
+    reached = [{enter}]
     for matrix in matrices:
         reached.append({f for e, f in matrix if e in reached[-1]})
-    states = [next(iter(reached[-1]))]
+    states = [leave]
     for matrix, before in zip(reversed(matrices), reversed(reached[:-1])):
         states.append(next(e for e, f in matrix if f == states[-1] and e in before))
     return states[::-1]
 
 
+def _in_order(parts: list[dict]) -> tuple[list[int], list[Matrix]]:
+    """The numbers of neighbouring stretches and their matrices."""
+    parts = sorted(parts, key=lambda p: p["n"])
+    return [p["n"] for p in parts], [[((m["a"], m["b"]), (m["c"], m["d"])) for m in p["matrix"]] for p in parts]
+
+
+def _combine(batches: Rows) -> Rows:
+    for batch in batches:
+        yield [(key, n, [(*e, *f) for e, f in combined(_in_order(parts)[1])]) for key, n, parts in batch]
+
+
+def _resolve(batches: Rows) -> Rows:
+    for batch in batches:
+        rows = []
+        for key, parts, a, b, c, d in batch:
+            numbers, matrices = _in_order(parts)
+            enter, leave = ((a, b), (c, d)) if a is not None else (START, next(f for e, f in combined(matrices) if e == START))
+            states = states_at_cuts(matrices, enter, leave)
+            rows.extend((key, n, *states[i], *states[i + 1]) for i, n in enumerate(numbers))
+        yield rows
+
+
+def scan(matrices: DataFrame) -> DataFrame:
+    """From (key, n, matrix) of each text's chunks, the states (a, b) and (c, d) at each chunk's ends.
+
+    A parallel scan: ``GROUP`` neighbouring matrices become one, level by level,
+    until a text has no more than that. Then the states at the outer ends are known,
+    and each level gives its groups' states to the level below.
+    """
+
+    def grouped(level: DataFrame) -> DataFrame:
+        return level.groupBy("key", F.floor(F.col("n") / GROUP).alias("n")).agg(F.collect_list(F.struct("n", "matrix")).alias("parts"))
+
+    levels = [matrices]
+    while not levels[-1].where(F.col("n") >= GROUP).isEmpty():
+        levels.append(written(map_rows(grouped(levels[-1]), _combine, f"key long, n long, {MATRIX}"), "matrices"))
+    ends = "a int, b int, c int, d int"
+    unknown = [F.lit(None).cast("int").alias(c) for c in "abcd"]
+    states = map_rows(grouped(levels.pop()).select("key", "parts", *unknown), _resolve, f"key long, n long, {ends}")
+    while levels:
+        states = map_rows(grouped(levels.pop()).join(states, ["key", "n"]).select("key", "parts", *"abcd"), _resolve, f"key long, n long, {ends}")
+    return states
+
+
 def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """One row per chunk of a document: doc_id, chunk from 0 and its ids.
 
@@ -185,15 +246,6 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
                     rows.append((doc_id, n, key, near, start, start + end - at, [(*e, *f) for e, f in matrix], None))
             yield rows
 
-    def resolve(batches: Rows) -> Rows:
-        for batch in batches:
-            rows = []
-            for doc_id, key, chunks in batch:
-                matrices = {c["chunk"]: [((p["a"], p["b"]), (p["c"], p["d"])) for p in c["matrix"]] for c in chunks}
-                states = states_at_cuts([matrices[n] for n in sorted(matrices)])
-                rows.extend((doc_id, key, n, *states[n], *states[n + 1]) for n in range(len(matrices)))
-            yield rows
-
     def trace(batches: Rows) -> Rows:
         codec = Codec(model)
         for batch in batches:
@@ -202,13 +254,12 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
                 for doc_id, chunk, near, start, stop, a, b, c, d in batch
             ]
 
-    pairs = "matrix array<struct<a: int, b: int, c: int, d: int>>"
-    schema = f"doc_id long, chunk int, key long, near string, start int, stop int, {pairs}, ids array<int>"
+    schema = f"doc_id long, chunk int, key long, near string, start int, stop int, {MATRIX}, ids array<int>"
     chunks = written(map_rows(docs.select("doc_id", "text"), cut, schema), "chunks")
     giant = chunks.where("near is not null")
-    by_doc = giant.groupBy("doc_id", "key").agg(F.collect_list(F.struct("chunk", "matrix")).alias("chunks"))
-    states = map_rows(by_doc, resolve, "doc_id long, key long, chunk int, a int, b int, c int, d int")
-    known = giant.join(states, ["doc_id", "key", "chunk"]).select("doc_id", "chunk", "near", "start", "stop", *"abcd")
+    # Copies of a text share their chunks' states.
+    states = scan(giant.select("key", F.col("chunk").cast("long").alias("n"), "matrix").dropDuplicates(["key", "n"]))
+    known = giant.join(states.withColumnRenamed("n", "chunk"), ["key", "chunk"]).select("doc_id", "chunk", "near", "start", "stop", *"abcd")
     output = "doc_id long, chunk int, ids array<int>"
     return chunks.where("near is null").select("doc_id", "chunk", "ids").union(map_rows(known, trace, output))
 
