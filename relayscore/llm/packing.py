@@ -9,7 +9,9 @@ document. So windows are full, and few documents are cut.
 Each task packs the documents of its own input split, which needs no shuffle and
 no common state: a rerun of a lost task gives the same sequences. Its last
 documents fill windows of ever smaller tiers; what is left in the end gets a padded
-window of its own.
+window of its own. Training steps are balanced afterwards: the sequences of one
+context size are counted through over all tasks, so every step holds the same number
+of tokens, except for the last of each size.
 """
 
 from __future__ import annotations
@@ -24,9 +26,10 @@ from collections.abc import Iterator
 import numpy as np
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from relayscore.llm.frames import Rows, map_rows
+from relayscore.llm.frames import Rows, map_rows, written
 
 TIERS = (256, 512, 1024, 2048)
 END_OF_DOCUMENT = 1
@@ -34,8 +37,9 @@ END_OF_DOCUMENT = 1
 POOL_TOKENS = 1 << 20
 # Tokens of one training step: its sequences share one context size.
 STEP_TOKENS = 1 << 16
+# ``turn`` counts a task's sequences of one context size.
 SCHEMA = """doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long,
-    context int, step_id long"""
+    context int, task int, turn long"""
 
 # White space and the word behind it: no token of a byte-level vocabulary spans two of them.
 SPAN = re.compile(r"\s*\S+|\s+")
@@ -102,8 +106,8 @@ class Encoder:
 class Packer:
     """Packs the documents of one task; ``add`` and ``finish`` yield rows of ``SCHEMA``."""
 
-    def __init__(self, task: int, tiers=TIERS, pool_tokens: int = POOL_TOKENS, step_tokens: int = STEP_TOKENS):
-        self.tiers, self.pool_tokens, self.step_tokens = sorted(tiers), pool_tokens, step_tokens
+    def __init__(self, task: int, tiers=TIERS, pool_tokens: int = POOL_TOKENS):
+        self.tiers, self.pool_tokens, self.task = sorted(tiers), pool_tokens, task
         self.base = task << 33
         self.sequences = self.waiting = self.pieces = 0
         self.of_tier = dict.fromkeys(self.tiers, 0)
@@ -121,12 +125,10 @@ class Packer:
         return piece[2:]
 
     def _emit(self, pieces: list[tuple], context: int) -> Iterator[tuple]:
-        step = self.of_tier[context] * context // self.step_tokens
-        step_id = self.base + step * len(self.tiers) + self.tiers.index(context)
-        offset = 0
+        sequence_id, turn, offset = self.base + self.sequences, self.of_tier[context], 0
         for doc_id, start, total, ids in pieces:
             crc = zlib.crc32(ids.tobytes())
-            yield doc_id, start, len(ids), crc, total, self.base + self.sequences, offset, context, step_id
+            yield doc_id, start, len(ids), crc, total, sequence_id, offset, context, self.task, turn
             offset += len(ids)
         self.sequences += 1
         self.of_tier[context] += 1
@@ -169,14 +171,31 @@ class Packer:
             yield from self._emit([self._take(0) for _ in range(len(self.pool))], self.tiers[-1])
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, tiers=TIERS, end_id: int = END_OF_DOCUMENT) -> DataFrame:
+def in_steps(pieces: DataFrame, tiers=TIERS, step_tokens: int = STEP_TOKENS) -> DataFrame:
+    """Rows of ``SCHEMA`` with ``step_id`` instead of ``task`` and ``turn``.
+
+    Only one count per task and context size is put in order, not the pieces.
+    """
+    counts = pieces.where("offset = 0").groupBy("context", "task").agg(F.count("*").alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy("context").orderBy("task"))
+    earlier = counts.select("context", "task", (so_far - F.col("n")).alias("earlier"))
+    step = F.floor((F.col("earlier") + F.col("turn")) * F.col("context") / step_tokens)
+    tier = F.array_position(F.array(*map(F.lit, sorted(tiers))), F.col("context")) - 1
+    return pieces.join(earlier, ["context", "task"]).select(
+        *(c for c in pieces.columns if c not in ("task", "turn")), (step * len(tiers) + tier).alias("step_id")
+    )
+
+
+def pack_documents(
+    docs: DataFrame, tokenizer: str, tiers=TIERS, end_id: int = END_OF_DOCUMENT, step_tokens: int = STEP_TOKENS
+) -> DataFrame:
     """One row per piece: where it lies in its document and in which sequence.
 
     ``tokenizer`` is the text of a tokenizers JSON file with a byte-level
     vocabulary. A document is its token ids with ``end_id`` behind them; a null or empty text
     is ``end_id`` alone. ``context`` is the sequence's length; only the last
     sequence of a task may be shorter and needs padding. ``step_id`` groups
-    sequences of one context size to steps of ``STEP_TOKENS`` tokens. Rows that
+    sequences of one context size to steps of ``step_tokens`` tokens. Rows that
     repeat a doc_id are packed as documents of their own; a null doc_id stays
     null. Other columns of ``docs`` aren't read.
     """
@@ -191,4 +210,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, tiers=TIERS, end_id: int = E
             yield rows
         yield list(packer.finish())
 
-    return map_rows(docs.select("doc_id", "text"), run, SCHEMA)
+    return in_steps(written(map_rows(docs.select("doc_id", "text"), run, SCHEMA), "pieces"), tiers, step_tokens)

@@ -30,6 +30,7 @@ def test_pieces_by_chunks_equal_the_whole_encoding(spark, docs, odd_texts):
     model = (FOLDER / "piece_bpe_32k.model").read_bytes()
     whole = sentencepiece.SentencePieceProcessor(model_proto=model)
     texts = {r["doc_id"]: r["text"] for r in docs.collect()} | {1000 + i: t for i, t in enumerate(odd_texts)}
+    texts[None] = texts[7]
     table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     ids, decoded = defaultdict(list), defaultdict(str)
     for r in piece_codec.decode(piece_codec.encode(table, model, chunk_chars=61), model).orderBy("doc_id", "chunk").collect():
@@ -46,7 +47,7 @@ def test_packed_pieces_hold_each_token_once(docs, spark, odd_texts):
     plain = Tokenizer.from_str(source)
     texts = {r["doc_id"]: r["text"] for r in docs.collect()} | {1000 + i: t for i, t in enumerate(odd_texts)}
     ids = {i: [*plain.encode(t or "", add_special_tokens=False).ids, 1] for i, t in texts.items()}
-    pieces = packing.pack_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(2), source).collect()
+    pieces = packing.pack_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(2), source, step_tokens=4096).collect()
     of_doc, of_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
         part = ids[p["doc_id"]][p["start"] : p["start"] + p["length"]]
@@ -59,6 +60,14 @@ def test_packed_pieces_hold_each_token_once(docs, spark, odd_texts):
     short = [s for s in of_sequence.values() if sum(n for _, n, _ in s) != s[0][2]]
     assert len(short) <= 2
 
+    steps = defaultdict(set)
+    for p in pieces:
+        steps[p["context"], p["step_id"]].add(p["sequence_id"])
+    assert len({step for _, step in steps}) == len(steps)
+    for context in {c for c, _ in steps}:
+        *full, last = [len(steps[s]) for s in sorted(steps) if s[0] == context]
+        assert all(n * context == 4096 for n in full) and 0 < last * context <= 4096
+
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"), ("a.example.net", "/", "allow")]
 
