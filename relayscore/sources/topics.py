@@ -54,13 +54,26 @@ class Topic:
 
     @classmethod
     def folder(cls, path: str, name: str = DEFAULT_TOPIC, files: str | None = None, partitions: int = 3) -> Topic:
-        """A Parquet folder; ``files`` is a name pattern for topics that share a folder."""
+        """A Parquet folder; ``files`` is a name pattern for topics that share a folder, each in files or folders of its own."""
         return cls(name=name, path=path, files=files, partitions=partitions)
 
     @property
     def is_kafka(self) -> bool:
         return self.servers is not None
 
+    @property
+    def location(self) -> str:
+        """What Spark's readers read of a folder topic."""
+        return named_in(self.path, self.files) if self.files else self.path
+
+
+def named_in(folder: str, name: str) -> str:
+    """The tables called ``name`` in ``folder``, each a single file or a folder of files.
+
+    Streams don't take the plain path of a single file, but they take a pattern, hence the braces.
+    """
+    return f"{folder}/{{{name}}}"
+
 
 def _kafka_options(topic: Topic) -> dict[str, str]:
     return {"kafka.bootstrap.servers": topic.servers, "subscribe": topic.name, **topic.options}
@@ -98,10 +111,7 @@ def read_topic(
         reader = reader.option("endingOffsets", kafka_offsets(topic, ending, "latest"))
         reader = reader.option("minPartitions", str(spark.sparkContext.defaultParallelism))
         return offset_range(reader.load().select(*ENVELOPE_COLUMNS), starting, ending)
-    reader = spark.read.schema(ENVELOPE_SCHEMA)
-    if topic.files:
-        reader = reader.option("pathGlobFilter", topic.files)
-    df = reader.parquet(topic.path).select(*ENVELOPE_COLUMNS)
+    df = spark.read.schema(ENVELOPE_SCHEMA).parquet(topic.location).select(*ENVELOPE_COLUMNS)
     return dealt(offset_range(df, starting, ending), partitions)
 
 
@@ -155,11 +165,9 @@ def stream_topic(
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return reader.load().select(*ENVELOPE_COLUMNS)
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if topic.files:
-        reader = reader.option("pathGlobFilter", topic.files)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-    df = reader.parquet(topic.path).select(*ENVELOPE_COLUMNS)
+    df = reader.parquet(topic.location).select(*ENVELOPE_COLUMNS)
     if starting == "latest":
         df = offset_range(df, starting=_first_start(spark, topic, position))
     return dealt(df, partitions)
