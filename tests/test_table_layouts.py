@@ -40,6 +40,7 @@ def layouts(spark, tmp_path_factory):
 QUERIES = [
     "collect_topic_to_table",
     "drop_retried_sends",
+    "filtered_stream_to_table_restart",
 ]
 
 
