@@ -348,7 +348,7 @@ def group_lag_history(spark: SparkSession, folder: str) -> DataFrame:
 def find_offset_rewinds(spark: SparkSession, folder: str) -> DataFrame:
     """Where a group's position went backwards, and when it had caught up; kept by a stream of its commits."""
     out = run_folder(spark, "rewinds")
-    stream = spark.readStream.schema(_commits(spark, folder).schema).option("pathGlobFilter", "consumer_commits.parquet").parquet(folder)
+    stream = spark.readStream.schema(_commits(spark, folder).schema).parquet(topics.named_in(folder, "consumer_commits.parquet"))
     for _ in range(2):
         sinks.run_to_end(jobs.keep_rewinds(stream, f"{out}/table", f"{out}/checkpoint"))
     found = kept.read_kept(spark, f"{out}/table").where("kind is not null")

@@ -41,6 +41,7 @@ QUERIES = [
     "collect_topic_to_table",
     "drop_retried_sends",
     "filtered_stream_to_table_restart",
+    "find_offset_rewinds",
 ]
 
 
