@@ -42,6 +42,7 @@ QUERIES = [
     "drop_retried_sends",
     "filtered_stream_to_table_restart",
     "find_offset_rewinds",
+    "hourly_topic_totals",
 ]
 
 
