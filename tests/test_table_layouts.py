@@ -47,6 +47,7 @@ QUERIES = [
     "quarantine_bad_messages",
     "registration_history",
     "repair_quarantined_messages",
+    "score_stream_expected_quantity",
 ]
 
 
