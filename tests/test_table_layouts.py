@@ -48,6 +48,7 @@ QUERIES = [
     "registration_history",
     "repair_quarantined_messages",
     "score_stream_expected_quantity",
+    "stream_sink_append",
 ]
 
 
