@@ -50,6 +50,7 @@ QUERIES = [
     "score_stream_expected_quantity",
     "stream_sink_append",
     "stream_write_back",
+    "topic_stream_source",
 ]
 
 
