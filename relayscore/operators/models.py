@@ -16,10 +16,14 @@ from __future__ import annotations
 import warnings
 from collections.abc import Sequence
 
+import numpy as np
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix, Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +35,9 @@ from relayscore.operators.records import label_derive
 STREAM_FEATURES = ("Year", "Month", "Quantity", "Pct")
 TABLE_FEATURES = ("Year", "Month", "Quantity")
 
+# The margin of a class that no training row has; the largest margin of a row is at least 0.
+UNSEEN_MARGIN = -1000.0
+
 # MLlib's logistic-regression defaults, stated so a saved model records them all.
 CLASSIFIER_PARAMS = {
     "maxIter": 100,
@@ -79,8 +86,11 @@ def fit_classifier(
 ) -> PipelineModel:
     """Fit the classifier of ``label_source`` on ``inputs``.
 
-    The training columns are dealt out to ``partitions`` tasks, by default one
-    per core: one shuffle of a few numbers per row against many passes over them.
+    Rows that are equal in the features and the label are one row whose weight is
+    their number, and only labels that occur are fitted as classes: each pass costs
+    distinct rows x distinct labels. The model has a class for every label from 0 to
+    the largest all the same. The training rows are dealt out to ``partitions`` tasks,
+    by default one per core.
 
     With ``invalid="skip"`` rows with a null or NaN feature are left out of the
     fit; "error" fails on them instead. A negative, null or fractional label
@@ -88,16 +98,48 @@ def fit_classifier(
     """
     if label_source in inputs:
         warnings.warn(f"{label_source} is both the label and a feature", stacklevel=2)
-    # The few training columns are parsed once for the largest label and all passes of the fit.
     labelled = label_derive(df, label_source).select(*inputs, "label")
-    labelled = dealt(labelled, partitions or df.sparkSession.sparkContext.defaultParallelism).persist()
+    counted = labelled.groupBy(*labelled.columns).agg(F.count(F.lit(1)).cast("double").alias("_rows"))
+    counted = dealt(counted, partitions or df.sparkSession.sparkContext.defaultParallelism).persist()
     try:
+        assembler, lr = classifier(inputs, features, "label", invalid, **{"weightCol": "_rows", **params}).getStages()
+        rows = assembler.transform(counted)
+        seen = [r["label"] for r in rows.select("label").distinct().collect()]
         if "maxBlockSizeInMB" not in params:
-            top = labelled.agg(F.max("label")).first()[0]
-            params["maxBlockSizeInMB"] = block_size_mb(int(top or 1) + 1, len(inputs))
-        return classifier(inputs, features, "label", invalid, **params).fit(labelled)
+            lr.setMaxBlockSizeInMB(block_size_mb(len(seen), len(inputs)))
+        if len(seen) < 2 or None in seen or min(seen) < 0 or len(seen) == max(seen) + 1:
+            return PipelineModel([assembler, lr.fit(rows)])
+        seen.sort()
+        places = df.sparkSession.createDataFrame([(label, float(i)) for i, label in enumerate(seen)], "label int, _class double")
+        fitted = lr.copy({lr.labelCol: "_class", lr.family: "multinomial"}).fit(rows.join(F.broadcast(places), "label"))
+        return PipelineModel([assembler, with_unseen_classes(fitted, seen)])
     finally:
-        labelled.unpersist()
+        counted.unpersist()
+
+
+def with_unseen_classes(model: LogisticRegressionModel, labels: Sequence[int]) -> LogisticRegressionModel:
+    """The model with a class for every label from 0 to the largest, where its own classes stand for ``labels``.
+
+    Without regularisation, the likelihood is largest when a label that no row has gets
+    probability 0. The margins of the model's own classes are centred, so their largest is
+    never below 0, and a margin of -1000 leaves nothing for the others.
+    """
+    weights = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
+    every = np.zeros((labels[-1] + 1, weights.shape[1]))
+    every[:, -1] = UNSEEN_MARGIN
+    every[labels] = weights - weights.mean(axis=0)
+    matrix = DenseMatrix(len(every), weights.shape[1] - 1, every[:, :-1].ravel(order="F"))
+    # MLlib builds a model from given coefficients only on the JVM's side.
+    sc = SparkContext.getOrCreate()
+    whole = LogisticRegressionModel(
+        sc._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+            model.uid, _py2java(sc, matrix), _py2java(sc, Vectors.dense(every[:, -1])), len(every), True
+        )
+    )
+    for param, value in model.extractParamMap().items():
+        whole.set(whole.getParam(param.name), value)
+    whole.set(whole.labelCol, "label")
+    return whole
 
 
 def block_size_mb(n_classes: int, n_features: int) -> float:
@@ -113,7 +155,6 @@ def block_size_mb(n_classes: int, n_features: int) -> float:
     return min(1.0, max(0.001, rows * (n_features + 2) * 8 / (1 << 20)))
 
 
-
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
     """Persist every stage; an existing path is an error unless ``overwrite``."""
     writer = model.write()
