@@ -143,16 +143,16 @@ def with_unseen_classes(model: LogisticRegressionModel, labels: Sequence[int]) -
 
 
 def block_size_mb(n_classes: int, n_features: int) -> float:
-    """Rows per optimiser block sized so one block's margins stay near 8 MB.
+    """Rows per optimiser block sized so one block's margins stay near 256 KB.
 
     Each step multiplies a block of rows by the coefficient matrix, giving
-    rows x classes margins. With thousands of classes MLlib's default 1 MB of
-    input rows makes that product hundreds of megabytes per task; smaller
-    blocks keep it in cache and change only the order of summation. Few
-    classes keep the default.
+    rows x classes margins that are then passed over several times. With
+    thousands of classes MLlib's default 1 MB of input rows makes that product
+    hundreds of megabytes per task; smaller blocks keep it in a core's own cache
+    and change only the order of summation. Few classes keep the default.
     """
-    rows = max(64, (8 << 20) // (8 * max(n_classes, 2)))
-    return min(1.0, max(0.001, rows * (n_features + 2) * 8 / (1 << 20)))
+    rows = max(16, (256 << 10) // (8 * max(n_classes, 2)))
+    return min(1.0, rows * (n_features + 2) * 8 / (1 << 20))
 
 
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
