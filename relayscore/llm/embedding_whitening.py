@@ -81,9 +81,11 @@ def eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for _ in range(MOST_STEPS):
         r = np.eye(len(a)) - x.T @ x
         s = x.T @ a @ x
+        s = (s + s.T) / 2
         values = np.diag(s) / (1 - np.diag(r))
-        # Eigenvalues closer than this can't be told apart at the precision reached so far.
-        close = 2 * (np.linalg.norm(s - np.diag(values)) + np.linalg.norm(r))
+        # Eigenvalues closer than this can't be told apart at the precision reached so far, or
+        # rounding errors divided by their gap would turn the vectors out of their right angles.
+        close = max(2 * (np.linalg.norm(s - np.diag(values)) + np.linalg.norm(r)), PRECISION**0.5)
         gaps = values - values[:, None]
         apart = np.abs(gaps) > close
         e = np.where(apart, (s + values * r) / np.where(apart, gaps, 1), r / 2)
