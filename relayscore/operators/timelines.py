registration_history: read a backlog once and deal its records out once

Symptom: The first batch of a kept table was stored and then read twice, and building the history shuffled every record twice.
Evidence: Over 1.9 million messages the plan had 3 exchanges, 5 sorts and 2 reads of the stored batch, and shuffled 215 MB.
Fix: While nothing is kept yet, a batch is merged straight from the topic. Records are dealt out by key once, for the aggregate and both windows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 916 -> 835 s, shuffle 2.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.33 GB, longest task 32 -> 49 s, peak JVM execution memory of a task 805 -> 604 MB; at 6 GB of input CPU 3533 -> 3294 s, shuffle 12.96 -> 6.68 GB, spill 0.34 -> 0.00 GB, read 18.39 -> 8.06 GB, longest task 41 -> 67 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 1032 -> 765 s, shuffle 2.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.33 GB, longest task 71 -> 33 s, peak JVM execution memory of a task 805 -> 604 MB.

@@ -30,11 +30,13 @@ def figure_history(records: DataFrame) -> DataFrame:
 
     Of a key's records with one timestamp only the last counts. ``changed`` is true
     unless Quantity and Pct are those of the record before; ``valid_to`` is the
-    timestamp of the next record that changed them.
+    timestamp of the next record that changed them. Records are dealt out by key once,
+    which serves the aggregate as well as both windows.
     """
     rest = [c for c in records.columns if c not in (*RECORD_KEY, "timestamp")]
     last = F.max_by(F.struct(*rest), F.struct("partition", "offset", "item"))
-    single = records.groupBy(*RECORD_KEY, "timestamp").agg(last.alias("r")).select(*RECORD_KEY, "timestamp", "r.*")
+    by_key = records.repartition(*RECORD_KEY)
+    single = by_key.groupBy(*RECORD_KEY, "timestamp").agg(last.alias("r")).select(*RECORD_KEY, "timestamp", "r.*")
     in_time = Window.partitionBy(*RECORD_KEY).orderBy("timestamp")
     same = F.lag("Quantity").over(in_time).eqNullSafe(F.col("Quantity")) & F.lag("Pct").over(in_time).eqNullSafe(F.col("Pct"))
     marked = single.withColumn("changed", (F.row_number().over(in_time) == 1) | ~same)

@@ -53,13 +53,19 @@ def keep_by_key(
     columns = stream.columns
     numbered = lambda df: df.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
 
+    def write(rows: DataFrame, epoch_id: int) -> None:
+        numbered(merge(rows)).write.partitionBy("bucket").parquet(f"{path}/{epoch_id:012d}-{uuid.uuid4().hex[:8]}")
+
     def save(batch: DataFrame, epoch_id: int) -> None:
+        if read_kept(batch.sparkSession, path) is None:
+            # With no kept rows to look up, the batch, often a whole backlog, is read just once.
+            write(batch, epoch_id)
+            return
         arrived = batch.persist()
         touched = [r["bucket"] for r in numbered(arrived).select("bucket").distinct().collect()]
         if touched:
             kept = read_kept(batch.sparkSession, path, touched)
-            rows = arrived if kept is None else kept.select(*columns).union(arrived)
-            numbered(merge(rows)).write.partitionBy("bucket").parquet(f"{path}/{epoch_id:012d}-{uuid.uuid4().hex[:8]}")
+            write(arrived if kept is None else kept.select(*columns).union(arrived), epoch_id)
         arrived.unpersist()
 
     return for_each_batch(stream, save, checkpoint, trigger)

@@ -14,7 +14,7 @@ from relayscore.plans import catalog, jobs
 from relayscore.schema import ENVELOPE_SCHEMA, RECORD_SCHEMA
 from relayscore.sources.topics import Topic, stream_topic
 from relayscore.streaming import sinks
-from relayscore.streaming.kept import read_kept
+from relayscore.streaming.kept import keep_by_key, read_kept
 from tests import reference as ref
 
 START = dt.datetime(2026, 2, 1, 10, tzinfo=dt.timezone.utc)
@@ -164,6 +164,30 @@ def test_figures_with_the_time_in_which_they_were_the_newest(spark, scratch):
     assert set(newest) == {(m, q) for m, q, _, end in want if end is None}
 
 
+def test_a_backlog_is_read_once_and_dealt_out_once(spark, scratch):
+    topic, plans = Topic.folder(f"{scratch}/topic"), []
+
+    def merge(rows):
+        history = timelines.figure_history(rows)
+        plans.append(history._jdf.queryExecution().executedPlan().toString())
+        return history
+
+    def after(*messages):
+        _log(spark, messages).write.mode("append").parquet(topic.path)
+        stream = jobs._keyed_records(stream_topic(spark, topic, "earliest"))
+        sinks.run_to_end(keep_by_key(stream, f"{scratch}/table", f"{scratch}/checkpoint", timelines.RECORD_KEY, merge))
+        found = read_kept(spark, f"{scratch}/table")
+        return found and sorted((r["Quantity"] or 0, r["offset"]) for r in found.where("changed").collect())
+
+    record = lambda quantity: json.dumps({"Year": 2020, "Month": 1, "Make": "a", "Model": "m", "Quantity": quantity}).encode()
+    # Messages without records leave no rows, and the next batch is still the first to be kept.
+    assert after((0, 0, 0, None), (0, 1, 0, b"[]"), (0, 2, 0, b'{"Year":2020}')) is None
+    assert after((0, 3, 5, record(4)), (0, 4, 5, record(None)), (0, 5, 9, record(None)), (0, 6, 12, record(4))) == [(0, 4), (4, 6)]
+    for plan in plans:
+        assert plan.count("Exchange hashpartitioning") == 1 and "InMemoryTableScan" not in plan
+    assert after((0, 7, 7, record(3))) == [(0, 4), (0, 5), (3, 7), (4, 6)]
+
+
 def test_distinct_counts_lie_near_the_exact_ones(spark, sf0001):
     exact = defaultdict(lambda: (set(), set()))
     for r in catalog.topic_backlog_scan(spark, sf0001).select("timestamp", "value").collect():
