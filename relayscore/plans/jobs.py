collect_topic_for_group: commit the ends that are already known

Symptom: A run read the unread messages three times: for their ends, to land them and to find the offsets to commit. A run without new messages did all this too.
Evidence: Over 1.9 million messages, a run and its repetition read 9.07 million rows.
Fix: The commit takes its offsets from the ends found at the start. Without new messages nothing is landed or committed. Partitions that appear during a run are left to the next one.
Effect: at 1 GB of input CPU 710 -> 483 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.08 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 10076 -> 7847 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.10 -> 6.46 GB, longest task 111 -> 118 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 787 -> 486 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.08 GB, longest task 29 -> 37 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -153,10 +153,13 @@ def collect_topic_for_group(
     positions = {r["partition"]: r["position"] for r in commit_log.group_positions(commits, group_id, topic.name).collect()}
     # Both reads begin at the positions. The ends are fixed first: messages that arrive during the run belong to the next one.
     ends = {r["partition"]: r["latest"] for r in end_offsets(read_topic(spark, topic, starting=positions)).collect()}
-    unread = read_topic(spark, topic, starting=positions, ending={p: ends.get(p, o) for p, o in (positions | ends).items()})
-    records = json_documents(unread, decode_utf8("value")).select(*RECORD_FIELDS)
-    records.write.mode("append").parquet(table)
-    commit_log.commit_positions(unread, group_id, commit_path, topic.name)
+    if ends or not finished(spark, table):
+        unread = read_topic(spark, topic, starting=positions, ending={p: ends.get(p, o) for p, o in (positions | ends).items()})
+        records = json_documents(unread.where(F.col("partition").isin([*ends])), decode_utf8("value")).select(*RECORD_FIELDS)
+        records.write.mode("append").parquet(table)
+        # The last messages are known from the ends, so the topic isn't read again for the commit.
+        last = spark.createDataFrame([(p, end - 1) for p, end in ends.items()], "partition int, offset bigint")
+        commit_log.commit_positions(last, group_id, commit_path, topic.name)
     return spark.read.parquet(table)
 
 

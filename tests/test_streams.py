@@ -146,6 +146,47 @@ def test_collect_for_group_advances_position(spark, sf001, scratch):
         assert r["position"] == ends[r["partition"]]
 
 
+def test_collect_for_group_reads_the_topic_once_for_ends_and_once_for_records(spark, scratch, monkeypatch):
+    topic, table, committed = Topic.folder(f"{scratch}/topic"), f"{scratch}/table", []
+
+    def append(*messages):
+        rows = [(None, v, topic.name, p, o, None, 0) for p, o, v in messages]
+        spark.createDataFrame(rows, _envelope()).coalesce(1).write.mode("append").parquet(topic.path)
+
+    def collect():
+        return sorted(r["Year"] or 0 for r in jobs.collect_topic_for_group(spark, topic, [], f"{scratch}/commits", table, "g").collect())
+
+    def ends_before_more_arrive(log):
+        ends = spark.createDataFrame(end_offsets(log).collect(), "partition int, earliest bigint, latest bigint, n_messages bigint")
+        append(*arriving)
+        arriving.clear()
+        return ends
+
+    def commit(read, *rest):
+        committed.append(read._jdf.queryExecution().executedPlan().toString())
+        commit_positions(read, *rest)
+
+    commit_positions = commit_log.commit_positions
+    monkeypatch.setattr(commit_log, "commit_positions", commit)
+    monkeypatch.setattr(jobs, "end_offsets", ends_before_more_arrive)
+    # Made-up messages; some arrive during the first run, also in a partition that had none.
+    arriving = [(0, 3, b'{"Year":4}'), (1, 0, b'{"Year":5}')]
+    append((0, 0, b'{"Year":1}'), (0, 1, b'[{"Year":2},{"Year":2}]'), (0, 2, None))
+    assert collect() == [1, 2, 2]
+    assert collect() == [1, 2, 2, 4, 5]
+    files = sorted(os.listdir(table))
+    assert collect() == [1, 2, 2, 4, 5] and sorted(os.listdir(table)) == files
+    assert len(committed) == 2 and not any("FileScan" in plan for plan in committed)
+
+
+def test_collect_for_group_from_a_topic_without_new_messages(spark, scratch):
+    topic = Topic.folder(f"{scratch}/topic")
+    spark.createDataFrame([], _envelope()).write.parquet(topic.path)
+    for _ in range(2):
+        landed = jobs.collect_topic_for_group(spark, topic, [], f"{scratch}/commits", f"{scratch}/table", "g")
+        assert landed.count() == 0 and landed.columns == list(RECORD_FIELDS)
+
+
 def test_stream_score_equals_batch_scoring(spark, sf0001, scratch):
     regs = catalog.table(spark, sf0001, "registrations")
     model = models.fit_classifier(regs, models.TABLE_FEATURES, "Quantity", maxIter=10)
