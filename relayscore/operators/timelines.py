producer_passes: sum slots of time before messages are shuffled

Symptom: Finding the pauses shuffled every timestamp twice, and the messages' digests, as 64 hex digits, were shuffled five times.
Evidence: Over 1.9 million messages (0.06 GB) 739 MB of shuffle were written and 875 MB read.
Fix: Time is cut into slots as long as a pause, each a single row before anything moves. Digests are 32 bytes, and a window finds each value's first message instead of a join of the counts with themselves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 627 -> 372 s, shuffle 7.71 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 337 -> 472 MB; at 6 GB of input CPU 2294 -> 1166 s, shuffle 47.33 -> 17.86 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 4.40 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 445 -> 371 MB; with hot keys, at 1 GB of input CPU 571 -> 354 s, shuffle 7.71 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 337 -> 472 MB.

@@ -110,33 +110,43 @@ def lag_history(commits: DataFrame, log: DataFrame, block_seconds: int = 600) ->
     )
 
 
+def _with_pass(spans: DataFrame, place: list[str], pause: int) -> DataFrame:
+    """``spans`` of time with ``pass_start``: where the last one began that follows a pause of ``pause`` microseconds or comes first."""
+    in_time = Window.partitionBy(*place).orderBy("started_at")
+    waited = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_time))
+    begins = spans.withColumn("begins", F.when(F.coalesce(waited >= pause, F.lit(True)), F.col("started_at")))
+    return begins.withColumn("pass_start", F.last("begins", ignorenulls=True).over(in_time)).drop("begins")
+
+
 def producer_passes(log: DataFrame, pause_seconds: int = 20, block_seconds: int = 3600) -> DataFrame:
     """The passes of a topic partition, told apart by pauses, and how many of their messages only repeat earlier ones.
 
-    Sessions are found within blocks of time first; those that are less than a pause
-    apart are then joined. Messages with equal non-empty values are counted per pass
-    before they are compared, so a value that fills much of the topic is a few rows.
+    Time is cut into slots as long as a pause. Messages in one slot are less than a
+    pause apart, so a slot lies in one pass and is a single row before any message
+    moves. Slots are put together within blocks of time first, then between them.
+    Messages with equal non-empty values are counted per pass before they are
+    compared, so a value that fills much of the topic is a few rows.
     """
-    block = lambda at: F.floor(F.unix_seconds(at) / block_seconds)
-    # A session window also takes in what begins right at its end.
-    gap = f"{pause_seconds * 1_000_000 - 1} microseconds"
-    sessions = log.groupBy("partition", block("timestamp").alias("block"), F.session_window("timestamp", gap)).agg(
+    pause = pause_seconds * 1_000_000
+    slot = lambda at: F.floor(F.unix_micros(at) / pause)
+    ended, n_messages = F.max("ended_at").alias("ended_at"), F.sum("n_messages").alias("n_messages")
+    slots = log.where("timestamp is not null").groupBy("partition", slot("timestamp").alias("slot")).agg(
         F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.count("*").alias("n_messages")
     )
-    in_time = Window.partitionBy("partition").orderBy("started_at")
-    waited = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_time))
-    new = F.when(waited >= pause_seconds * 1_000_000, 1).otherwise(0)
-    numbered = sessions.withColumn("new", new).withColumn("number", F.sum("new").over(in_time))
-    passes = numbered.groupBy("partition", "number").agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("n_messages").alias("n_messages")
-    ).drop("number")
-
-    spans = passes.select("partition", "started_at", "ended_at", F.explode(F.sequence(block("started_at"), block("ended_at"))).alias("block"))
-    values = log.where(F.length("value") > 0).select("partition", "timestamp", block("timestamp").alias("block"), F.sha2("value", 256).alias("value"))
-    in_pass = values.join(spans, ["partition", "block"]).where("timestamp between started_at and ended_at")
-    counted = in_pass.groupBy("value", "partition", "started_at").agg(F.count("*").alias("n"), F.min("timestamp").alias("first_at"))
-    first = counted.groupBy("value").agg(F.min("first_at").alias("first_at"))
-    repeated = counted.drop("first_at").join(first, "value").where("first_at < started_at")
+    place = ["partition", "block"]
+    blocks = _with_pass(slots.withColumn("block", F.floor(F.unix_seconds("started_at") / block_seconds)), place, pause)
+    parts = _with_pass(blocks.groupBy(*place, F.col("pass_start").alias("started_at")).agg(ended, n_messages), ["partition"], pause)
+    passes = parts.groupBy("partition", F.col("pass_start").alias("started_at")).agg(ended, n_messages)
+
+    slots_of_part = F.sequence(slot("started_at"), slot("ended_at"))
+    pass_of_slot = parts.select("partition", F.explode(slots_of_part).alias("slot"), F.col("pass_start").alias("started_at"))
+    digest = F.unhex(F.sha2("value", 256))
+    values = log.where(F.length("value") > 0).select("partition", "timestamp", slot("timestamp").alias("slot"), digest.alias("value"))
+    counted = values.join(pass_of_slot, ["partition", "slot"]).groupBy("value", "partition", "started_at").agg(
+        F.count("*").alias("n"), F.min("timestamp").alias("first_at")
+    )
+    first = F.min("first_at").over(Window.partitionBy("value"))
+    repeated = counted.withColumn("first_at", first).where("first_at < started_at")
     repeated = repeated.groupBy("partition", "started_at").agg(F.sum("n").alias("n_repeated"))
     return passes.join(repeated, ["partition", "started_at"], "left").fillna(0, ["n_repeated"])
 

@@ -79,6 +79,22 @@ def test_passes_between_pauses(spark, messages):
     assert len(got) == len(want) > 20
 
 
+def test_passes_over_hours_and_messages_without_a_place(spark):
+    end = 19 * 399
+    steady = [(0, i, 19 * i, b"a" if i % 2 else str(i).encode()) for i in range(400)]
+    others = [(0, 400, end + 20, b"a"), (0, 401, end + 20, b"new"), (None, 0, 0, b"a"), (None, 1, 5, b"a")]
+    untimed = spark.createDataFrame([(None, b"new", "t", 0, 402, None, 0)], ENVELOPE_SCHEMA)
+    got = timelines.producer_passes(_log(spark, steady + others).union(untimed))
+    seconds = lambda t: int((t.astimezone(dt.timezone.utc) - START).total_seconds())
+    found = {(r["partition"], seconds(r["started_at"])): (seconds(r["ended_at"]), *r[3:]) for r in got.collect()}
+    assert found == {(0, 0): (end, 400, 0), (0, end + 20): (end + 20, 2, 1), (None, 0): (5, 2, 0)}
+
+
+def test_passes_are_found_without_moving_every_timestamp(spark, messages):
+    plan = timelines.producer_passes(_log(spark, messages))._jdf.queryExecution().executedPlan().toString()
+    assert "MergingSessions" not in plan and plan.count("sha2(") == 1
+
+
 def _stream_in_parts(spark, scratch, rows, start, read, parts):
     """Feed ``rows`` to a stream in ``parts`` and compare what ``read`` finds with a single run."""
     found = []
