registration_history: look for kept rows without opening their files

Symptom: Since backlogs are read once, each later micro-batch opened the whole kept table only to see whether it has rows.
Evidence: A batch of one message on a table of 400 keys took 7 Spark jobs.
Fix: The names of the table's folders tell whether anything is kept.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 916 -> 835 s, shuffle 2.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.33 GB, longest task 32 -> 49 s, peak JVM execution memory of a task 805 -> 604 MB; at 6 GB of input CPU 3533 -> 3294 s, shuffle 12.96 -> 6.68 GB, spill 0.34 -> 0.00 GB, read 18.39 -> 8.06 GB, longest task 41 -> 67 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 1032 -> 765 s, shuffle 2.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.33 GB, longest task 71 -> 33 s, peak JVM execution memory of a task 805 -> 604 MB.

@@ -20,8 +20,8 @@ from relayscore.streaming.sinks import for_each_batch
 BUCKETS = 64
 
 
-def read_kept(spark: SparkSession, path: str, buckets: Sequence[int] | None = None) -> DataFrame | None:
-    """The table's rows, or those of some ``buckets``; None while there are none."""
+def _newest_buckets(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder of each bucket's newest finished version."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*")
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     paths = lambda pattern: [s.getPath() for s in files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{pattern}")) or []]
@@ -30,7 +30,12 @@ def read_kept(spark: SparkSession, path: str, buckets: Sequence[int] | None = No
     for p in sorted(paths("*/bucket=*"), key=lambda p: p.getParent().getName()):
         if p.getParent().getName() in finished:
             newest[int(p.getName().partition("=")[2])] = p.toString()
-    wanted = [p for b, p in newest.items() if buckets is None or b in buckets]
+    return newest
+
+
+def read_kept(spark: SparkSession, path: str, buckets: Sequence[int] | None = None) -> DataFrame | None:
+    """The table's rows, or those of some ``buckets``; None while there are none."""
+    wanted = [p for b, p in _newest_buckets(spark, path).items() if buckets is None or b in buckets]
     return spark.read.parquet(*wanted) if wanted else None
 
 
@@ -57,7 +62,7 @@ def keep_by_key(
         numbered(merge(rows)).write.partitionBy("bucket").parquet(f"{path}/{epoch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     def save(batch: DataFrame, epoch_id: int) -> None:
-        if read_kept(batch.sparkSession, path) is None:
+        if not _newest_buckets(batch.sparkSession, path):
             # With no kept rows to look up, the batch, often a whole backlog, is read just once.
             write(batch, epoch_id)
             return
